@@ -40,8 +40,9 @@ REASON_NO_TOPOLOGY = "no_topology"
 REASON_ATOM_MISMATCH = "atom_mismatch"
 
 
-def intrinsic_reason(coordinates: Column = F.col("coordinates"), n_atoms: Column = F.col("n_atoms")) -> Column:
+def intrinsic_reason(coordinates: str = "coordinates", n_atoms: str = "n_atoms") -> Column:
     """Why a frame's own array is unusable: short, non-finite or out of range."""
+    coordinates, n_atoms = F.col(coordinates), F.col(n_atoms)
     return (
         F.when(F.size(coordinates) != n_atoms * 3, F.lit(REASON_SHORT))
         .when(
