@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from trajframe.functions import masks
 from trajframe.operators import atom_frames as af
+from trajframe.operators import catalog as cat
+from trajframe.operators import geometry as geo
 from trajframe.operators import topology as topo
+from trajframe.plans import requests as rq
 from trajframe.plans.lab import Lab
 from trajframe.sources import frames as fr
 from trajframe.sources.topology_text import topology_line_range as _line_range
@@ -175,3 +178,167 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         coords=lab.coords(),
         atom_frames=lab.atom_frames(),
     )
+
+
+# ------------------------------------------------------------------ requests
+def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request checked and normalised, with a reason for rejections."""
+    return Lab(spark, base_dir).checked_requests.select("request_id", "mode_norm", "accepted", "reason")
+
+
+def distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between the two points of each accepted Distance request per frame."""
+    lab = Lab(spark, base_dir)
+    return rq.distance_requests(lab.atom_frames(["time_ps"]), lab.checked_requests)
+
+
+def angle_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Angle at the middle point of each accepted Angle request per frame."""
+    lab = Lab(spark, base_dir)
+    return rq.angle_requests(lab.atom_frames(), lab.checked_requests)
+
+
+def dihedral_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed torsion of each accepted Dihedral request per frame."""
+    lab = Lab(spark, base_dir)
+    return rq.dihedral_requests(lab.atom_frames(), lab.checked_requests)
+
+
+def minimum_image_distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance requests under the minimum-image rule on boxed frames."""
+    lab = Lab(spark, base_dir)
+    af_box = lab.atom_frames(["cell_lengths"]).withColumns(
+        {f"box_{e}": F.get("cell_lengths", i) for i, e in enumerate("abc")}
+    )
+    return rq.minimum_image_distance_requests(af_box, lab.checked_requests)
+
+
+def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 95th percentile of each Distance request's distances."""
+    return rq.approx_distance_quantiles(distance_requests(spark, base_dir))
+
+
+def mask_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matching atom-frame rows of each accepted Mask request."""
+    lab = Lab(spark, base_dir)
+    return rq.mask_requests(lab.atom_frames(), lab.checked_requests, lab.topology)
+
+
+def mask_atom_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Atoms selected and frames covered by each accepted Mask request."""
+    lab = Lab(spark, base_dir)
+    return rq.mask_atom_counts(lab.frame_validation, lab.checked_requests, lab.topology)
+
+
+def average_structure_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean atom positions over each accepted AverageStructure request's frames."""
+    lab = Lab(spark, base_dir)
+    return rq.average_structure_requests(lab.atom_frames(), lab.checked_requests)
+
+
+# ------------------------------------------------------------------ geometry
+def average_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean position of every atom over each run's valid frames."""
+    return geo.average_structure(Lab(spark, base_dir).atom_frames())
+
+
+def residue_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centre of every residue in every valid frame."""
+    return geo.residue_centroids(Lab(spark, base_dir).atom_frames())
+
+
+def residue_average_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean residue centre over each run's valid frames."""
+    return geo.residue_average_structure(residue_centroids(spark, base_dir))
+
+
+def rmsf_per_atom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fluctuation of each atom about its mean position."""
+    return geo.rmsf_per_atom(Lab(spark, base_dir).atom_frames())
+
+
+def per_residue_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean atom fluctuation per residue."""
+    lab = Lab(spark, base_dir)
+    labels = lab.run_topology.select("run_id", "residue_id", "residue_name").distinct()
+    return geo.per_residue_rmsf(geo.rmsf_per_atom(lab.atom_frames()), labels)
+
+
+def rmsd_to_first_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMS deviation from each run's first valid frame, without fitting."""
+    return geo.rmsd_to_first_frame(Lab(spark, base_dir).atom_frames())
+
+
+def radius_of_gyration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread of every frame's atoms about their centre."""
+    return geo.radius_of_gyration(Lab(spark, base_dir).atom_frames())
+
+
+def center_of_mass_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mass-weighted centre of every valid frame."""
+    lab = Lab(spark, base_dir)
+    masses = topo.atom_masses(lab.sections, lab.validation)
+    run_masses = lab.tables.runs.select("run_id", "system_id").join(masses, "system_id").drop("system_id")
+    return geo.center_of_mass(lab.atom_frames(), run_masses)
+
+
+def displacement_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance each atom moved since the previous valid frame."""
+    return geo.displacement_per_frame(Lab(spark, base_dir).atom_frames())
+
+
+def mean_squared_displacement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean squared displacement per run and frame lag 1 to 10."""
+    return geo.mean_squared_displacement(Lab(spark, base_dir).atom_frames())
+
+
+def wrap_into_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every atom moved into its frame's primary periodic box."""
+    return geo.wrap_into_box(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
+
+
+def box_volume_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box volume and number density of every valid boxed frame."""
+    return geo.box_volume_series(Lab(spark, base_dir).frame_validation)
+
+
+def chain_end_to_end_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between the first and last CA atom per valid frame."""
+    lab = Lab(spark, base_dir)
+    return geo.chain_end_to_end_distance(lab.atom_frames(), geo.ca_chain_ends(lab.run_topology))
+
+
+# ------------------------------------------------------------------- catalog
+def clean_run_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs with normalised ensemble, status and usable atom count."""
+    lab = Lab(spark, base_dir)
+    return cat.clean_run_catalog(lab.tables.runs, lab.tables.systems, lab.validation)
+
+
+def frame_time_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive frames further apart in time than the run's interval."""
+    lab = Lab(spark, base_dir)
+    return cat.frame_time_gaps(fr.number_frames(lab.tables.frames), lab.tables.runs)
+
+
+def late_file_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that arrived after a later-numbered file of their run."""
+    return cat.late_file_arrivals(fr.trajectory_file_catalog(Lab(spark, base_dir).tables.frames))
+
+
+def stalled_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running runs whose frames stopped arriving over a week ago."""
+    t = Lab(spark, base_dir).tables
+    return cat.stalled_runs(t.runs, t.frames)
+
+
+def run_frame_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: deliveries, distinct and valid frames, files and time span."""
+    lab = Lab(spark, base_dir)
+    return cat.run_frame_summary(lab.tables.runs, lab.tables.frames, lab.frame_validation)
+
+
+def owner_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per owner: runs, valid frames, requests and rejections."""
+    lab = Lab(spark, base_dir)
+    return cat.owner_usage(lab.tables.runs, lab.frame_validation, lab.checked_requests)

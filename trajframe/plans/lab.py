@@ -54,3 +54,17 @@ class Lab:
         return af.build_atom_frames(
             self.tables.frames, self.tables.runs, self.validation, self.topology, frame_columns
         )
+
+    # ------------------------------------------------------------ requests
+    @cached_property
+    def checked_requests(self) -> DataFrame:
+        from trajframe.plans.requests import request_validation
+
+        return request_validation(self.tables.requests, self.tables.runs, self.validation).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+
+    @cached_property
+    def run_topology(self) -> DataFrame:
+        """Topology rows per run: ``run_id, atom_id, atom_name, residue_id, residue_name``."""
+        return self.tables.runs.select("run_id", "system_id").join(self.topology, "system_id").drop("system_id")
