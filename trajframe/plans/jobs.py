@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trajframe.functions import masks
 from trajframe.operators import atom_frames as af
 from trajframe.operators import catalog as cat
+from trajframe.operators import contacts as con
 from trajframe.operators import geometry as geo
 from trajframe.operators import topology as topo
 from trajframe.plans import requests as rq
@@ -342,3 +343,29 @@ def owner_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per owner: runs, valid frames, requests and rejections."""
     lab = Lab(spark, base_dir)
     return cat.owner_usage(lab.tables.runs, lab.frame_validation, lab.checked_requests)
+
+
+# ------------------------------------------------------------------ contacts
+def contact_map_ca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CA pairs within 8 angstroms in every valid frame."""
+    return con.contact_map_ca(Lab(spark, base_dir).atom_frames())
+
+
+def native_contact_fraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of first-frame CA contacts still formed per frame."""
+    return con.native_contact_fraction(Lab(spark, base_dir).atom_frames())
+
+
+def residue_contact_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of frames in which each pair of non-water residues touch."""
+    return con.residue_contact_frequency(Lab(spark, base_dir).atom_frames())
+
+
+def ion_water_coordination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Water oxygens in the first shell of every ion per frame."""
+    return con.ion_water_coordination(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
+
+
+def radial_distribution_water(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radial distribution of water oxygen pairs per run."""
+    return con.radial_distribution_water(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
