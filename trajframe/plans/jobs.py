@@ -16,10 +16,14 @@ from trajframe.operators import atom_frames as af
 from trajframe.operators import catalog as cat
 from trajframe.operators import contacts as con
 from trajframe.operators import geometry as geo
+from trajframe.operators import pdb
 from trajframe.operators import topology as topo
+from trajframe.plans import dispatch
 from trajframe.plans import requests as rq
 from trajframe.plans.lab import Lab
+from trajframe.session import shared_folder
 from trajframe.sources import frames as fr
+from trajframe.sources import sinks
 from trajframe.sources.topology_text import topology_line_range as _line_range
 
 # Parameters of the standing jobs.
@@ -369,3 +373,36 @@ def ion_water_coordination(spark: SparkSession, base_dir: str) -> DataFrame:
 def radial_distribution_water(spark: SparkSession, base_dir: str) -> DataFrame:
     """Radial distribution of water oxygen pairs per run."""
     return con.radial_distribution_water(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
+
+
+# -------------------------------------------------------------- text & output
+def pdb_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid frame as coordinate-file text lines."""
+    return pdb.pdb_lines(Lab(spark, base_dir).atom_frames())
+
+
+def export_pdb(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write every valid frame as one coordinate file per frame under ``out_path``."""
+    sinks.write_text_per_frame(pdb_lines(spark, base_dir), out_path, ["run_id", "frame_id"])
+
+
+def generate_pdb_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coordinate-file text of each accepted GeneratePDB request per frame."""
+    lab = Lab(spark, base_dir)
+    return rq.generate_pdb_requests(lab.atom_frames(), lab.frame_validation, lab.checked_requests, lab.topology)
+
+
+def write_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each accepted request's result table; report what was written.
+
+    Outputs go to a fresh folder under the session's shared checkpoint
+    directory; each request's table lands at its own output path there.
+    """
+    root = shared_folder(spark, "results")
+    return dispatch.write_results(spark, Lab(spark, base_dir), root)
+
+
+def dispatch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole request queue end to end and report each request's status."""
+    root = shared_folder(spark, "dispatch")
+    return dispatch.dispatch_requests(spark, Lab(spark, base_dir), root)
