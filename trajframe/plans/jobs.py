@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajframe.functions import masks
+from trajframe.operators import alignment as aln
 from trajframe.operators import atom_frames as af
 from trajframe.operators import catalog as cat
 from trajframe.operators import contacts as con
@@ -406,3 +407,14 @@ def dispatch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole request queue end to end and report each request's status."""
     root = shared_folder(spark, "dispatch")
     return dispatch.dispatch_requests(spark, Lab(spark, base_dir), root)
+
+
+# ----------------------------------------------------------------- alignment
+def aligned_rmsd_to_first_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSD from each run's first valid frame after best rigid superposition."""
+    return aln.aligned_rmsd_to_first_frame(Lab(spark, base_dir).atom_frames())
+
+
+def iterative_aligned_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-atom fluctuation after iterative superposition onto the average."""
+    return aln.iterative_aligned_rmsf(Lab(spark, base_dir).atom_frames())
