@@ -25,6 +25,7 @@ from trajframe.plans.lab import Lab
 from trajframe.session import shared_folder
 from trajframe.sources import frames as fr
 from trajframe.sources import sinks
+from trajframe.streaming import frames as stream
 from trajframe.sources.topology_text import topology_line_range as _line_range
 
 # Parameters of the standing jobs.
@@ -418,3 +419,39 @@ def aligned_rmsd_to_first_frame(spark: SparkSession, base_dir: str) -> DataFrame
 def iterative_aligned_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-atom fluctuation after iterative superposition onto the average."""
     return aln.iterative_aligned_rmsf(Lab(spark, base_dir).atom_frames())
+
+
+# ----------------------------------------------------------------- streaming
+FRAME_FILES = "trajectory_frames.parquet"
+
+
+def _stream_args(spark: SparkSession, base_dir: str, name: str):
+    lab = Lab(spark, base_dir)
+    rt = fr.run_topology(lab.tables.runs, lab.validation)
+    return lab, rt, shared_folder(spark, name)
+
+
+def incremental_frame_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coordinates table maintained from the frame stream."""
+    _, rt, root = _stream_args(spark, base_dir, "stream-ingest")
+    return stream.incremental_frame_ingest(spark, base_dir, FRAME_FILES, rt, root)
+
+
+def stream_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts of newly arrived distinct frames per run, from the stream."""
+    _, rt, root = _stream_args(spark, base_dir, "stream-arrivals")
+    return stream.stream_arrival_counts(spark, base_dir, FRAME_FILES, rt, root)
+
+
+def stream_crash_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs flagged by their first broken frame, from the stream."""
+    _, rt, root = _stream_args(spark, base_dir, "stream-crashes")
+    return stream.stream_crash_detection(spark, base_dir, FRAME_FILES, rt, root)
+
+
+def stream_distance_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance request answers maintained from the frame stream."""
+    lab, rt, root = _stream_args(spark, base_dir, "stream-distances")
+    return stream.stream_distance_monitor(
+        spark, base_dir, FRAME_FILES, rt, lab.topology, lab.checked_requests, root
+    )

@@ -113,7 +113,14 @@ def in_range(frame_column: str = "frame_id") -> Column:
 
 
 # ------------------------------------------------------------------ geometry
-def gather_points(atom_frames: DataFrame, requests: DataFrame, n_points: int, keep: list[str]) -> DataFrame:
+def gather_points(
+    atom_frames: DataFrame,
+    requests: DataFrame,
+    n_points: int,
+    keep: list[str],
+    frame_key: list[str] | None = None,
+    apply_range: bool = True,
+) -> DataFrame:
     """Positions of each request's points in every valid frame of its run.
 
     ``requests`` are accepted geometry requests of one mode.  Returns
@@ -129,7 +136,8 @@ def gather_points(atom_frames: DataFrame, requests: DataFrame, n_points: int, ke
         F.posexplode("id_list").alias("slot", "point_id"),
     )
     points = bounded_broadcast(points)
-    af = atom_frames.select("run_id", "frame_id", "atom_id", "residue_id", "x", "y", "z", *keep)
+    frame_key = frame_key or ["frame_id"]
+    af = atom_frames.select("run_id", *frame_key, "atom_id", "residue_id", "x", "y", "z", *keep)
     by_atom = af.join(
         points.filter(F.col("target_norm") == "a").withColumnRenamed("point_id", "atom_id"), ["run_id", "atom_id"]
     )
@@ -137,13 +145,15 @@ def gather_points(atom_frames: DataFrame, requests: DataFrame, n_points: int, ke
         points.filter(F.col("target_norm") == "m").withColumnRenamed("point_id", "residue_id"),
         ["run_id", "residue_id"],
     )
-    hits = by_atom.unionByName(by_residue).filter(in_range())
+    hits = by_atom.unionByName(by_residue)
+    if apply_range:
+        hits = hits.filter(in_range())
     aggs = []
     for k in range(n_points):
         for c in "xyz":
             aggs.append(F.avg(F.when(F.col("slot") == k, F.col(c).cast("double"))).alias(f"p{k + 1}{c}"))
     aggs += [F.first(c).alias(c) for c in keep]
-    return hits.groupBy("request_id", "run_id", "frame_id").agg(*aggs)
+    return hits.groupBy("request_id", "run_id", *frame_key).agg(*aggs)
 
 
 def _p(k: int) -> tuple:
