@@ -17,6 +17,7 @@ from trajframe.operators import atom_frames as af
 from trajframe.operators import catalog as cat
 from trajframe.operators import contacts as con
 from trajframe.operators import geometry as geo
+from trajframe.operators import motions as mot
 from trajframe.operators import pdb
 from trajframe.operators import topology as topo
 from trajframe.plans import dispatch
@@ -455,3 +456,14 @@ def stream_distance_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.stream_distance_monitor(
         spark, base_dir, FRAME_FILES, rt, lab.topology, lab.checked_requests, root
     )
+
+
+# ------------------------------------------------------------------- motions
+def pca_ca_motions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance along the three largest collective CA motions per run."""
+    return mot.pca_ca_motions(Lab(spark, base_dir).atom_frames())
+
+
+def kmeans_conformations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's frames grouped into conformational clusters by CA coordinates."""
+    return mot.kmeans_conformations(Lab(spark, base_dir).atom_frames())
