@@ -291,3 +291,47 @@ def test_radial_distribution(spark, af, boxes):
             expected[(run, k)] = acc[run][k] / (n * npairs * shell)
     assert set(got) == set(expected)
     assert all(close(got[k], expected[k]) for k in expected)
+
+
+def test_hydrogen_bonds(spark, af):
+    d = data_dir(FOLDER)
+    _, frames = af
+    topo = brute.topology(d)
+    runs = {r["run_id"]: r["system_id"] for r in brute.load(d, "md_runs")}
+    n_frames = defaultdict(int)
+    bonded = defaultdict(int)
+    for (run, f), atoms in frames.items():
+        n_frames[run] += 1
+        owner = {}
+        last_heavy = {}
+        for a in sorted(topo[runs[run]]):
+            name, res, _ = topo[runs[run]][a]
+            if name.startswith("H"):
+                if res in last_heavy:
+                    owner[a] = last_heavy[res]
+            else:
+                last_heavy[res] = a
+        hyd_of = defaultdict(list)
+        for h, o in owner.items():
+            hyd_of[o].append(h)
+        polar = [r for r in atoms.values() if r[3][:1] in ("N", "O")]
+        for dn in polar:
+            if dn[2] not in hyd_of:
+                continue
+            for ac in polar:
+                if ac[2] == dn[2] or ac[4] == dn[4]:
+                    continue
+                pd_ = [float(v) for v in dn[6:9]]
+                pa = [float(v) for v in ac[6:9]]
+                if _norm(_sub(pa, pd_)) > 3.5:
+                    continue
+                for h in hyd_of[dn[2]]:
+                    ph = [float(v) for v in atoms[h][6:9]]
+                    u, v = _sub(pd_, ph), _sub(pa, ph)
+                    if math.degrees(math.atan2(_norm(_cross(u, v)), _dot(u, v))) >= 135.0:
+                        bonded[(run, dn[2], ac[2])] += 1
+                        break
+    expected = {k: (n, n / n_frames[k[0]]) for k, n in bonded.items()}
+    got = {(r.run_id, r.donor, r.acceptor): (r.frames_bonded, r.occupancy) for r in jobs.hydrogen_bond_occupancy(spark, d).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k][0] == expected[k][0] and close(got[k][1], expected[k][1]) for k in expected)

@@ -467,3 +467,9 @@ def pca_ca_motions(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_conformations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's frames grouped into conformational clusters by CA coordinates."""
     return mot.kmeans_conformations(Lab(spark, base_dir).atom_frames())
+
+
+def hydrogen_bond_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of frames in which each donor-acceptor pair is hydrogen bonded."""
+    lab = Lab(spark, base_dir)
+    return con.hydrogen_bond_occupancy(lab.atom_frames(), lab.run_topology)
