@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from trajframe.session import bounded_broadcast
 from trajframe.sources.frames import (
     FRAME_KEYS,
+    delivery_columns,
+    distinct_numbered,
     explode_triples,
-    frame_ids,
     intrinsic_reason,
     valid_frame_rows,
 )
@@ -73,14 +74,13 @@ def atom_frames_keep_unmatched(
     valid_runs = runs.select("run_id", "system_id").join(
         validation.filter("valid").select("system_id"), "system_id"
     )
-    good = (
-        frames.select(*FRAME_KEYS, "n_atoms", "coordinates")
+    sound = (
+        frames.select(*FRAME_KEYS, "n_atoms", "coordinates", *delivery_columns(frames))
         .filter(intrinsic_reason().isNull())
         .join(bounded_broadcast(valid_runs), "run_id")
         .drop("n_atoms")
-        .dropDuplicates(FRAME_KEYS)
-        .join(frame_ids(frames), FRAME_KEYS)
     )
+    good = distinct_numbered(sound, frames)
     coords = explode_triples(good, ["run_id", "frame_id", "system_id"])
     run_atoms = valid_runs.join(topology, "system_id")
     stored = coords.join(bounded_broadcast(topology), ["system_id", "atom_id"]).select(*ATOM_FRAME_COLUMNS)

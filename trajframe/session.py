@@ -59,3 +59,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_or_hashed(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it is small; otherwise make it the hash-built side.
+
+    Used for key tables joined to the frame arrays: beyond the bound the
+    arrays are shuffled once by the join keys and probed against an
+    in-memory hash of the key table's partition, so the arrays are never
+    sorted.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df.hint("shuffle_hash")

@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajframe.functions.columns import natural_key
-from trajframe.session import bounded_broadcast
+from pyspark.errors import AnalysisException
+
+from trajframe.session import bounded_broadcast, broadcast_or_hashed
 
 FRAME_KEYS = ["run_id", "file_name", "frame_in_file"]
 # Frames of one file ranked together; bounds every numbering window.
@@ -190,16 +192,56 @@ def explode_triples(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def frame_ids(frames: DataFrame) -> DataFrame:
-    """Frame ids from the key columns alone (a cheap, narrow scan)."""
-    keys = frames.select(*FRAME_KEYS).groupBy(*FRAME_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+def delivery_id(frames: DataFrame) -> Column | None:
+    """A stable identity of each delivered row: its source file and row position.
+
+    File-source DataFrames expose ``_metadata``; the pair is the same every
+    time the row is read, so it survives task retries and lost executors.
+    Returns None for DataFrames that do not come straight from files.
+    """
+    try:
+        frames.select(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except AnalysisException:
+        return None
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def frame_ids(frames: DataFrame, with_winner: bool = False) -> DataFrame:
+    """Frame ids from the key columns alone (a cheap, narrow scan).
+
+    With ``with_winner`` each frame also names the delivered row that stands
+    for it (the smallest :func:`delivery_id` among its copies), so the arrays
+    can be de-duplicated by a join instead of an aggregation over arrays.
+    """
+    ident = delivery_id(frames) if with_winner else None
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    if ident is not None:
+        aggs.append(F.min(ident).alias("winner"))
+    keys = frames.groupBy(*FRAME_KEYS).agg(*aggs)
     keys = keys.withColumns(
         {
             "n_atoms": F.lit(None).cast("int"),
             "arrived_at": F.lit(None).cast("timestamp"),
         }
     )
-    return number_frames(frames, keys).select(*FRAME_KEYS, "frame_id")
+    cols = [*FRAME_KEYS, "frame_id"] + (["winner"] if ident is not None else [])
+    return number_frames(frames, keys).select(*cols)
+
+
+def distinct_numbered(rows: DataFrame, frames: DataFrame) -> DataFrame:
+    """One row per distinct frame of ``rows`` (a filtered scan of ``frames``) with its frame id.
+
+    When the delivered rows have a stable identity, the copy that stands for
+    each frame is chosen on the key table and the arrays are kept by a join:
+    one shuffle of the arrays by frame key, probed against a hash of the key
+    table (or a broadcast of it), and no sort of the arrays.  Otherwise the
+    arrays are de-duplicated by key first.
+    """
+    ident = delivery_id(frames)
+    if ident is None:
+        return rows.dropDuplicates(FRAME_KEYS).join(broadcast_or_hashed(frame_ids(frames)), FRAME_KEYS)
+    index = broadcast_or_hashed(frame_ids(frames, with_winner=True))
+    return rows.join(index, FRAME_KEYS).filter(F.col("delivery") == F.col("winner")).drop("delivery", "winner")
 
 
 def coords_from_flat(frames: DataFrame) -> DataFrame:
@@ -208,9 +250,14 @@ def coords_from_flat(frames: DataFrame) -> DataFrame:
     No validation: NaN and huge values pass through; a trailing partial triple
     is dropped.  Repeated deliveries give their rows once.
     """
-    distinct = frames.select(*FRAME_KEYS, "coordinates").dropDuplicates(FRAME_KEYS)
-    numbered = distinct.join(frame_ids(frames), FRAME_KEYS)
-    return explode_triples(numbered, ["run_id", "frame_id"])
+    rows = frames.select(*FRAME_KEYS, "coordinates", *delivery_columns(frames))
+    return explode_triples(distinct_numbered(rows, frames), ["run_id", "frame_id"])
+
+
+def delivery_columns(frames: DataFrame) -> list[Column]:
+    """``delivery`` (the row identity) when ``frames`` comes straight from files."""
+    ident = delivery_id(frames)
+    return [] if ident is None else [ident.alias("delivery")]
 
 
 def valid_frame_rows(
@@ -218,16 +265,15 @@ def valid_frame_rows(
 ) -> DataFrame:
     """Distinct, valid delivered frames with their frame id (arrays kept).
 
-    Invalid frames are filtered on the scan, before the de-duplication
-    shuffle, so they never travel.
+    Invalid frames are filtered on the scan, before the only shuffle of the
+    arrays, so they never travel.
     """
     extra = list(frame_columns or [])
     rt = bounded_broadcast(run_topology(runs, validation))
-    checked = frames.select(*FRAME_KEYS, "n_atoms", "coordinates", *extra).join(rt, "run_id")
+    checked = frames.select(*FRAME_KEYS, "n_atoms", "coordinates", *extra, *delivery_columns(frames)).join(rt, "run_id")
     reason = F.coalesce(intrinsic_reason(), topology_reason(F.lit(True), F.col("topology_atoms"), F.col("n_atoms")))
-    good = checked.filter(reason.isNull()).select(*FRAME_KEYS, "system_id", "coordinates", *extra)
-    distinct = good.dropDuplicates(FRAME_KEYS)
-    return distinct.join(frame_ids(frames), FRAME_KEYS)
+    good = checked.filter(reason.isNull()).drop("n_atoms", "topology_atoms")
+    return distinct_numbered(good, frames)
 
 
 def ingest_trajectory(frames: DataFrame, runs: DataFrame, validation: DataFrame) -> DataFrame:
