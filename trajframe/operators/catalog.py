@@ -149,3 +149,15 @@ def owner_usage(runs: DataFrame, frame_checks: DataFrame, checked_requests: Data
             F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"),
         )
     )
+
+
+# DuckDB SQL check of :func:`stalled_runs`.
+STALLED_RUNS_SQL = """
+WITH now AS (SELECT max(ingested_at) AS now FROM trajectory_frames),
+last AS (SELECT run_id, max(ingested_at) AS last_arrival FROM trajectory_frames GROUP BY run_id)
+SELECT r.run_id, l.last_arrival,
+       CAST(floor((epoch_us(n.now) - epoch_us(l.last_arrival)) / 86400000000.0) AS BIGINT) AS idle_days
+FROM md_runs r LEFT JOIN last l USING (run_id) CROSS JOIN now n
+WHERE lower(trim(r.status)) = 'running'
+  AND (l.last_arrival IS NULL OR epoch_us(n.now) - epoch_us(l.last_arrival) > 7 * 86400000000)
+"""

@@ -258,3 +258,61 @@ def atom_masses(sections: DataFrame, validation: DataFrame) -> DataFrame:
         .select("system_id")
     )
     return mass.join(ok, "system_id")
+
+
+# DuckDB SQL checks over the parsed sections (``sections`` is the SQL of the
+# parse, inlined as a CTE by the caller).
+TOPOLOGY_ATOMS_SQL = """
+SELECT system_id, ordinal AS atom_id, value AS atom_name FROM sections WHERE section = 'ATOM_NAME'
+"""
+
+TOPOLOGY_RESIDUES_SQL = """
+SELECT system_id, ordinal AS residue_id, value AS residue_name FROM sections WHERE section = 'RESIDUE_LABEL'
+"""
+
+TOPOLOGY_VALIDATION_SQL = r"""
+WITH c AS (
+  SELECT system_id,
+         count(*) FILTER (WHERE section = 'ATOM_NAME') AS n_atoms,
+         count(*) FILTER (WHERE section = 'RESIDUE_LABEL') AS n_labels,
+         count(*) FILTER (WHERE section = 'RESIDUE_POINTER') AS n_ptr
+  FROM sections GROUP BY system_id
+), p AS (
+  SELECT system_id, ordinal,
+         CASE WHEN regexp_matches(trim(value), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(value) AS BIGINT) END AS p
+  FROM sections WHERE section = 'RESIDUE_POINTER'
+), q AS (
+  SELECT *, lag(p) OVER (PARTITION BY system_id ORDER BY ordinal) AS prev FROM p
+), k AS (
+  SELECT system_id,
+         count(*) FILTER (WHERE p IS NULL) AS n_bad,
+         count(*) FILTER (WHERE (ordinal = 1 AND p <> 1) OR (ordinal > 1 AND p <= prev)) AS n_order,
+         arg_max(p, ordinal) AS last_p
+  FROM q GROUP BY system_id
+), j AS (
+  SELECT s.system_id,
+         CASE WHEN c.n_atoms > 0 THEN c.n_atoms END AS n_atoms,
+         CASE WHEN c.n_labels > 0 THEN c.n_labels END AS n_labels,
+         CASE WHEN c.n_ptr > 0 THEN c.n_ptr END AS n_residues,
+         k.n_bad, k.n_order, k.last_p
+  FROM md_systems s LEFT JOIN c USING (system_id) LEFT JOIN k USING (system_id)
+), r AS (
+  SELECT *, CASE
+      WHEN n_atoms IS NULL OR n_labels IS NULL OR n_residues IS NULL THEN 'missing_section'
+      WHEN n_bad > 0 THEN 'bad_pointer'
+      WHEN n_order > 0 THEN 'pointer_order'
+      WHEN n_labels <> n_residues OR last_p > n_atoms THEN 'count_mismatch'
+    END AS reason
+  FROM j
+)
+SELECT system_id, reason IS NULL AS valid, reason, CAST(n_atoms AS BIGINT) AS n_atoms,
+       CAST(n_residues AS BIGINT) AS n_residues
+FROM r
+"""
+
+
+def over_sections(sql: str) -> str:
+    """Wrap a query over ``sections`` so it runs on ``topology_lines`` alone."""
+    from trajframe.sources.topology_text import TOPOLOGY_SECTIONS_SQL
+
+    return f"WITH sections AS ({TOPOLOGY_SECTIONS_SQL}) SELECT * FROM ({sql})"

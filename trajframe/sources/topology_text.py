@@ -127,3 +127,49 @@ def parse_topology_sections(lines: DataFrame, key: str = "system_id") -> DataFra
         ),
     )
     return fields.select(F.col(key), "section", F.col("ordinal").cast("long"), "value")
+
+
+# The same parse in DuckDB SQL over the ``topology_lines`` table, used as an
+# independent check of :func:`parse_topology_sections`.
+TOPOLOGY_SECTIONS_SQL = r"""
+WITH l AS (
+  SELECT system_id, line_no,
+         regexp_replace(regexp_replace(line, '\r$', ''), ' +$', '') AS text
+  FROM topology_lines
+), s AS (
+  SELECT *, max(CASE WHEN starts_with(text, '%FLAG') THEN line_no END)
+              OVER (PARTITION BY system_id ORDER BY line_no
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sec_start
+  FROM l
+), m AS (
+  SELECT system_id, sec_start,
+         max(CASE WHEN line_no = sec_start AND starts_with(text, '%FLAG ')
+                  THEN trim(substr(text, 7)) END) AS section,
+         min(CASE WHEN starts_with(text, '%FORMAT') THEN line_no END) AS fmt_line
+  FROM s WHERE sec_start IS NOT NULL
+  GROUP BY system_id, sec_start
+), w AS (
+  SELECT m.*, TRY_CAST(regexp_extract(f.text, '^%FORMAT\(\s*[0-9]*\s*[A-Za-z]\s*([0-9]+)', 1) AS INTEGER) AS w
+  FROM m JOIN s AS f ON f.system_id = m.system_id AND f.line_no = m.fmt_line
+), d AS (
+  SELECT s.system_id, w.section, w.sec_start, s.line_no, s.text, w.w,
+         CAST(ceil(length(s.text) / w.w) AS BIGINT) AS n
+  FROM s JOIN w ON s.system_id = w.system_id AND s.sec_start = w.sec_start
+  WHERE s.line_no > w.fmt_line AND NOT starts_with(s.text, '%COMMENT')
+    AND w.section IS NOT NULL AND w.w > 0
+), o AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY system_id, sec_start ORDER BY line_no
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM d WHERE n > 0
+), f AS (
+  SELECT system_id, section, before, text, w, unnest(range(n)) AS i FROM o
+)
+SELECT system_id, section, CAST(before + i + 1 AS BIGINT) AS ordinal,
+       trim(substr(text, CAST(i * w + 1 AS BIGINT), w)) AS value
+FROM f
+"""
+
+# Lines 12 to 8767 of every topology, as stored.
+TOPOLOGY_LINE_RANGE_SQL = """
+SELECT system_id, line_no, line FROM topology_lines WHERE line_no BETWEEN 12 AND 8767
+"""
