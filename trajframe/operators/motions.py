@@ -137,9 +137,15 @@ def pca_ca_motions(atom_frames: DataFrame, n_components: int = N_COMPONENTS) ->
             .checkpoint()
         )
         ritz = {r.run_id: r.ritz[:n_components] for r in state.groupBy("run_id").agg(F.first("ritz").alias("ritz")).collect()}
+        # Values are compared on the run's spectral scale (its leading value):
+        # a run with fewer frames than components has exact zero eigenvalues
+        # whose round-off never settles relative to themselves.
         settled = previous and all(
             run in previous
-            and all(abs(a - b) <= TOLERANCE * max(abs(a), 1e-300) for a, b in zip(vals, previous[run]))
+            and all(
+                abs(a - b) <= TOLERANCE * max(abs(vals[0]) if vals else 0.0, 1e-300)
+                for a, b in zip(vals, previous[run])
+            )
             for run, vals in ritz.items()
         )
         previous = ritz
