@@ -33,6 +33,105 @@ def average_structure(atom_frames: DataFrame) -> DataFrame:
     )
 
 
+ATOM_KEYS = ["run_id", "atom_id", "atom_name", "residue_id", "residue_name"]
+_FRAME, _FROM, _TO = 1, 0, 2
+_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+
+
+def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per range and atom, the mean position over the range's frames of its run.
+
+    ``ranges`` holds ``request_id, run_id, frame_from, frame_to`` (inclusive,
+    null for open).  Returns ``request_id`` and the atom columns of
+    ``ATOM_KEYS``, then ``x, y, z`` (double) and ``n_frames``; a range that
+    holds no frame of an atom gives no row for it.
+
+    Many ranges may sit on one run, so rows are not joined to ranges (that
+    would repeat a hot run's rows once per range).  Instead:
+
+    1. The range bounds cut each run's frames into consecutive segments.  One
+       window per run over its frames and bound markers (frame-sized, not
+       atom-sized) gives every bound its frame rank and every frame its
+       segment, keyed by the rank of the bound that closes it.
+    2. Every atom-frame row is summed into its segment with one map-side
+       combined aggregation, so the rows are scanned once.
+    3. A running total over the segments of each (run, atom), with the two
+       bounds of every range slotted in, gives each range as the difference
+       of two totals.  This step is sized by atoms x (segments + ranges).
+    """
+    runs = ranges.select("run_id").distinct()
+    frames = atom_frames.join(bounded_broadcast(runs), "run_id").select("run_id", "frame_id").distinct()
+    empty_long = F.lit(None).cast("long")
+    markers = frames.select(
+        "run_id", empty_long.alias("request_id"), F.col("frame_id").alias("pos"), F.lit(_FRAME).alias("kind")
+    ).unionByName(
+        ranges.select(
+            "run_id", "request_id", F.coalesce("frame_from", F.lit(_LONG_MIN)).alias("pos"), F.lit(_FROM).alias("kind")
+        )
+    ).unionByName(
+        ranges.select(
+            "run_id", "request_id", F.coalesce("frame_to", F.lit(_LONG_MAX)).alias("pos"), F.lit(_TO).alias("kind")
+        )
+    )
+    by_pos = Window.partitionBy("run_id").orderBy("pos", "kind")
+    is_frame = F.col("kind") == _FRAME
+    # Frames at or before each row: a from-bound sorts before frames at its
+    # position and a to-bound after them, so the bounds read off their ranks.
+    ranked = markers.withColumn(
+        "rank", F.sum(is_frame.cast("long")).over(by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn(
+        "seg",
+        F.first(F.when(~is_frame, F.col("rank")), ignorenulls=True).over(
+            by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        ),
+    )
+    # Frames after every bound belong to no range.
+    segment_of = ranked.filter(is_frame & F.col("seg").isNotNull()).select(
+        "run_id", F.col("pos").alias("frame_id"), "seg"
+    )
+    bounds = ranked.filter(~is_frame).select(
+        "run_id",
+        "request_id",
+        F.col("rank").alias("seg"),
+        F.when(F.col("kind") == _TO, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("side"),
+    )
+    sums = (
+        atom_frames.join(bounded_broadcast(segment_of), ["run_id", "frame_id"])
+        .groupBy(*ATOM_KEYS, "seg")
+        .agg(*[F.sum(_d(c)).alias(c) for c in "xyz"], F.count(F.lit(1)).cast("double").alias("n"))
+    )
+    atoms = sums.select(*ATOM_KEYS).distinct()
+    lookups = atoms.join(bounded_broadcast(bounds), "run_id")
+    totals = ["x", "y", "z", "n"]
+    slotted = sums.select(
+        *ATOM_KEYS, "seg", F.lit(0).alias("kind"), *totals, empty_long.alias("request_id"), F.lit(None).cast("double").alias("side")
+    ).unionByName(
+        lookups.select(
+            *ATOM_KEYS, "seg", F.lit(1).alias("kind"), *[F.lit(None).cast("double").alias(c) for c in totals], "request_id", "side"
+        )
+    )
+    running = Window.partitionBy("run_id", "atom_id").orderBy("seg", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    at_bounds = slotted.select(
+        *ATOM_KEYS,
+        "kind",
+        "request_id",
+        "side",
+        *[F.coalesce(F.sum(c).over(running), F.lit(0.0)).alias(c) for c in totals],
+    ).filter(F.col("kind") == 1)
+    per_range = at_bounds.groupBy("request_id", *ATOM_KEYS).agg(
+        *[F.sum(F.col("side") * F.col(c)).alias(c) for c in totals]
+    )
+    n = F.round(F.col("n")).cast("long")
+    return per_range.filter(n > 0).select(
+        "request_id",
+        *ATOM_KEYS,
+        *[(F.col(c) / F.col("n")).alias(c) for c in "xyz"],
+        n.alias("n_frames"),
+    )
+
+
 def residue_centroids(atom_frames: DataFrame) -> DataFrame:
     """Unweighted centre of every residue in every valid frame."""
     return atom_frames.groupBy("run_id", "frame_id", "residue_id", "residue_name").agg(

@@ -27,6 +27,7 @@ from trajframe.functions.columns import (
     vnorm,
 )
 from trajframe.functions.masks import mask_atom_names, mask_matches, mask_residue_names
+from trajframe.operators.geometry import frame_range_averages
 from trajframe.session import bounded_broadcast
 
 # The request modes in their canonical spelling.
@@ -264,13 +265,7 @@ def mask_atom_counts(frame_checks: DataFrame, checked: DataFrame, topology: Data
 def average_structure_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
     """Each atom's mean position over every accepted AverageStructure request's frames."""
     req = accepted(checked, "AverageStructure").select("request_id", "run_id", "frame_from", "frame_to")
-    rows = atom_frames.join(bounded_broadcast(req), "run_id").filter(in_range())
-    return rows.groupBy("request_id", "run_id", "atom_id", "atom_name", "residue_id", "residue_name").agg(
-        F.avg(F.col("x").cast("double")).alias("x"),
-        F.avg(F.col("y").cast("double")).alias("y"),
-        F.avg(F.col("z").cast("double")).alias("z"),
-        F.count(F.lit(1)).alias("n_frames"),
-    )
+    return frame_range_averages(atom_frames, req)
 
 
 def pdb_line_numbers(selected: DataFrame) -> DataFrame:
