@@ -88,6 +88,30 @@ def test_masks_compose(spark):
     assert rows and all(r.residue_name in ("ALA", "GLY") and r.atom_name in ("CA", "CB") for r in rows)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_masked_topology_equals_filtered_rows(spark, folder):
+    from trajframe.functions import masks
+
+    d = data_dir(folder)
+    full = jobs.build_atom_frames(spark, d)
+    for job, filtered in [
+        (jobs.mask_by_atom, masks.mask_by_atom(full, jobs.MASK_ATOM_NAMES)),
+        (jobs.mask_by_residue, masks.mask_by_residue(full, jobs.MASK_RESIDUE_NAMES)),
+        (jobs.mask_by_residue_atom, masks.mask_by_residue_atom(full, jobs.MAIN_MASK)),
+    ]:
+        assert sorted(map(tuple, job(spark, d).collect())) == sorted(map(tuple, filtered.collect()))
+
+
+def test_exploded_join_equals_gathered(spark, monkeypatch):
+    from trajframe.operators import atom_frames as af
+
+    d = data_dir("odd")
+    gathered = sorted(map(tuple, jobs.build_atom_frames(spark, d).collect()))
+    monkeypatch.setattr(af, "fits_broadcast", lambda df, max_rows=0: False)
+    exploded = sorted(map(tuple, jobs.build_atom_frames(spark, d).collect()))
+    assert exploded == gathered
+
+
 def test_row_index_dense(spark):
     d = data_dir("sf0.01")
     rows = jobs.frame_row_index(spark, d).collect()

@@ -4,9 +4,10 @@
 ``run_id, frame_id, atom_id, atom_name, residue_id, residue_name, x, y, z``.
 It is the coordinates of every valid frame joined to the topology of its
 run's system.  The topology side is bounded by the systems, not by the frames,
-so it is broadcast behind a row-count check; beyond the bound Spark falls back
-to a shuffle join on ``(system_id, atom_id)``, which spreads a hot run over
-its atoms.
+so it is broadcast behind a row-count check, as one array of atoms per
+system from which each frame's triples are gathered; beyond the bound the
+frames are exploded and Spark plans a shuffle join on ``(system_id,
+atom_id)``, which spreads a hot run over its atoms.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajframe.session import bounded_broadcast
+from trajframe.session import bounded_broadcast, fits_broadcast
 from trajframe.sources.frames import (
     FRAME_KEYS,
     delivery_columns,
     distinct_numbered,
     explode_triples,
+    gather_triples,
     intrinsic_reason,
     valid_frame_rows,
 )
@@ -51,8 +53,22 @@ def build_atom_frames(
     """
     extra = list(frame_columns or [])
     rows = valid_frame_rows(frames, runs, validation, extra)
-    coords = explode_triples(rows, ["run_id", "frame_id", "system_id", *extra])
-    labelled = coords.join(bounded_broadcast(topology), ["system_id", "atom_id"])
+    if fits_broadcast(topology):
+        # Each system's atoms travel as one sorted array on the broadcast
+        # side, and only those triples are cut from the frame.  A topology
+        # already narrowed by a mask therefore never expands the atoms it
+        # would throw away.
+        by_system = topology.groupBy("system_id").agg(
+            F.array_sort(F.collect_list(F.struct("atom_id", "atom_name", "residue_id", "residue_name"))).alias(
+                "atoms"
+            )
+        )
+        labelled = gather_triples(
+            rows.join(F.broadcast(by_system), "system_id"), "atoms", ["run_id", "frame_id", *extra]
+        )
+    else:
+        coords = explode_triples(rows, ["run_id", "frame_id", "system_id", *extra])
+        labelled = coords.join(topology, ["system_id", "atom_id"])
     return labelled.select(*ATOM_FRAME_COLUMNS, *extra)
 
 

@@ -152,17 +152,24 @@ def atom_frames_keep_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mask_by_atom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Atom frames of atoms named CA or CB."""
-    return masks.mask_by_atom(Lab(spark, base_dir).atom_frames(), MASK_ATOM_NAMES)
+    lab = Lab(spark, base_dir)
+    return lab.atom_frames(topology=masks.mask_by_atom(lab.topology, MASK_ATOM_NAMES))
 
 
 def mask_by_residue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Atom frames of residues named ALA or GLY."""
-    return masks.mask_by_residue(Lab(spark, base_dir).atom_frames(), MASK_RESIDUE_NAMES)
+    lab = Lab(spark, base_dir)
+    return lab.atom_frames(topology=masks.mask_by_residue(lab.topology, MASK_RESIDUE_NAMES))
 
 
 def mask_by_residue_atom(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Atom frames matching ``ALA GLY@CA CB``: the main selection."""
-    return masks.mask_by_residue_atom(Lab(spark, base_dir).atom_frames(), MAIN_MASK)
+    """Atom frames matching ``ALA GLY@CA CB``: the main selection.
+
+    The mask narrows the topology first, so only the selected atoms' triples
+    are cut from each frame.
+    """
+    lab = Lab(spark, base_dir)
+    return lab.atom_frames(topology=masks.mask_by_residue_atom(lab.topology, MAIN_MASK))
 
 
 def frame_stride_sample(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ class Lab:
     def coords(self) -> DataFrame:
         return fr.ingest_trajectory(self.tables.frames, self.tables.runs, self.validation)
 
-    def atom_frames(self, frame_columns: list[str] | None = None) -> DataFrame:
+    def atom_frames(self, frame_columns: list[str] | None = None, topology: DataFrame | None = None) -> DataFrame:
+        """Atom frames of every usable run; ``topology`` narrows the atoms (for example to a mask)."""
         return af.build_atom_frames(
-            self.tables.frames, self.tables.runs, self.validation, self.topology, frame_columns
+            self.tables.frames, self.tables.runs, self.validation, self.topology if topology is None else topology,
+            frame_columns,
         )
 
     # ------------------------------------------------------------ requests

@@ -57,8 +57,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     beyond the bound the plain DataFrame is returned and Spark plans a shuffle
     join (with AQE skew handling) instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_or_hashed(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -69,5 +73,4 @@ def broadcast_or_hashed(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     in-memory hash of the key table's partition, so the arrays are never
     sorted.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df.hint("shuffle_hash")
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df.hint("shuffle_hash")

@@ -192,6 +192,30 @@ def explode_triples(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def gather_triples(df: DataFrame, atoms: str, keep: list[str]) -> DataFrame:
+    """Cut only the listed atoms' triples out of ``coordinates``.
+
+    ``atoms`` names an array column of ``struct(atom_id, ...)`` on each row;
+    every listed atom whose triple the array holds gives one row of ``keep``,
+    the struct's fields and ``x, y, z``.  Atoms past the stored triples are
+    skipped, as :func:`explode_triples` followed by an inner join would.
+    """
+    size = F.size("coordinates")
+    fields = [f.name for f in df.schema[atoms].dataType.elementType.fields]
+
+    def triple(a: Column) -> Column:
+        first = ((a["atom_id"] - 1) * 3).cast("int")
+        return F.struct(
+            *[a[f].alias(f) for f in fields],
+            F.col("coordinates")[first].alias("x"),
+            F.col("coordinates")[first + 1].alias("y"),
+            F.col("coordinates")[first + 2].alias("z"),
+        )
+
+    stored = F.filter(atoms, lambda a: (a["atom_id"] >= 1) & (a["atom_id"] * 3 <= size))
+    return df.select(*keep, F.inline(F.transform(stored, triple)))
+
+
 def delivery_id(frames: DataFrame) -> Column | None:
     """A stable identity of each delivered row: its source file and row position.
 
