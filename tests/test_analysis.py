@@ -261,6 +261,51 @@ def test_contacts(spark, af, boxes):
     assert got_ion == exp_ion
 
 
+def test_chain_ends_and_native_contacts(spark, af):
+    d = data_dir(FOLDER)
+    _, frames = af
+    by_run = defaultdict(dict)
+    for (run, f), atoms in frames.items():
+        by_run[run][f] = {a: r for a, r in atoms.items() if r[3] == "CA"}
+    exp_ends, exp_q = {}, {}
+    for run, fs in by_run.items():
+        ids = sorted({a for atoms in fs.values() for a in atoms})
+        if len(ids) >= 2:
+            lo, hi = ids[0], ids[-1]
+            for f, atoms in fs.items():
+                if lo in atoms and hi in atoms:
+                    p = [float(v) for v in atoms[lo][6:9]]
+                    q = [float(v) for v in atoms[hi][6:9]]
+                    exp_ends[(run, f)] = (lo, hi, _norm(_sub(q, p)))
+        ref = fs[min(fs)]
+        native = []
+        for a in sorted(ref):
+            for b in sorted(ref):
+                if a < b and abs(ref[a][4] - ref[b][4]) >= 3:
+                    pa = [float(v) for v in ref[a][6:9]]
+                    pb = [float(v) for v in ref[b][6:9]]
+                    if _norm(_sub(pb, pa)) <= 8.0:
+                        native.append((a, b))
+        if not native:
+            continue
+        for f, atoms in fs.items():
+            formed = sum(
+                1
+                for a, b in native
+                if _norm(_sub([float(v) for v in atoms[b][6:9]], [float(v) for v in atoms[a][6:9]])) <= 8.0
+            )
+            exp_q[(run, f)] = (len(native), formed)
+    got_ends = {(r.run_id, r.frame_id): (r.atom_a, r.atom_b, r.distance) for r in jobs.chain_end_to_end_distance(spark, d).collect()}
+    got_q = {(r.run_id, r.frame_id): (r.n_native, r.n_formed, r.q) for r in jobs.native_contact_fraction(spark, d).collect()}
+    assert set(got_ends) == set(exp_ends)
+    for k, (lo, hi, dist) in exp_ends.items():
+        assert got_ends[k][:2] == (lo, hi)
+        assert close(got_ends[k][2], dist)
+    assert set(got_q) == set(exp_q)
+    for k, (n, formed) in exp_q.items():
+        assert got_q[k] == (n, formed, formed / n)
+
+
 def test_radial_distribution(spark, af, boxes):
     d = data_dir(FOLDER)
     _, frames = af

@@ -320,7 +320,7 @@ def box_volume_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def chain_end_to_end_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between the first and last CA atom per valid frame."""
     lab = Lab(spark, base_dir)
-    return geo.chain_end_to_end_distance(lab.atom_frames(), geo.ca_chain_ends(lab.run_topology))
+    return geo.chain_end_to_end_distance(lab.atom_frames(topology=lab.ca_topology), geo.ca_chain_ends(lab.run_topology))
 
 
 # ------------------------------------------------------------------- catalog
@@ -362,12 +362,14 @@ def owner_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ contacts
 def contact_map_ca(spark: SparkSession, base_dir: str) -> DataFrame:
     """CA pairs within 8 angstroms in every valid frame."""
-    return con.contact_map_ca(Lab(spark, base_dir).atom_frames())
+    lab = Lab(spark, base_dir)
+    return con.contact_map_ca(lab.atom_frames(topology=lab.ca_topology))
 
 
 def native_contact_fraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of first-frame CA contacts still formed per frame."""
-    return con.native_contact_fraction(Lab(spark, base_dir).atom_frames())
+    lab = Lab(spark, base_dir)
+    return con.native_contact_fraction(lab.atom_frames(topology=lab.ca_topology))
 
 
 def residue_contact_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,12 +470,14 @@ def stream_distance_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- motions
 def pca_ca_motions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variance along the three largest collective CA motions per run."""
-    return mot.pca_ca_motions(Lab(spark, base_dir).atom_frames())
+    lab = Lab(spark, base_dir)
+    return mot.pca_ca_motions(lab.atom_frames(topology=lab.ca_topology))
 
 
 def kmeans_conformations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's frames grouped into conformational clusters by CA coordinates."""
-    return mot.kmeans_conformations(Lab(spark, base_dir).atom_frames())
+    lab = Lab(spark, base_dir)
+    return mot.kmeans_conformations(lab.atom_frames(topology=lab.ca_topology))
 
 
 def hydrogen_bond_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trajframe.operators import atom_frames as af
 from trajframe.operators import topology as topo
@@ -42,6 +43,11 @@ class Lab:
     def topology(self) -> DataFrame:
         return topo.build_topology(self.validation, self.sections).persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def ca_topology(self) -> DataFrame:
+        """Topology rows of atoms named CA, for the jobs that read only those."""
+        return self.topology.filter(F.col("atom_name") == "CA")
+
     # -------------------------------------------------------------- frames
     @cached_property
     def frame_validation(self) -> DataFrame:
