@@ -40,6 +40,16 @@ def _d(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def is_ion() -> Column:
+    """Atoms that are monatomic ions."""
+    return F.col("atom_name").isin(ION_NAMES)
+
+
+def is_water_oxygen() -> Column:
+    """Oxygen atoms of water residues."""
+    return (F.col("atom_name") == WATER_OXYGEN) & (F.col("residue_name") == WATER_RESIDUE)
+
+
 def _with_cells(df: DataFrame, cutoff: float, periodic: bool) -> DataFrame:
     """Add ``cx, cy, cz`` and, when periodic, the cell counts ``nx, ny, nz``."""
     cols = {}
@@ -202,8 +212,8 @@ def ion_water_coordination(atom_frames: DataFrame, cutoff: float = ION_SHELL_CUT
     """
     af = _boxed(atom_frames)
     cols = ["run_id", "frame_id", "atom_id", "x", "y", "z", "box_a", "box_b", "box_c"]
-    ions = af.filter(F.col("atom_name").isin(ION_NAMES))
-    waters = af.filter((F.col("atom_name") == WATER_OXYGEN) & (F.col("residue_name") == WATER_RESIDUE))
+    ions = af.filter(is_ion())
+    waters = af.filter(is_water_oxygen())
     pairs = neighbour_pairs(ions.select(*cols), waters.select(*cols), cutoff, ["run_id", "frame_id"], periodic=True)
     counts = pairs.groupBy("run_id", "frame_id", F.col("atom_id_a").alias("atom_id")).agg(
         F.count(F.lit(1)).alias("n_water")
@@ -228,7 +238,7 @@ def radial_distribution_water(
     af = _boxed(atom_frames).filter(
         F.col("box_a").isNotNull() & F.col("box_b").isNotNull() & F.col("box_c").isNotNull()
     )
-    waters = af.filter((F.col("atom_name") == WATER_OXYGEN) & (F.col("residue_name") == WATER_RESIDUE))
+    waters = af.filter(is_water_oxygen())
     cols = ["run_id", "frame_id", "atom_id", "x", "y", "z", "box_a", "box_b", "box_c"]
     per_frame = waters.groupBy("run_id", "frame_id").agg(
         F.count(F.lit(1)).alias("n"),

@@ -379,12 +379,16 @@ def residue_contact_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ion_water_coordination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Water oxygens in the first shell of every ion per frame."""
-    return con.ion_water_coordination(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
+    lab = Lab(spark, base_dir)
+    shell = lab.topology.filter(con.is_ion() | con.is_water_oxygen())
+    return con.ion_water_coordination(lab.atom_frames(["cell_lengths"], topology=shell))
 
 
 def radial_distribution_water(spark: SparkSession, base_dir: str) -> DataFrame:
     """Radial distribution of water oxygen pairs per run."""
-    return con.radial_distribution_water(Lab(spark, base_dir).atom_frames(["cell_lengths"]))
+    lab = Lab(spark, base_dir)
+    oxygens = lab.topology.filter(con.is_water_oxygen())
+    return con.radial_distribution_water(lab.atom_frames(["cell_lengths"], topology=oxygens))
 
 
 # -------------------------------------------------------------- text & output
