@@ -149,6 +149,25 @@ def test_geometry_requests(spark, af):
         assert all(close(got[k], exp[k]) for k in exp)
 
 
+def test_minimum_image_distances(spark, af, boxes):
+    d = data_dir(FOLDER)
+    _, frames = af
+    expected = {}
+    for rid, q in brute_requests(d).items():
+        if q["reason"] is not None or q["mode_norm"] != "Distance":
+            continue
+        for (run, f), atoms in frames.items():
+            box = boxes[(run, f)]
+            if run != q["run_id"] or not _in_range(q, f) or box is None or any(v is None for v in box):
+                continue
+            p = _points(q, atoms, 2)
+            expected[(rid, f)] = _norm(_min_image(_sub(p[1], p[0]), box))
+    got = {(r.request_id, r.frame_id): r.distance for r in jobs.minimum_image_distance_requests(spark, d).collect()}
+    assert expected
+    assert set(got) == set(expected)
+    assert all(close(got[k], expected[k]) for k in expected)
+
+
 def test_mask_requests(spark, af):
     d = data_dir(FOLDER)
     rows, _ = af

@@ -204,25 +204,29 @@ def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between the two points of each accepted Distance request per frame."""
     lab = Lab(spark, base_dir)
-    return rq.distance_requests(lab.atom_frames(["time_ps"]), lab.checked_requests)
+    points = rq.requested_topology(lab.checked_requests, lab.topology, "Distance")
+    return rq.distance_requests(lab.atom_frames(["time_ps"], topology=points), lab.checked_requests)
 
 
 def angle_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Angle at the middle point of each accepted Angle request per frame."""
     lab = Lab(spark, base_dir)
-    return rq.angle_requests(lab.atom_frames(), lab.checked_requests)
+    points = rq.requested_topology(lab.checked_requests, lab.topology, "Angle")
+    return rq.angle_requests(lab.atom_frames(topology=points), lab.checked_requests)
 
 
 def dihedral_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed torsion of each accepted Dihedral request per frame."""
     lab = Lab(spark, base_dir)
-    return rq.dihedral_requests(lab.atom_frames(), lab.checked_requests)
+    points = rq.requested_topology(lab.checked_requests, lab.topology, "Dihedral")
+    return rq.dihedral_requests(lab.atom_frames(topology=points), lab.checked_requests)
 
 
 def minimum_image_distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance requests under the minimum-image rule on boxed frames."""
     lab = Lab(spark, base_dir)
-    af_box = lab.atom_frames(["cell_lengths"]).withColumns(
+    points = rq.requested_topology(lab.checked_requests, lab.topology, "Distance")
+    af_box = lab.atom_frames(["cell_lengths"], topology=points).withColumns(
         {f"box_{e}": F.get("cell_lengths", i) for i, e in enumerate("abc")}
     )
     return rq.minimum_image_distance_requests(af_box, lab.checked_requests)

@@ -114,6 +114,30 @@ def in_range(frame_column: str = "frame_id") -> Column:
 
 
 # ------------------------------------------------------------------ geometry
+def requested_topology(checked: DataFrame, topology: DataFrame, mode: str) -> DataFrame:
+    """Topology rows that accepted requests of ``mode`` name as points.
+
+    An atom point names its atom, a residue point every atom of the residue.
+    Building the atom frames over these rows alone cuts only the named atoms
+    from each frame instead of every atom.  Each row appears once, so a
+    residue's centroid is not skewed by an atom that is also named directly.
+    """
+    points = bounded_broadcast(
+        accepted(checked, mode).select("system_id", "target_norm", F.explode("id_list").alias("point_id")).distinct()
+    )
+    by_atom = topology.join(
+        points.filter(F.col("target_norm") == "a").select("system_id", F.col("point_id").alias("atom_id")),
+        ["system_id", "atom_id"],
+        "left_semi",
+    )
+    by_residue = topology.join(
+        points.filter(F.col("target_norm") == "m").select("system_id", F.col("point_id").alias("residue_id")),
+        ["system_id", "residue_id"],
+        "left_semi",
+    )
+    return by_atom.unionByName(by_residue).distinct()
+
+
 def gather_points(
     atom_frames: DataFrame,
     requests: DataFrame,
