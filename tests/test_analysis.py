@@ -149,6 +149,29 @@ def test_geometry_requests(spark, af):
         assert all(close(got[k], exp[k]) for k in exp)
 
 
+def test_pdb_requests_over_selected_atoms(spark):
+    from pyspark.sql import functions as F
+
+    from trajframe.plans import requests as rq
+    from trajframe.plans.lab import Lab
+
+    lab = Lab(spark, data_dir(FOLDER))
+    masks_as_pdb = rq.accepted(lab.checked_requests, "Mask").withColumn("mode_norm", F.lit("GeneratePDB"))
+    blank = masks_as_pdb.limit(1).withColumns(
+        {"request_id": F.col("request_id") + 100000, "mask": F.lit("  "), "frame_from": F.lit(None).cast("long")}
+    )
+    ranged = masks_as_pdb.limit(1).withColumns(
+        {"request_id": F.col("request_id") + 200000, "frame_from": F.lit(2).cast("long"), "frame_to": F.lit(4).cast("long")}
+    )
+    checked = masks_as_pdb.unionByName(blank).unionByName(ranged)
+    selected = rq.masked_topology(checked, lab.topology, "GeneratePDB", empty_means_all=True)
+    narrow = rq.generate_pdb_requests(lab.atom_frames(topology=selected), lab.frame_validation, checked, lab.topology)
+    full = rq.generate_pdb_requests(lab.atom_frames(), lab.frame_validation, checked, lab.topology)
+    got = sorted(map(tuple, narrow.collect()))
+    assert len({r[0] for r in got}) >= 3
+    assert got == sorted(map(tuple, full.collect()))
+
+
 def test_minimum_image_distances(spark, af, boxes):
     d = data_dir(FOLDER)
     _, frames = af

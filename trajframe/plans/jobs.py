@@ -240,7 +240,8 @@ def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def mask_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matching atom-frame rows of each accepted Mask request."""
     lab = Lab(spark, base_dir)
-    return rq.mask_requests(lab.atom_frames(), lab.checked_requests, lab.topology)
+    selected = rq.masked_topology(lab.checked_requests, lab.topology, "Mask")
+    return rq.mask_requests(lab.atom_frames(topology=selected), lab.checked_requests, lab.topology)
 
 
 def mask_atom_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,7 +410,10 @@ def export_pdb(spark: SparkSession, base_dir: str, out_path: str) -> None:
 def generate_pdb_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coordinate-file text of each accepted GeneratePDB request per frame."""
     lab = Lab(spark, base_dir)
-    return rq.generate_pdb_requests(lab.atom_frames(), lab.frame_validation, lab.checked_requests, lab.topology)
+    selected = rq.masked_topology(lab.checked_requests, lab.topology, "GeneratePDB", empty_means_all=True)
+    return rq.generate_pdb_requests(
+        lab.atom_frames(topology=selected), lab.frame_validation, lab.checked_requests, lab.topology
+    )
 
 
 def write_results(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -252,6 +252,15 @@ def selected_atoms(checked: DataFrame, topology: DataFrame, mode: str, empty_mea
     return joined.filter(cond)
 
 
+def masked_topology(checked: DataFrame, topology: DataFrame, mode: str, empty_means_all: bool = False) -> DataFrame:
+    """Topology rows that some accepted request of ``mode`` selects, each once.
+
+    Atom frames built over these rows hold only the atoms a request can use.
+    """
+    keys = selected_atoms(checked, topology, mode, empty_means_all).select("system_id", "atom_id").distinct()
+    return topology.join(keys, ["system_id", "atom_id"], "left_semi")
+
+
 def mask_requests(atom_frames: DataFrame, checked: DataFrame, topology: DataFrame) -> DataFrame:
     """Matching atom-frame rows of every accepted Mask request."""
     sel = selected_atoms(checked, topology, "Mask").select("request_id", "run_id", "atom_id", "frame_from", "frame_to")
