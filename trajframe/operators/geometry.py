@@ -38,13 +38,16 @@ _FRAME, _FROM, _TO = 1, 0, 2
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
-def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame) -> DataFrame:
+def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame, frames: DataFrame | None = None) -> DataFrame:
     """Per range and atom, the mean position over the range's frames of its run.
 
     ``ranges`` holds ``request_id, run_id, frame_from, frame_to`` (inclusive,
     null for open).  Returns ``request_id`` and the atom columns of
     ``ATOM_KEYS``, then ``x, y, z`` (double) and ``n_frames``; a range that
-    holds no frame of an atom gives no row for it.
+    holds no frame of an atom gives no row for it.  ``frames`` lists
+    ``run_id, frame_id`` of at least every frame in ``atom_frames`` (extra
+    frames change nothing); pass a key-only frame table, since the default
+    derives it from ``atom_frames`` at the cost of a second pass over them.
 
     Many ranges may sit on one run, so rows are not joined to ranges (that
     would repeat a hot run's rows once per range).  Instead:
@@ -60,7 +63,8 @@ def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame) -> DataFrame
        of two totals.  This step is sized by atoms x (segments + ranges).
     """
     runs = ranges.select("run_id").distinct()
-    frames = atom_frames.join(bounded_broadcast(runs), "run_id").select("run_id", "frame_id").distinct()
+    source = atom_frames if frames is None else frames
+    frames = source.join(bounded_broadcast(runs), "run_id").select("run_id", "frame_id").distinct()
     empty_long = F.lit(None).cast("long")
     markers = frames.select(
         "run_id", empty_long.alias("request_id"), F.col("frame_id").alias("pos"), F.lit(_FRAME).alias("kind")

@@ -253,7 +253,7 @@ def mask_atom_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def average_structure_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean atom positions over each accepted AverageStructure request's frames."""
     lab = Lab(spark, base_dir)
-    return rq.average_structure_requests(lab.atom_frames(), lab.checked_requests)
+    return rq.average_structure_requests(lab.atom_frames(), lab.checked_requests, lab.frame_keys)
 
 
 # ------------------------------------------------------------------ geometry

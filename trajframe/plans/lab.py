@@ -53,6 +53,11 @@ class Lab:
     def frame_validation(self) -> DataFrame:
         return fr.frame_validation(self.tables.frames, self.tables.runs, self.validation)
 
+    @cached_property
+    def frame_keys(self) -> DataFrame:
+        """``run_id, frame_id`` of every delivered frame, from the key columns alone."""
+        return fr.frame_ids(self.tables.frames).select("run_id", "frame_id")
+
     def coords(self) -> DataFrame:
         return fr.ingest_trajectory(self.tables.frames, self.tables.runs, self.validation)
 

@@ -295,10 +295,12 @@ def mask_atom_counts(frame_checks: DataFrame, checked: DataFrame, topology: Data
     )
 
 
-def average_structure_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
+def average_structure_requests(
+    atom_frames: DataFrame, checked: DataFrame, frames: DataFrame | None = None
+) -> DataFrame:
     """Each atom's mean position over every accepted AverageStructure request's frames."""
     req = accepted(checked, "AverageStructure").select("request_id", "run_id", "frame_from", "frame_to")
-    return frame_range_averages(atom_frames, req)
+    return frame_range_averages(atom_frames, req, frames)
 
 
 def pdb_line_numbers(selected: DataFrame) -> DataFrame:
