@@ -9,6 +9,7 @@ in double precision.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,13 +82,19 @@ def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame, frames: Data
     is_frame = F.col("kind") == _FRAME
     # Frames at or before each row: a from-bound sorts before frames at its
     # position and a to-bound after them, so the bounds read off their ranks.
-    ranked = markers.withColumn(
-        "rank", F.sum(is_frame.cast("long")).over(by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn(
-        "seg",
-        F.first(F.when(~is_frame, F.col("rank")), ignorenulls=True).over(
-            by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        ),
+    # One row per frame and bound, read by two size checks and two joins:
+    # kept rather than recomputed with the frame numbering beneath it.
+    ranked = (
+        markers.withColumn(
+            "rank", F.sum(is_frame.cast("long")).over(by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        .withColumn(
+            "seg",
+            F.first(F.when(~is_frame, F.col("rank")), ignorenulls=True).over(
+                by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+            ),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Frames after every bound belong to no range.
     segment_of = ranked.filter(is_frame & F.col("seg").isNotNull()).select(
