@@ -13,9 +13,11 @@ at first is the best-fit-decreasing one.
 
 from __future__ import annotations
 
+import string
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,26 +43,48 @@ class WordEncoder:
     """Encodes texts word by word, and each word only once, where that gives the same ids."""
 
     MARK = "\x00"
+    #: Byte-level tokenizers write bytes that can't be printed as characters from 256 on.
+    BYTES = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
         one, two, both = (self._ids([t])[0] for t in (self.MARK, "Of", f"{self.MARK} Of\n {self.MARK}"))
         self.by_word = len(one) == 4 and both == one + two + one
         self.lowers = self._ids(["Of"]) == self._ids(["of"])
         self.mark = int(np.frombuffer(one, "<u4")[0])
+        tried = ["of", "\xe9t\xe9", "stra\xdfe"]
+        self.plain = self.lowers and [self._letters(w) for w in tried] == self._ids(tried) and self._letters("of") + self._ids([".,"])[0] == self._ids(["of.,"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one go, with a mark between each two."""
-        for word in [w for w in words if self.MARK in w]:
-            self.known[word] = self._ids([word])[0]
-        words = [w for w in words if self.MARK not in w]
-        ids = self._ids([f" {self.MARK} ".join(words)])[0]
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of lower-case Latin letters, straight from the tokenizer's model."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.BYTES)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words: plain ones by the model alone, others in one go with a mark between each two."""
+        known, others, ends = self.known, [], {}
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if self.plain and stem.isalpha() and (stem.isascii() or (stem := stem.lower()).isalpha() and max(stem) < "\u0250") and stem.islower():
+                end = word[len(stem) :]
+                if end not in ends:
+                    ends[end] = self._ids([end])[0]
+                known[word] = (known.get(stem) or self._letters(stem)) + ends[end]
+            elif self.MARK in word:
+                known[word] = self._ids([word])[0]
+            else:
+                others.append(word)
+        ids = self._ids([f" {self.MARK} ".join(others)])[0]
         cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark)).tolist()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *(c + 4 for c in cuts)], [*cuts, len(ids)], strict=True))
+        if others:
+            known.update((w, ids[a:b]) for w, a, b in zip(others, [0, *(c + 4 for c in cuts)], [*cuts, len(ids)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -71,10 +95,11 @@ class WordEncoder:
         distinct = set().union(*words)
         new = distinct.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = distinct
-        if new:
-            self._learn(list(new))
+            self.known = {w: self.known[w] for w in self.repeated | distinct if w in self.known} if len(self.repeated) < REMEMBERED_WORDS // 2 else {}
+            self.repeated = set()
+            new = distinct.difference(self.known)
+        self.repeated |= distinct - new
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
