@@ -199,19 +199,30 @@ def _search(stored: DataFrame, queries: DataFrame, shared, blocks: int, k: int,
                     scores = np.einsum("ij,kj->ik", matrix[at : at + 256], matrix[:n])
                     keep = min(n, k + 1)
                     limit = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
-                    out = []
+                    near = []
                     for (query,), own, least in zip(asked, scores, limit, strict=True):
-                        near = np.flatnonzero(own >= least)
-                        found = sorted((-own[i], other) for i in near for other in ids[i] if other != query)[:k]
-                        out += [(query, other, -score) for score, other in found]
-                    columns = zip(*out) if out else ((), (), ())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
-
+                        found = sorted((-own[i], other) for i in np.flatnonzero(own >= least) for other in ids[i] if other != query)[:k]
+                        near.append((query, [other for _, other in found], [-score for score, _ in found]))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*near), lists, strict=True)], ["query_id", "ids", "scores"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["query_id"]):
+            table = table.combine_chunks().to_batches()[0]
+            ids, scores = table.column("ids").flatten().to_numpy(), table.column("scores").flatten().to_numpy()
+            query = np.repeat(table.column("query_id").to_numpy(), table.column("ids").value_lengths().to_numpy())
+            order = np.lexsort((ids, -scores, query))
+            ids, scores, query = ids[order], scores[order], query[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            best = place < k
+            columns = (query[best], place[best].astype(np.int32) + 1, ids[best], scores[best])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "rank", id_column, "score"])
+
+    lists = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
     routed = T.StructType.fromDDL("part int, ids array<bigint>, vector array<double>")
     stored = stored.select("ids", "vector").mapInArrow(route(False), routed)
     stored = stored.withColumns({"block": F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"), "asks": F.lit(False)})
     queries = queries.select(F.array("id").alias("ids"), "vector").mapInArrow(route(True), routed)
     queries = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asks": F.lit(True)})
-    found = stored.unionByName(queries).repartition("part", "block").sortWithinPartitions("part", "block", "asks").mapInArrow(rank, "query_id long, id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
+    both = stored.unionByName(queries).repartition("part", "block").sortWithinPartitions("part", "block", "asks")
+    found = both.mapInArrow(rank, "query_id long, ids array<long>, scores array<double>")
+    return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, f"query_id long, rank int, `{id_column}` long, score double")

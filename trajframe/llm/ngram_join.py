@@ -27,8 +27,10 @@ from trajframe.llm.storage import staged, summed, whole_groups
 CELLS = 1 << 19
 #: Bits for the parity of a set's tokens, and for its prefix under each further order.
 SET_BITS, PREFIX_BITS, FURTHER_ORDERS = 1024, 512, 2
-#: Members of a bucket or family that one task compares; larger ones are dealt out in blocks.
-BLOCK = 4096
+#: Members of a bucket, or of a family, that one task compares; larger ones are dealt out in blocks.
+BUCKET_BLOCK, FAMILY_BLOCK = 4096, 256
+#: Texts whose sets are in memory at a time, apart from larger families, and tokens indexed at a time.
+PORTION_ROWS, PORTION_TOKENS = 500, 1 << 20
 LEVEL_BITS = 6
 
 
@@ -154,9 +156,9 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
-def _blocks(df: DataFrame, members: str) -> DataFrame:
-    """Deal groups of over BLOCK members out to cells, so that each two blocks of a group meet in one."""
-    count = F.ceil(F.col(members) / BLOCK).cast("int")
+def _blocks(df: DataFrame, members: str, size: int) -> DataFrame:
+    """Deal groups of over ``size`` members out to cells, so that each two blocks of a group meet in one."""
+    count = F.ceil(F.col(members) / size).cast("int")
     df = df.withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), count).cast("int"))
     df = df.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
     return df.withColumn("cell", F.least("own", "other") * F.lit(1 << 20) + F.greatest("own", "other"))
@@ -172,7 +174,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) links that join all sets which may be similar; ``sets`` has id, n, prefix and marks."""
     postings = sets.select("id", "n", F.explode("prefix").alias("token"))
     common = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rows = _blocks(postings.join(common, "token"), "members").drop("members", "other")
+    rows = _blocks(postings.join(common, "token"), "members", BUCKET_BLOCK).drop("members", "other")
     rows = rows.join(sets.select("id", "marks"), "id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +201,10 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
     its component and the number of documents with a similar set.
     """
     members = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    rows = _blocks(families.join(members, "family"), "members").drop("members", "other")
+    rows = _blocks(families.join(members, "family"), "members", FAMILY_BLOCK).drop("members", "other")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["family", "cell"]):
+        for table in (part for whole in whole_groups(batches, ["family", "cell"]) for part in _portions(whole)):
             family, cell, copies = table["family"].to_numpy(), table["cell"].to_numpy(), table["copies"].to_numpy()
             groups = np.concatenate([[0], np.cumsum((family[1:] != family[:-1]) | (cell[1:] != cell[:-1]))])
             sets: list[np.ndarray] = []
@@ -217,16 +219,18 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
             marks = np.ascontiguousarray(np.concatenate(marks)).view(np.uint64)
             sizes = np.array([len(s) for s in sets], np.int64)
             partners, forest = np.zeros(len(sets), np.int64), _Forest(len(sets))
+            pairs = [np.zeros((2, 0), np.int64)]
             for a, b in _near(groups, sizes, percent):
                 apart = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64)
                 own = _crossing(table, a, b) & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
-                a, b = a[own], b[own]
-                shared = np.array([_shared(sets[i], sets[j]) for i, j in zip(a, b, strict=True)], np.int64)
-                alike = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
-                a, b = a[alike], b[alike]
-                np.add.at(partners, a, copies[b])
-                np.add.at(partners, b, copies[a])
-                forest.join(a, b)
+                pairs.append(np.stack([a[own], b[own]]))
+            a, b = np.concatenate(pairs, axis=1)
+            shared = _shared_tokens(sets, groups, a, b)
+            alike = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+            a, b = a[alike], b[alike]
+            np.add.at(partners, a, copies[b])
+            np.add.at(partners, b, copies[a])
+            forest.join(a, b)
             ids, has = table["id"].to_numpy(), partners > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(ids[forest.root[has]]), pa.array(partners[has])], ["a", "b", "partners"])
 
@@ -234,11 +238,50 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.mapInArrow(verify, "a long, b long, partners long")
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """How many tokens two sorted sets share."""
-    both = np.concatenate([a, b])
-    both.sort()
-    return int((both[1:] == both[:-1]).sum())
+def _portions(table: pa.Table) -> Iterator[pa.Table]:
+    """Cut a table between families, about every PORTION_ROWS rows."""
+    family, cell = table["family"].to_numpy(), table["cell"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], (family[1:] != family[:-1]) | (cell[1:] != cell[:-1])]))
+    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, PORTION_ROWS))])
+    for first, last in zip(cuts, [*cuts[1:], len(family)], strict=True):
+        yield table.slice(first, last - first)
+
+
+def _shared_tokens(sets: list[np.ndarray], groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many tokens each pair of sets shares; both are of one group, and groups are runs of ``sets``."""
+    order = np.argsort(groups[a], kind="stable")
+    out = np.zeros(len(a), np.int64)
+    for pairs in np.split(order, np.flatnonzero(np.diff(groups[a[order]])) + 1):
+        if len(pairs) > 32:
+            first, last = np.searchsorted(groups, groups[a[pairs[0]]] + np.arange(2))
+            out[pairs] = _shared_in_group(sets[first:last], a[pairs] - first, b[pairs] - first)
+        else:
+            for k in pairs:
+                both = np.concatenate([sets[a[k]], sets[b[k]]])
+                both.sort()
+                out[k] = (both[1:] == both[:-1]).sum()
+    return out
+
+
+def _shared_in_group(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, columns: int = 1 << 14) -> np.ndarray:
+    """The same for many pairs of a group, by a bit for each token that several sets have."""
+    out = np.zeros(len(a), np.int64)
+    steps = 1 + sum(len(s) for s in sets) // PORTION_TOKENS
+    limits = np.linspace(0, int(W.TOKEN_MASK) + 1, steps + 1).astype(np.uint64)
+    for low, high in zip(limits[:-1], limits[1:], strict=True):
+        parts = [s[np.searchsorted(s, low) : np.searchsorted(s, high)] for s in sets]
+        rows = np.repeat(np.arange(len(sets)), [len(p) for p in parts])
+        _, token, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        common = times[token] > 1
+        rows, token = rows[common], (np.cumsum(times > 1) - 1)[token[common]]
+        for start in range(0, int(token.max(initial=-1)) + 1, columns):
+            own = (token >= start) & (token < start + columns)
+            flags = np.zeros((len(sets), columns), bool)
+            flags[rows[own], token[own] - start] = True
+            bits = np.packbits(flags, axis=1).view(np.uint64)
+            for k in range(0, len(a), 4096):
+                out[k : k + 4096] += np.bitwise_count(bits[a[k : k + 4096]] & bits[b[k : k + 4096]]).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

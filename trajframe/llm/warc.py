@@ -32,8 +32,8 @@ from trajframe.session import shared_folder
 FILE_BYTES = 1 << 30
 #: Lines in a block of the index, at least, and blocks in the directory, about at most.
 BLOCK_LINES, MOST_BLOCKS = 3_000, 200_000
-#: Records are read in runs that lie within so many bytes of a file.
-RUN_BYTES = 64 << 20
+#: Records are read in runs that lie within so many bytes of a file, about so many by a task.
+RUN_BYTES, RECORDS_PER_TASK = 4 << 20, 5_000
 ARCHIVE_DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -237,5 +237,6 @@ def read_records(found: DataFrame) -> DataFrame:
             types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)], ["page", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])
 
-    run = F.floor(F.col("at") / RUN_BYTES)
-    return found.repartition("path", run).sortWithinPartitions("path", "at").mapInArrow(read, schema)
+    found = staged(found, "found")
+    tasks = max(1, -(-found.count() // RECORDS_PER_TASK))
+    return found.repartition(tasks, "path", F.floor(F.col("at") / RUN_BYTES)).sortWithinPartitions("path", "at").mapInArrow(read, schema)
