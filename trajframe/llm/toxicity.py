@@ -24,7 +24,7 @@ BUCKETS, FACTORS = 1 << 18, 4
 #: Besides whole words, their first so many bytes are terms, which covers inflected forms.
 BEGINNINGS = (4, 5, 6)
 #: At most so many labelled documents are learned from.
-TRAINING_ROWS = 40_000
+TRAINING_ROWS = 20_000
 #: Only terms whose share in toxic and other documents differs by so many standard errors get a weight.
 SIGNIFICANT = 4.5
 
@@ -66,7 +66,7 @@ class FactorizationMachine:
         margins = [self.margins(*part) for part in self.weighted(texts)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *margins]), -30, 30)))
 
-    def fit(self, rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> None:
+    def fit(self, rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> None:
         """Minimise the log loss by Adam over all rows at once."""
         n = len(labels)
         values = [np.array([self.bias]), self.linear, self.factors]
