@@ -28,9 +28,9 @@ CELLS = 1 << 19
 #: Bits for the parity of a set's tokens, and for its prefix under each further order.
 SET_BITS, PREFIX_BITS, FURTHER_ORDERS = 1024, 512, 2
 #: Members of a bucket, or of a family, that one task compares; larger ones are dealt out in blocks.
-BUCKET_BLOCK, FAMILY_BLOCK = 4096, 256
+BUCKET_BLOCK, FAMILY_BLOCK = 4096, 4096
 #: Texts whose sets are in memory at a time, apart from larger families, and tokens indexed at a time.
-PORTION_ROWS, PORTION_TOKENS = 500, 1 << 20
+PORTION_ROWS, PORTION_TOKENS = 500, 1 << 19
 LEVEL_BITS = 6
 
 
@@ -219,11 +219,11 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
             marks = np.ascontiguousarray(np.concatenate(marks)).view(np.uint64)
             sizes = np.array([len(s) for s in sets], np.int64)
             partners, forest = np.zeros(len(sets), np.int64), _Forest(len(sets))
-            pairs = [np.zeros((2, 0), np.int64)]
+            pairs = [np.zeros((2, 0), np.int32)]
             for a, b in _near(groups, sizes, percent):
                 apart = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64)
                 own = _crossing(table, a, b) & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
-                pairs.append(np.stack([a[own], b[own]]))
+                pairs.append(np.stack([a[own], b[own]]).astype(np.int32))
             a, b = np.concatenate(pairs, axis=1)
             shared = _shared_tokens(sets, groups, a, b)
             alike = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
@@ -303,7 +303,7 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.select("id", F.xxhash64("text").alias("text_id"), "text")
-    sets = staged(document_sets(texts, size, percent, token_levels(texts.select("text"), size)), "sets")
+    sets = staged(document_sets(texts, size, percent, token_levels(texts.select("text"), size)), "sets", PORTION_ROWS)
     linked = sets.where("n > 0")
     first = F.min(F.struct(F.isnull("id"), "id", "text_id"))
     classes = staged(linked.groupBy("set_id").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n")), "classes")
@@ -312,7 +312,7 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     chosen = families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id")
     chosen = chosen.join(texts, F.col("of").eqNullSafe(F.col("id")) & (chosen["text_id"] == texts["text_id"]))
     chosen = chosen.select(F.col("set_id").alias("id"), "family", "copies", "n", "text").dropDuplicates(["id"])
-    near = staged(verified_links(chosen, size, percent), "verified")
+    near = staged(verified_links(chosen, size, percent), "verified", PORTION_ROWS)
     joined = components(near.select("a", "b")).select(F.col("node").alias("set_id"), "component")
     partners = near.groupBy(F.col("a").alias("set_id")).agg(F.sum("partners").alias("partners"))
     classes = classes.join(joined, "set_id", "left").join(partners, "set_id", "left")

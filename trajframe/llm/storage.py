@@ -13,14 +13,24 @@ from pyspark.sql import types as T
 from trajframe.session import shared_folder
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def staged(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks, not the
-    steps before them.
+    steps before them.  With ``batch_rows``, Python steps get batches of at most
+    so many rows, for steps that hold much for each row.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    usual = settings.get(BATCH_ROWS)
+    settings.set(BATCH_ROWS, str(batch_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(BATCH_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
