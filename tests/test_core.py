@@ -6,6 +6,10 @@ import brute
 import pytest
 from conftest import data_dir
 
+from pyspark.sql import functions as F
+
+from trajframe.functions.columns import natural_key
+from trajframe.operators import geometry
 from trajframe.plans import jobs
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -128,3 +132,15 @@ def test_preview_first_rows(spark):
         by_run.setdefault(r.run_id, []).append((r.frame_id, r.atom_id))
     expected = {k for run, v in by_run.items() for k in [(run,) + t for t in sorted(v)[:100]]}
     assert {(r.run_id, r.frame_id, r.atom_id) for r in rows} == expected
+
+
+def test_natural_order_of_long_numbers(spark):
+    names = ["f0.nc", "f2.nc", "f010.nc", "f99999999999999999999.nc", "f100000000000000000000.nc", "f1000000000000000000000.nc", "g1.nc"]
+    rows = spark.createDataFrame([(n,) for n in reversed(names)], "name string")
+    assert [r.name for r in rows.orderBy(natural_key(F.col("name"))).collect()] == names
+
+
+def test_motionless_far_atoms_do_not_fluctuate(spark):
+    frames = spark.range(1001).selectExpr("1L AS run_id", "id AS frame_id", "1L AS atom_id", "'CA' AS atom_name", "1L AS residue_id", "99999.1f AS x", "-99999.3f AS y", "99998.7f AS z")
+    assert geometry.rmsf_per_atom(frames).first().rmsf == 0
+    assert {r.rg for r in geometry.radius_of_gyration(frames).collect()} == {0.0}

@@ -25,22 +25,22 @@ def as_double(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "[dD]", "E").try_cast("double"))
 
 
-def natural_key(name: Column, width: int = 20) -> Column:
+def natural_key(name: Column) -> Column:
     """Sort key that orders names as runs of digits and non-digits.
 
-    Digit runs compare by numeric value (``prod2`` before ``prod10``, and
-    ``md0002`` counts as 2): each digit run loses its leading zeros and is
-    left-padded to ``width`` characters, so the array of tokens sorts
-    lexicographically in natural order.
+    Digit runs compare by numeric value, whatever their length (``prod2``
+    before ``prod10``, and ``md0002`` counts as 2): each becomes its number of
+    digits after leading zeros, then the digits.  Both parts sort as text, as
+    the number of digits is written with its own length in front.
     """
-    tokens = F.regexp_extract_all(name, F.lit(r"(\d+|\D+)"), 1)
-    return F.transform(
-        tokens,
-        lambda t: F.when(
-            t.rlike(r"^\d+$"),
-            F.lpad(F.regexp_replace(t, "^0+", ""), width, "0"),
-        ).otherwise(t),
-    )
+    tokens = F.regexp_extract_all(name, F.lit(r"([0-9]+|[^0-9]+)"), 1)
+
+    def key(token: Column) -> Column:
+        digits = F.regexp_replace(token, "^0+", "")
+        length = F.length(digits).cast("string")
+        return F.when(token.rlike("^[0-9]"), F.concat(F.lit("0"), F.length(length).cast("string"), length, F.lit(":"), digits)).otherwise(token)
+
+    return F.transform(tokens, key)
 
 
 # ---------------------------------------------------------------- vectors

@@ -157,28 +157,16 @@ def residue_average_structure(centroids: DataFrame) -> DataFrame:
     )
 
 
-def _spread(n: Column, sums: list[Column], squares: list[Column]) -> Column:
-    """sqrt of the mean squared distance from the mean, from running sums."""
-    total = None
-    for s, q in zip(sums, squares):
-        term = q / n - (s / n) * (s / n)
-        total = term if total is None else total + term
-    return F.sqrt(F.greatest(total, F.lit(0.0)))
-
-
-def _moments() -> list[Column]:
-    return [F.sum(_d(c)).alias(f"s{c}") for c in "xyz"] + [
-        F.sum(_d(c) * _d(c)).alias(f"q{c}") for c in "xyz"
-    ]
+def _spread() -> Column:
+    """Root mean square distance of the points from their mean, by stable running variances."""
+    return F.sqrt(F.var_pop(_d("x")) + F.var_pop(_d("y")) + F.var_pop(_d("z")))
 
 
 def rmsf_per_atom(atom_frames: DataFrame) -> DataFrame:
     """Root mean square fluctuation of each atom about its mean position."""
-    m = atom_frames.groupBy("run_id", "atom_id", "atom_name", "residue_id").agg(
-        F.count(F.lit(1)).alias("n_frames"), *_moments()
+    return atom_frames.groupBy("run_id", "atom_id", "atom_name", "residue_id").agg(
+        _spread().alias("rmsf"), F.count(F.lit(1)).alias("n_frames")
     )
-    rmsf = _spread(F.col("n_frames"), [F.col(f"s{c}") for c in "xyz"], [F.col(f"q{c}") for c in "xyz"])
-    return m.select("run_id", "atom_id", "atom_name", "residue_id", rmsf.alias("rmsf"), "n_frames")
 
 
 def per_residue_rmsf(rmsf: DataFrame, topology_labels: DataFrame) -> DataFrame:
@@ -194,9 +182,7 @@ def per_residue_rmsf(rmsf: DataFrame, topology_labels: DataFrame) -> DataFrame:
 
 def radius_of_gyration(atom_frames: DataFrame) -> DataFrame:
     """Spread of each frame's atoms about their unweighted centre."""
-    m = atom_frames.groupBy("run_id", "frame_id").agg(F.count(F.lit(1)).alias("n_atoms"), *_moments())
-    rg = _spread(F.col("n_atoms"), [F.col(f"s{c}") for c in "xyz"], [F.col(f"q{c}") for c in "xyz"])
-    return m.select("run_id", "frame_id", rg.alias("rg"), "n_atoms")
+    return atom_frames.groupBy("run_id", "frame_id").agg(_spread().alias("rg"), F.count(F.lit(1)).alias("n_atoms"))
 
 
 def reference_positions(atom_frames: DataFrame) -> DataFrame:

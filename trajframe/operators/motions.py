@@ -31,7 +31,6 @@ BLOCK = 12
 MAX_ROUNDS = 200
 TOLERANCE = 1e-10
 KMEANS_K = 3
-KMEANS_ROUNDS = 50
 
 
 def ca_coordinates(atom_frames: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def pca_ca_motions(atom_frames: DataFrame, n_components: int = N_COMPONENTS) ->
         "axis",
         F.transform(
             F.sequence(F.lit(0), block - 1),
-            lambda k: (F.abs(F.hash("run_id", "atom_id", "axis", k)) % 100003) / F.lit(100003.0) - 0.5,
+            lambda k: F.pmod(F.hash("run_id", "atom_id", "axis", k), F.lit(100003)) / F.lit(100003.0) - 0.5,
         ).alias("q"),
     )
     schema = T.StructType(
@@ -151,6 +150,8 @@ def pca_ca_motions(atom_frames: DataFrame, n_components: int = N_COMPONENTS) ->
         previous = ritz
         if settled:
             break
+    else:
+        raise RuntimeError(f"principal components did not settle in {MAX_ROUNDS} rounds")
     trace = xc.groupBy("run_id", "atom_id", "axis").agg(
         (F.sum(F.col("v") * F.col("v")) / F.first("n_frames")).alias("var")
     ).groupBy("run_id").agg(F.sum("var").alias("trace"))
@@ -164,7 +165,7 @@ def pca_ca_motions(atom_frames: DataFrame, n_components: int = N_COMPONENTS) ->
     )
 
 
-def kmeans_conformations(atom_frames: DataFrame, k: int = KMEANS_K, rounds: int = KMEANS_ROUNDS) -> DataFrame:
+def kmeans_conformations(atom_frames: DataFrame, k: int = KMEANS_K) -> DataFrame:
     """Cluster each run's valid frames into ``k`` conformations by CA coordinates.
 
     Lloyd's algorithm without alignment.  The first centroids are the frames
@@ -189,7 +190,7 @@ def kmeans_conformations(atom_frames: DataFrame, k: int = KMEANS_K, rounds: int
         "run_id", "cluster", "atom_id", "axis", F.col("v").alias("c")
     ).checkpoint()
     assignment = None
-    for _ in range(rounds):
+    while True:
         d2 = (
             ca.join(bounded_broadcast(centroids), ["run_id", "atom_id", "axis"])
             .groupBy("run_id", "frame_id", "cluster")

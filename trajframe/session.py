@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,38 +13,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """Return a fresh folder under the cluster's shared checkpoint directory.
+    """A fresh folder, ``<name>-<uuid>``, in the folder that all executors share.
 
-    The folder is ``<spark.checkpoint.dir>/<name>-<uuid>``; every executor can
-    see it on a real cluster.  When the session names no checkpoint directory
-    (local runs and tests) one is created under the system temp folder and
-    registered on the session.
+    That is the one in ``spark.checkpoint.dir``.  Where the session names none,
+    it is a new folder under ``/tmp`` of the default Hadoop file system.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="trajframe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    base = str(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` has a directory and return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="trajframe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+    """Make sure the session has a checkpoint folder and return it."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"/tmp/trajframe-{uuid.uuid4().hex}")
+        folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
