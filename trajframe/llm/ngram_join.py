@@ -27,6 +27,8 @@ from trajframe.llm.storage import staged, summed, whole_groups
 CELLS = 1 << 19
 #: Bits for the parity of a set's tokens, and for its prefix under each further order.
 SET_BITS, PREFIX_BITS, FURTHER_ORDERS = 1024, 512, 2
+#: Bits for the same parity where whole sets are at hand, so that it also tells large sets apart.
+FAMILY_BITS = 4096
 #: Members of a bucket, or of a family, that one task compares; larger ones are dealt out in blocks.
 BUCKET_BLOCK, FAMILY_BLOCK = 4096, 4096
 #: Texts whose sets are in memory at a time, apart from larger families, and tokens indexed at a time.
@@ -214,7 +216,7 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
                     rows, tokens = W.shingles(words, size)
                     cuts = np.searchsorted(rows, np.arange(len(words.counts) + 1))
                     sets += [tokens[i:j].copy() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-                    parity = _bits(rows, W.mix(tokens, 99) % np.uint64(SET_BITS), len(words.counts), SET_BITS) & 1
+                    parity = _bits(rows, W.mix(tokens, 99) % np.uint64(FAMILY_BITS), len(words.counts), FAMILY_BITS) & 1
                     marks.append(np.packbits(parity.astype(bool), axis=1))
             marks = np.ascontiguousarray(np.concatenate(marks)).view(np.uint64)
             sizes = np.array([len(s) for s in sets], np.int64)

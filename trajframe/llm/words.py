@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 10
 ROW_BITS = 14
 TOKEN_BITS = 64 - ROW_BITS
 TOKEN_MASK = np.uint64((1 << TOKEN_BITS) - 1)
@@ -106,7 +106,7 @@ def split(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), n, first + (1 << ROW_BITS))
+        last = min(max(last, first + 1), n, first + SLICE_ROWS)
         cuts = offsets[first : last + 1] - offsets[first]
         own = LOWER[data[offsets[first] : offsets[last]]]
         inside = np.zeros(len(own) + 1, bool)
