@@ -25,6 +25,8 @@ from trajframe.llm.storage import staged, summed, whole_groups
 
 #: Cells of the token counts: 2 MB in all, whatever the size of the corpus.
 CELLS = 1 << 19
+#: Cells of the filter that tells which texts are compared in full: 2 MB.
+FILTER_CELLS = 1 << 21
 #: Bits for the parity of a set's tokens, and for its prefix under each further order.
 SET_BITS, PREFIX_BITS, FURTHER_ORDERS = 1024, 512, 2
 #: Bits for the same parity where whole sets are at hand, so that it also tells large sets apart.
@@ -41,14 +43,14 @@ def _cells(tokens: np.ndarray) -> np.ndarray:
 
 
 def token_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How common tokens are, by cell: 0 for the usual load of a cell, then one more for each doubling."""
+    """How common tokens are, by cell: 0 for loads that chance explains, then one more for each doubling of the excess."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return sum(np.bincount(_cells(W.shingles(words, size)[1]), minlength=CELLS) for words in W.split(batch.column(0), W.SPACED))
 
     total = summed(texts, count, CELLS)
     usual = max(1.0, float(np.median(total)))
-    levels = np.ceil(np.log2(np.maximum(total / (2 * usual + 4), 1.0)))
+    levels = np.ceil(np.log2(np.maximum((total - usual) / (4 * np.sqrt(usual) + 4), 1.0)))
     return np.minimum(levels, (1 << LEVEL_BITS) - 1).astype(np.uint64)
 
 
@@ -286,6 +288,22 @@ def _shared_in_group(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, colum
     return out
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most rows of ``texts`` whose text_id isn't wanted, before their texts are shuffled."""
+
+    def cells(batch: pa.RecordBatch, column: int) -> np.ndarray:
+        return W.mix(batch.column(column).to_numpy().view(np.uint64)).astype(np.int64) & (FILTER_CELLS - 1)
+
+    found = summed(wanted, lambda batch: np.bincount(cells(batch, 0), minlength=FILTER_CELLS), FILTER_CELLS) > 0
+    shared = texts.sparkSession.sparkContext.broadcast(found)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value[cells(batch, 1)]))
+
+    return texts.mapInArrow(keep, texts.schema)
+
+
 def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -311,7 +329,8 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     classes = staged(linked.groupBy("set_id").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n")), "classes")
     distinct = linked.select(F.col("set_id").alias("id"), "n", "prefix", "marks").dropDuplicates(["id"])
     families = components(candidate_links(distinct, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    chosen = families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id")
+    chosen = staged(families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id"), "families")
+    texts = _likely(texts, chosen.select("text_id"))
     chosen = chosen.join(texts, F.col("of").eqNullSafe(F.col("id")) & (chosen["text_id"] == texts["text_id"]))
     chosen = chosen.select(F.col("set_id").alias("id"), "family", "copies", "n", "text").dropDuplicates(["id"])
     near = staged(verified_links(chosen, size, percent), "verified", PORTION_ROWS)
