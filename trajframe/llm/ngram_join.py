@@ -175,10 +175,17 @@ def _crossing(table: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links that join all sets which may be similar; ``sets`` has id, n, prefix and marks."""
-    postings = sets.select("id", "n", F.explode("prefix").alias("token"))
+    """(a, b) links that join all sets which may be similar; ``sets`` has id, n, prefix and marks.
+
+    Near copies share most of their prefix, so many buckets hold the same
+    sets; of those, one is compared.
+    """
+    postings = sets.select("id", "n", F.explode(F.array_distinct("prefix")).alias("token"))
     common = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rows = _blocks(postings.join(common, "token"), "members", BUCKET_BLOCK).drop("members", "other")
+    rows = postings.join(common, "token")
+    held = rows.groupBy("token").agg(F.bit_xor("id").alias("held"), F.bit_xor(F.xxhash64("id")).alias("also_held"))
+    chosen = held.groupBy("held", "also_held").agg(F.min("token").alias("token")).select("token")
+    rows = _blocks(rows.join(chosen, "token", "left_semi"), "members", BUCKET_BLOCK).drop("members", "other")
     rows = rows.join(sets.select("id", "marks"), "id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +206,12 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the whole sets within each family; ``families`` has id, family, copies, n and text.
+    """Compare the whole sets within each family; ``families`` has id, family, members, copies, n and text.
 
     Returns (a, b, partners): for each id with a similar set, a link towards
     its component and the number of documents with a similar set.
     """
-    members = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    rows = _blocks(families.join(members, "family"), "members", FAMILY_BLOCK).drop("members", "other")
+    rows = _blocks(families, "members", FAMILY_BLOCK).drop("members", "other")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in (part for whole in whole_groups(batches, ["family", "cell"]) for part in _portions(whole)):
@@ -331,8 +337,11 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     families = components(candidate_links(distinct, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     chosen = staged(families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id"), "families")
     texts = _likely(texts, chosen.select("text_id"))
-    chosen = chosen.join(texts, F.col("of").eqNullSafe(F.col("id")) & (chosen["text_id"] == texts["text_id"]))
-    chosen = chosen.select(F.col("set_id").alias("id"), "family", "copies", "n", "text").dropDuplicates(["id"])
+    members = chosen.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
+    chosen = chosen.join(members, "family").withColumn("row", F.xxhash64("of", "text_id")).drop("of", "text_id")
+    # One key for the join and for repeated rows, so that texts are moved once for both.
+    chosen = chosen.join(texts.select(F.xxhash64("id", "text_id").alias("row"), "text"), "row").dropDuplicates(["row"])
+    chosen = chosen.select(F.col("set_id").alias("id"), "family", "members", "copies", "n", "text")
     near = staged(verified_links(chosen, size, percent), "verified", PORTION_ROWS)
     joined = components(near.select("a", "b")).select(F.col("node").alias("set_id"), "component")
     partners = near.groupBy(F.col("a").alias("set_id")).agg(F.sum("partners").alias("partners"))
