@@ -3,21 +3,21 @@
 ``atom_frames`` has one labelled row per atom per valid frame:
 ``run_id, frame_id, atom_id, atom_name, residue_id, residue_name, x, y, z``.
 It is the coordinates of every valid frame joined to the topology of its
-run's system.  The topology side is bounded by the systems, not by the frames,
-so it is broadcast behind a row-count check, as one array of atoms per
-system from which each frame's triples are gathered; beyond the bound the
-frames are exploded and Spark plans a shuffle join on ``(system_id,
-atom_id)``, which spreads a hot run over its atoms.
+run's system, in chunks of atoms.  The topology is bounded by the systems, not by the
+frames, so it is broadcast behind a row-count check; beyond the bound Spark
+shuffles chunks, never rows of single atoms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajframe.session import bounded_broadcast, fits_broadcast
+from trajframe.session import bounded_broadcast, broadcast_or_hashed, fits_broadcast
 from trajframe.sources.frames import (
+    BLOCK,
     FRAME_KEYS,
+    cut_chunks,
     delivery_columns,
     distinct_numbered,
     explode_triples,
@@ -26,6 +26,9 @@ from trajframe.sources.frames import (
     valid_frame_rows,
 )
 
+# Atoms of a system, and their triples in a frame, that are joined as one row.
+CHUNK_ATOMS = 4096
+
 ATOM_FRAME_COLUMNS = [
     "run_id",
     "frame_id",
@@ -52,24 +55,23 @@ def build_atom_frames(
     (for example ``time_ps``) to carry along per frame without a later join.
     """
     extra = list(frame_columns or [])
-    rows = valid_frame_rows(frames, runs, validation, extra)
-    if fits_broadcast(topology):
-        # Each system's atoms travel as one sorted array on the broadcast
-        # side, and only those triples are cut from the frame.  A topology
-        # already narrowed by a mask therefore never expands the atoms it
-        # would throw away.
-        by_system = topology.groupBy("system_id").agg(
-            F.array_sort(F.collect_list(F.struct("atom_id", "atom_name", "residue_id", "residue_name"))).alias(
-                "atoms"
-            )
-        )
-        labelled = gather_triples(
-            rows.join(F.broadcast(by_system), "system_id"), "atoms", ["run_id", "frame_id", *extra]
-        )
-    else:
-        coords = explode_triples(rows, ["run_id", "frame_id", "system_id", *extra])
-        labelled = coords.join(topology, ["system_id", "atom_id"])
-    return labelled.select(*ATOM_FRAME_COLUMNS, *extra)
+    return _labelled(valid_frame_rows(frames, runs, validation, extra), topology, extra)
+
+
+def _labelled(rows: DataFrame, topology: DataFrame, extra: list[str]) -> DataFrame:
+    """Give the stored triples of frames their atoms' names; each atom's row is made last.
+
+    Atoms travel as arrays of up to ``CHUNK_ATOMS``, and so do the triples they
+    are joined to, so no join moves rows of single atoms and a narrowed
+    topology never expands the atoms it leaves out.
+    """
+    chunks = topology.groupBy("system_id", F.floor((F.col("atom_id") - 1) / CHUNK_ATOMS).cast("int").alias("chunk")).agg(
+        F.array_sort(F.collect_list(F.struct("atom_id", "atom_name", "residue_id", "residue_name"))).alias("atoms")
+    )
+    chunks = F.broadcast(chunks) if fits_broadcast(topology) else chunks
+    keep = ["run_id", "frame_id", *extra]
+    cut = cut_chunks(rows, [*keep, "system_id"], CHUNK_ATOMS).join(chunks, ["system_id", "chunk"])
+    return gather_triples(cut, "atoms", keep, F.col("chunk") * CHUNK_ATOMS).select(*ATOM_FRAME_COLUMNS, *extra)
 
 
 def atom_frames_keep_unmatched(
@@ -83,9 +85,8 @@ def atom_frames_keep_unmatched(
     coordinates when no frame stores it.  Atoms beyond the topology are
     dropped.
 
-    Written as an inner broadcast join plus an anti join on the small set of
-    stored ``(run, atom)`` pairs, rather than an outer join whose preserved
-    side could not be broadcast.
+    A frame stores atoms 1 to its count, so a run stores every atom up to the
+    count of its largest sound frame.
     """
     valid_runs = runs.select("run_id", "system_id").join(
         validation.filter("valid").select("system_id"), "system_id"
@@ -94,14 +95,11 @@ def atom_frames_keep_unmatched(
         frames.select(*FRAME_KEYS, "n_atoms", "coordinates", *delivery_columns(frames))
         .filter(intrinsic_reason().isNull())
         .join(bounded_broadcast(valid_runs), "run_id")
-        .drop("n_atoms")
     )
-    good = distinct_numbered(sound, frames)
-    coords = explode_triples(good, ["run_id", "frame_id", "system_id"])
-    run_atoms = valid_runs.join(topology, "system_id")
-    stored = coords.join(bounded_broadcast(topology), ["system_id", "atom_id"]).select(*ATOM_FRAME_COLUMNS)
-    present = coords.select("run_id", "atom_id").distinct()
-    missing = run_atoms.join(present, ["run_id", "atom_id"], "left_anti").select(
+    stored = _labelled(distinct_numbered(sound, frames), topology, [])
+    largest = sound.groupBy("run_id").agg(F.max("n_atoms").alias("largest"))
+    run_atoms = valid_runs.join(largest, "run_id", "left").join(topology, "system_id")
+    missing = run_atoms.filter(F.col("largest").isNull() | (F.col("atom_id") > F.col("largest"))).select(
         "run_id",
         F.lit(None).cast("long").alias("frame_id"),
         "atom_id",
@@ -115,49 +113,45 @@ def atom_frames_keep_unmatched(
     return stored.unionByName(missing)
 
 
-def coordinate_preview(coords: DataFrame, n: int = 100) -> DataFrame:
+def _first_per_run(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """Each run's first ``n`` rows; Spark limits them inside every task, before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(*order))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def coordinate_preview(frames: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` coordinate rows of each run by ``(frame_id, atom_id)``.
 
-    A rank-and-filter top-n per run.  Spark plans it with a partial
-    group limit before the shuffle, so each map task forwards at most ``n``
-    rows per run and a run holding a third of the frames costs no more than
-    any other.
+    They lie in the first ``n`` atoms of the first ``n`` frames that store any,
+    so only those are cut into rows.
     """
-    rank = F.row_number().over(Window.partitionBy("run_id").orderBy("frame_id", "atom_id"))
-    return coords.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+    leading = F.slice("coordinates", 1, 3 * n).alias("coordinates")
+    rows = distinct_numbered(frames.select(*FRAME_KEYS, leading, *delivery_columns(frames)), frames)
+    rows = _first_per_run(rows.filter(F.size("coordinates") >= 3), ["frame_id"], n)
+    return _first_per_run(explode_triples(rows, ["run_id", "frame_id"]), ["frame_id", "atom_id"], n)
 
 
-def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index", start: int = 0) -> DataFrame:
-    """Append a dense index in ``order_by`` order, with no single-task window.
+def frame_row_index(rows: DataFrame) -> DataFrame:
+    """Coordinate rows of valid frames with ``row_index``, their rank by run, frame and atom.
 
-    Rows are range-partitioned and sorted on the key, then checkpointed to the
-    shared checkpoint folder so that every later pass sees exactly the same
-    partitions (range boundaries are sampled, so a recomputation could move
-    rows).  On the checkpointed data ``monotonically_increasing_id`` is
-    stable: its upper bits are the partition and its lower bits the position
-    in it.  A small table of per-partition counts then gives each partition
-    its offset, broadcast to the rows.  No shuffle moves the data after the
-    range partitioning.
+    An atom's rank is the number of atoms in all earlier frames plus its place
+    in its own frame.  The first is a running sum over runs, over blocks of a
+    run's frames and over a block's frames, so only frame keys are ordered.
     """
-    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
-        {
-            "_part": F.shiftright(F.col("_mid"), 33),
-            "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
-        }
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long"))
-        .drop("_mid", "_part", "_local", "_offset")
-    )
+    before = [Window.unboundedPreceding, -1]
+
+    def earlier(order: str, *within: str) -> Column:
+        return F.coalesce(F.sum("n_atoms").over(Window.partitionBy(*within).orderBy(order).rowsBetween(*before)), F.lit(0))
+
+    sizes = rows.select("run_id", "frame_id", F.col("n_atoms").cast("long"), F.floor(F.col("frame_id") / BLOCK).alias("block"))
+    blocks = sizes.groupBy("run_id", "block").agg(F.sum("n_atoms").alias("n_atoms"))
+    runs = blocks.groupBy("run_id").agg(F.sum("n_atoms").alias("n_atoms"))
+    runs = runs.select("run_id", earlier("run_id").alias("in_runs"))
+    blocks = blocks.select("run_id", "block", earlier("block", "run_id").alias("in_blocks")).join(runs, "run_id")
+    firsts = sizes.withColumn("in_frames", earlier("frame_id", "run_id", "block")).join(blocks, ["run_id", "block"])
+    firsts = firsts.select("run_id", "frame_id", (F.col("in_runs") + F.col("in_blocks") + F.col("in_frames")).alias("first_row"))
+    atoms = explode_triples(rows.join(broadcast_or_hashed(firsts), ["run_id", "frame_id"]), ["run_id", "frame_id", "first_row"])
+    return atoms.withColumn("row_index", F.col("first_row") + F.col("atom_id") - 1).drop("first_row")
 
 
 def frame_stride_sample(atom_frames: DataFrame, k: int = 10) -> DataFrame:
@@ -177,13 +171,23 @@ def pdb_records(atom_frames: DataFrame) -> DataFrame:
     )
 
 
-def table_counts(**tables: DataFrame) -> DataFrame:
-    """Row count of each named table as ``table_name, n_rows``."""
+def table_counts(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Row count of each named table, of ``coords`` and of ``atom_frames``.
+
+    The last two follow from the valid frames in ``rows`` and the atoms of their
+    systems in ``topology``, one of the tables, without making a row for each atom.
+    """
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    frames = rows.groupBy("system_id").agg(F.count(F.lit(1)).alias("n_frames"), F.sum("n_atoms").alias("n_coords"))
+    atoms = tables["topology"].groupBy("system_id").agg(F.count(F.lit(1)).alias("n_labelled"))
+    totals = frames.join(atoms, "system_id", "left").agg(
+        F.coalesce(F.sum("n_coords"), F.lit(0)).alias("coords"),
+        F.coalesce(F.sum(F.col("n_frames") * F.col("n_labelled")), F.lit(0)).alias("atom_frames"),
+    )
+    out = totals.unpivot([], ["coords", "atom_frames"], "table_name", "n_rows")
+    for p in parts:
         out = out.unionByName(p)
     return out

@@ -79,6 +79,8 @@ def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame, frames: Data
         )
     )
     by_pos = Window.partitionBy("run_id").orderBy("pos", "kind")
+    # A frame's segment is closed by the next bound: the last one seen from the run's end.
+    from_end = Window.partitionBy("run_id").orderBy(F.desc("pos"), F.desc("kind"))
     is_frame = F.col("kind") == _FRAME
     # Frames at or before each row: a from-bound sorts before frames at its
     # position and a to-bound after them, so the bounds read off their ranks.
@@ -90,8 +92,8 @@ def frame_range_averages(atom_frames: DataFrame, ranges: DataFrame, frames: Data
         )
         .withColumn(
             "seg",
-            F.first(F.when(~is_frame, F.col("rank")), ignorenulls=True).over(
-                by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+            F.last(F.when(~is_frame, F.col("rank")), ignorenulls=True).over(
+                from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             ),
         )
         .persist(StorageLevel.MEMORY_AND_DISK)

@@ -129,12 +129,12 @@ def ingest_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coordinate_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first coordinate rows of each run."""
-    return af.coordinate_preview(fr.coords_from_flat(Lab(spark, base_dir).tables.frames), PREVIEW_ROWS)
+    return af.coordinate_preview(Lab(spark, base_dir).tables.frames, PREVIEW_ROWS)
 
 
 def frame_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The coordinates table with a dense row index in run, frame, atom order."""
-    return af.with_row_index(Lab(spark, base_dir).coords(), ["run_id", "frame_id", "atom_id"])
+    return af.frame_row_index(Lab(spark, base_dir).valid_frames())
 
 
 # ---------------------------------------------------------------- atom frames
@@ -186,12 +186,11 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the built tables."""
     lab = Lab(spark, base_dir)
     return af.table_counts(
+        lab.valid_frames(),
         atoms=topo.topology_atoms(lab.sections),
         residues=topo.topology_residues(lab.sections),
         atom_residues=topo.atom_residue_map(lab.validation, lab.sections),
         topology=lab.topology,
-        coords=lab.coords(),
-        atom_frames=lab.atom_frames(),
     )
 
 
@@ -399,7 +398,7 @@ def radial_distribution_water(spark: SparkSession, base_dir: str) -> DataFrame:
 # -------------------------------------------------------------- text & output
 def pdb_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid frame as coordinate-file text lines."""
-    return pdb.pdb_lines(Lab(spark, base_dir).atom_frames())
+    return pdb.pdb_lines(Lab(spark, base_dir).atom_frames(["n_atoms"]))
 
 
 def export_pdb(spark: SparkSession, base_dir: str, out_path: str) -> None:
@@ -416,20 +415,22 @@ def generate_pdb_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def write_results(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_results(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store each accepted request's result table; report what was written.
 
-    Outputs go to a fresh folder under the session's shared checkpoint
-    directory; each request's table lands at its own output path there.
+    Each request's table lands at its own output path under ``root``, or under
+    a fresh folder in the session's shared checkpoint directory.  Name a
+    ``root`` to go on after a stop.
     """
-    root = shared_folder(spark, "results")
-    return dispatch.write_results(spark, Lab(spark, base_dir), root)
+    return dispatch.write_results(spark, Lab(spark, base_dir), root or shared_folder(spark, "results"))
 
 
-def dispatch_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole request queue end to end and report each request's status."""
-    root = shared_folder(spark, "dispatch")
-    return dispatch.dispatch_requests(spark, Lab(spark, base_dir), root)
+def dispatch_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole request queue end to end and report each request's status.
+
+    Outputs go to ``root`` as in :func:`write_results`.
+    """
+    return dispatch.dispatch_requests(spark, Lab(spark, base_dir), root or shared_folder(spark, "dispatch"))
 
 
 # ----------------------------------------------------------------- alignment
@@ -447,33 +448,34 @@ def iterative_aligned_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:
 FRAME_FILES = "trajectory_frames.parquet"
 
 
-def _stream_args(spark: SparkSession, base_dir: str, name: str):
+def _stream_args(spark: SparkSession, base_dir: str, root: str | None, name: str):
+    """What every stream job needs; with a ``root`` of an earlier run, the stream goes on where that stopped."""
     lab = Lab(spark, base_dir)
     rt = fr.run_topology(lab.tables.runs, lab.validation)
-    return lab, rt, shared_folder(spark, name)
+    return lab, rt, root or shared_folder(spark, name)
 
 
-def incremental_frame_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_frame_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The coordinates table maintained from the frame stream."""
-    _, rt, root = _stream_args(spark, base_dir, "stream-ingest")
+    _, rt, root = _stream_args(spark, base_dir, root, "stream-ingest")
     return stream.incremental_frame_ingest(spark, base_dir, FRAME_FILES, rt, root)
 
 
-def stream_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_arrival_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Hourly counts of newly arrived distinct frames per run, from the stream."""
-    _, rt, root = _stream_args(spark, base_dir, "stream-arrivals")
+    _, rt, root = _stream_args(spark, base_dir, root, "stream-arrivals")
     return stream.stream_arrival_counts(spark, base_dir, FRAME_FILES, rt, root)
 
 
-def stream_crash_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_crash_detection(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Runs flagged by their first broken frame, from the stream."""
-    _, rt, root = _stream_args(spark, base_dir, "stream-crashes")
+    _, rt, root = _stream_args(spark, base_dir, root, "stream-crashes")
     return stream.stream_crash_detection(spark, base_dir, FRAME_FILES, rt, root)
 
 
-def stream_distance_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_distance_monitor(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Distance request answers maintained from the frame stream."""
-    lab, rt, root = _stream_args(spark, base_dir, "stream-distances")
+    lab, rt, root = _stream_args(spark, base_dir, root, "stream-distances")
     return stream.stream_distance_monitor(
         spark, base_dir, FRAME_FILES, rt, lab.topology, lab.checked_requests, root
     )

@@ -224,14 +224,10 @@ def approx_distance_quantiles(distances: DataFrame, accuracy: int = 10000) -> Da
     ``percentile_approx`` keeps a mergeable sketch per request, so the
     partial aggregation happens map-side; its rank error is ``1/accuracy``.
     """
-    q = distances.filter(F.col("distance").isNotNull()).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_valid"),
-        F.percentile_approx("distance", [0.5, 0.95], accuracy).alias("q"),
-    )
-    counts = distances.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(q, "request_id", "left").select(
-        "request_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
+    q = distances.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("distance", [0.5, 0.95], accuracy).alias("q")
     )
+    return q.select("request_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
 # --------------------------------------------------------------------- masks

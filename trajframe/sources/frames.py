@@ -192,8 +192,25 @@ def explode_triples(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def gather_triples(df: DataFrame, atoms: str, keep: list[str]) -> DataFrame:
-    """Cut only the listed atoms' triples out of ``coordinates``.
+def cut_chunks(df: DataFrame, keep: list[str], chunk_atoms: int) -> DataFrame:
+    """Cut ``coordinates`` into rows of ``chunk`` (from 0) and the triples of ``chunk_atoms`` atoms."""
+    last = F.floor((F.size("coordinates") / 3 - 1) / chunk_atoms).cast("int")
+    return df.filter(F.size("coordinates") >= 3).select(
+        *keep,
+        F.inline(
+            F.transform(
+                F.sequence(F.lit(0), last),
+                lambda i: F.struct(
+                    i.alias("chunk"),
+                    F.slice("coordinates", i * (3 * chunk_atoms) + 1, F.lit(3 * chunk_atoms)).alias("coordinates"),
+                ),
+            )
+        ),
+    )
+
+
+def gather_triples(df: DataFrame, atoms: str, keep: list[str], skipped: Column) -> DataFrame:
+    """Cut only the listed atoms' triples out of ``coordinates``, which begins after ``skipped`` atoms.
 
     ``atoms`` names an array column of ``struct(atom_id, ...)`` on each row;
     every listed atom whose triple the array holds gives one row of ``keep``,
@@ -204,7 +221,7 @@ def gather_triples(df: DataFrame, atoms: str, keep: list[str]) -> DataFrame:
     fields = [f.name for f in df.schema[atoms].dataType.elementType.fields]
 
     def triple(a: Column) -> Column:
-        first = ((a["atom_id"] - 1) * 3).cast("int")
+        first = ((a["atom_id"] - skipped - 1) * 3).cast("int")
         return F.struct(
             *[a[f].alias(f) for f in fields],
             F.col("coordinates")[first].alias("x"),
@@ -212,7 +229,7 @@ def gather_triples(df: DataFrame, atoms: str, keep: list[str]) -> DataFrame:
             F.col("coordinates")[first + 2].alias("z"),
         )
 
-    stored = F.filter(atoms, lambda a: (a["atom_id"] >= 1) & (a["atom_id"] * 3 <= size))
+    stored = F.filter(atoms, lambda a: (a["atom_id"] > skipped) & ((a["atom_id"] - skipped) * 3 <= size))
     return df.select(*keep, F.inline(F.transform(stored, triple)))
 
 
@@ -287,16 +304,16 @@ def delivery_columns(frames: DataFrame) -> list[Column]:
 def valid_frame_rows(
     frames: DataFrame, runs: DataFrame, validation: DataFrame, frame_columns: list[str] | None = None
 ) -> DataFrame:
-    """Distinct, valid delivered frames with their frame id (arrays kept).
+    """Distinct, valid delivered frames with their frame id, ``n_atoms`` and arrays.
 
     Invalid frames are filtered on the scan, before the only shuffle of the
     arrays, so they never travel.
     """
-    extra = list(frame_columns or [])
+    extra = [c for c in frame_columns or [] if c != "n_atoms"]
     rt = bounded_broadcast(run_topology(runs, validation))
     checked = frames.select(*FRAME_KEYS, "n_atoms", "coordinates", *extra, *delivery_columns(frames)).join(rt, "run_id")
     reason = F.coalesce(intrinsic_reason(), topology_reason(F.lit(True), F.col("topology_atoms"), F.col("n_atoms")))
-    good = checked.filter(reason.isNull()).drop("n_atoms", "topology_atoms")
+    good = checked.filter(reason.isNull()).drop("topology_atoms")
     return distinct_numbered(good, frames)
 
 

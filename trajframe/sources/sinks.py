@@ -90,45 +90,48 @@ def write_text_per_frame(lines: DataFrame, path: str, frame_keys: list[str]) ->
     )
 
 
-def write_per_request(
-    spark: SparkSession,
-    results: DataFrame,
-    targets: list[tuple[int, str]],
-    root: str,
-    formats: tuple[str, ...] = ("parquet", "csv"),
-) -> None:
-    """Store each request's rows at ``<root>/<output_path>/<format>``.
-
-    ``results`` has a ``request_id`` column; ``targets`` lists
-    ``(request_id, output_path)`` of every request to store, including those
-    with no rows (they get an empty table with the same schema).  Text output
-    carries a header line.
+def publish_requests(spark: SparkSession, parts: dict[str, DataFrame], markers: dict[int, str], targets: dict[int, str], root: str, marker: str) -> None:
+    """Store every request's rows under ``<root>/<output path>`` in one step each.
+
+    ``parts`` names the outputs of a request (``parquet``, ``csv`` with a header
+    line, and any other name for text in ``line_no`` order) and holds their rows
+    with a ``request_id``; text may have a ``frame_id`` and then gets a file for
+    each frame.  A request without rows gets empty outputs.  All outputs of a request
+    and its ``marker`` file with the text in ``markers`` are put together in a staging
+    folder, which is then renamed to the request's own, so that a stop at any
+    time leaves a request either stored whole or not at all.  An output path
+    that exists is refused.
     """
+    for out in targets.values():
+        refuse_existing(spark, f"{root}/{out}")
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    for _, out in targets:
-        for fmt in formats:
-            refuse_existing(spark, f"{root}/{out}/{fmt}")
-    keyed = results.withColumn("_request", F.col("request_id"))
-    for fmt in formats:
-        writer = keyed.write.partitionBy("_request").format(fmt)
-        empty = results.limit(0).coalesce(1).write.format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True)
-            empty = empty.option("header", True)
-        writer.save(f"{staging}/{fmt}")
-        empty.save(f"{staging}/empty-{fmt}")
-    for rid, out in targets:
-        for fmt in formats:
-            dst = f"{root}/{out}/{fmt}"
-            if not _move(spark, f"{staging}/{fmt}/_request={rid}", dst):
-                _copy(spark, f"{staging}/empty-{fmt}", dst)
-    s, fs = _hadoop(spark, staging)
-    fs.delete(s, True)
-
-
-def move_partitions(spark: SparkSession, staging: str, column: str, targets: list[tuple[int, str]], root: str, leaf: str) -> None:
-    """Move ``staging/<column>=<id>`` folders to ``<root>/<output_path>/<leaf>``."""
-    for rid, out in targets:
-        dst = f"{root}/{out}/{leaf}"
-        if not _move(spark, f"{staging}/{column}={rid}", dst):
-            _hadoop(spark, dst)[1].mkdirs(_hadoop(spark, dst)[0])
+    try:
+        for name, rows in parts.items():
+            _write_part(rows, name, f"{staging}/{name}")
+        for request, out in targets.items():
+            whole = f"{staging}/whole/{request}"
+            for name in parts:
+                if _move(spark, f"{staging}/{name}/_request={request}", f"{whole}/{name}"):
+                    continue
+                if name in ("parquet", "csv"):
+                    _copy(spark, f"{staging}/{name}-empty", f"{whole}/{name}")
+                else:
+                    folder, fs = _hadoop(spark, f"{whole}/{name}")
+                    fs.mkdirs(folder)
+            write_marker(spark, f"{whole}/{marker}", markers[request])
+            refuse_existing(spark, f"{root}/{out}")
+            _move(spark, whole, f"{root}/{out}")
+    finally:
+        folder, fs = _hadoop(spark, staging)
+        fs.delete(folder, True)
+
+
+def _write_part(rows: DataFrame, name: str, path: str) -> None:
+    """Write ``rows`` with a folder for each request."""
+    keyed = rows.withColumn("_request", F.col("request_id"))
+    if name in ("parquet", "csv"):
+        options = {"header": True} if name == "csv" else {}
+        keyed.write.partitionBy("_request").format(name).options(**options).save(path)
+        rows.limit(0).coalesce(1).write.format(name).options(**options).save(f"{path}-empty")
+    else:
+        write_text_per_frame(keyed, path, ["_request", *[c for c in ("frame_id",) if c in rows.columns]])
