@@ -24,6 +24,24 @@ def test_main_text(html, text):
     assert extract.main_text(html) == text
 
 
+STORY = "<p>It was a long day at the harbour, and nobody had seen the ferry.</p>" * 3
+TOLD = "\n".join(["It was a long day at the harbour, and nobody had seen the ferry."] * 3)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='layout has-sidebar'><article>{STORY}</article><div class=sidebar>s</div></div>",
+        f"<body class=has-header><form><div>{STORY}</div><div class=share>s</div></form>",
+        f"<div class='row with-ads'>{STORY}</div><div class=ads>s</div>",
+        f"<main><div class=has-sidebar><article>{STORY}</article><div id=comments>{'<p>I liked it, too.' * 30}</div></div></main>",
+        f"<main><div>{STORY}</div><div class=related><article>Another story</article></div></main>",
+    ],
+)
+def test_wrappers_named_like_clutter(html):
+    assert extract.main_text(html) == TOLD
+
+
 def test_archive_round_trip(spark):
     rows = [(k, f"https://www.site{k % 5}.example.org/p/{k % 7}#top", f"<p>{k % 11}\r\n\r\n\xe9</p>") for k in range(300)]
     rows += [(300, None, None), (301, "not a url", ""), (301, "not a url", ""), (None, "http://[bad", "only here")]

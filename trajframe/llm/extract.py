@@ -2,7 +2,8 @@
 
 Each element's density is its number of characters per tag, lowered where many of
 them are link text.  Articles are where the densities of an element's children
-add up to most; menus, adverts and the like are left out by their names first.
+add up to most; menus, adverts and the like are left out by their names first,
+unless they are wrappers that the article itself is in.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ RAW = frozenset("iframe noembed noframes script style textarea title xmp".split(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"}}
 
 #: Elements that never belong to an article's text.
-CLUTTER = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title video".split())
-#: Words in an element's class, id or role that say the same.
+CLUTTER = frozenset("aside audio button canvas dialog footer head header iframe menu nav noscript object script select style svg template textarea title video".split())
+#: Words in an element's class, id or role that say the same, unless the article is in it.
 CLUTTER_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted recommended related"
@@ -53,17 +54,54 @@ class Page:
     pieces: list[tuple[int, int, str]] = field(default_factory=list)
 
 
-def _is_clutter(tag: str, attributes: str) -> bool:
-    if tag in CLUTTER:
+def _is_named_clutter(tag: str, attributes: str) -> bool:
+    if tag == "form":
         return True
     if tag in ("html", "body", *ARTICLE) and "comment" not in attributes:
         return False
     return any(not CLUTTER_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
 
 
+def _drop_named_clutter(page: Page, named: list[int]) -> None:
+    """Make clutter of the ``named`` elements, except wrappers.
+
+    A wrapper has an article or main element or most of the page's text in it.
+    Adverts and teasers can have that too, next to a short article: nothing is
+    a wrapper if an article outside it, or most of one around it, would remain.
+    """
+    n = len(page.tags)
+    marked, chars, holds = [False] * n, [0] * n, [False] * n
+    for k in named:
+        marked[k] = True
+    for element, _, piece in page.pieces:
+        chars[element] += len(piece.strip())
+    for k in range(n - 1, 0, -1):
+        chars[page.parents[k]] += chars[k]
+        holds[k] = holds[k] or page.tags[k] in ARTICLE and not marked[k] and chars[k] > 0
+        holds[page.parents[k]] |= holds[k]
+    within = [0] * n
+    for k in range(1, n):
+        within[k] = k if marked[k] else within[page.parents[k]]
+    articles = [k for k in range(1, n) if page.tags[k] in ARTICLE and not marked[k] and not page.clutter[k]]
+
+    def remains(article: int, without: int) -> bool:
+        around = within[article]
+        if around and not around < without < page.ends[around]:
+            return False
+        return chars[article] > 2 * chars[without] * (article < without < page.ends[article])
+
+    for k in named:
+        if (holds[k] or 2 * chars[k] > chars[0]) and not any(remains(article, k) for article in articles):
+            marked[k] = False
+    for k in range(1, n):
+        page.clutter[k] = page.clutter[k] or marked[k] or page.clutter[page.parents[k]]
+    page.pieces = [piece for piece in page.pieces if not page.clutter[piece[0]]]
+
+
 def parse(html: str) -> Page:
     """Read a page as browsers do in the common cases, whatever tags are missing or left over."""
     page, open_, block, at = Page(), [0], 0, 0
+    named: list[int] = []
 
     def close(depth: int) -> None:
         for element in open_[depth:]:
@@ -95,7 +133,9 @@ def parse(html: str) -> Page:
                 break
         page.tags.append(tag)
         page.parents.append(open_[-1])
-        page.clutter.append(page.clutter[open_[-1]] or _is_clutter(tag, attributes))
+        page.clutter.append(page.clutter[open_[-1]] or tag in CLUTTER)
+        if not page.clutter[-1] and _is_named_clutter(tag, attributes):
+            named.append(len(page.tags) - 1)
         page.ends.append(len(page.tags))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(html, at)
@@ -106,6 +146,8 @@ def parse(html: str) -> Page:
             text(" ")
     text(html[at:])
     close(0)
+    if named:
+        _drop_named_clutter(page, named)
     return page
 
 
