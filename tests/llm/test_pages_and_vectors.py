@@ -42,6 +42,12 @@ def test_wrappers_named_like_clutter(html):
     assert extract.main_text(html) == TOLD
 
 
+@pytest.mark.parametrize("around", ["{}", "<nav><a href=x>menu</a> <a href=y>more</a></nav>{}<div><a href=z>About us</a></div><footer>f</footer>"])
+def test_article_in_several_blocks(around):
+    html = around.format(f"<div><div>{STORY}</div>Then <b>the ferry</b> came, <a href=f>late</a>.<div>{STORY}<p>It came at ten.</div><section>{STORY * 2}</section></div>")
+    assert extract.main_text(html) == "\n".join([TOLD, "Then the ferry came, late.", TOLD, "It came at ten.", TOLD, TOLD])
+
+
 def test_archive_round_trip(spark):
     rows = [(k, f"https://www.site{k % 5}.example.org/p/{k % 7}#top", f"<p>{k % 11}\r\n\r\n\xe9</p>") for k in range(300)]
     rows += [(300, None, None), (301, "not a url", ""), (301, "not a url", ""), (None, "http://[bad", "only here")]

@@ -44,7 +44,7 @@ class Page:
     """The elements of a page in page order, and the pieces of text in them.
 
     ``ends[i]`` is the first element after ``i`` that isn't inside it.  Each
-    piece has its element and block; ``clutter`` elements have none.
+    piece has its element and block; those in ``clutter`` elements are apart.
     """
 
     tags: list[str] = field(default_factory=lambda: [""])
@@ -52,6 +52,7 @@ class Page:
     clutter: list[bool] = field(default_factory=lambda: [False])
     ends: list[int] = field(default_factory=lambda: [0])
     pieces: list[tuple[int, int, str]] = field(default_factory=list)
+    clutter_pieces: list[tuple[int, int, str]] = field(default_factory=list)
 
 
 def _is_named_clutter(tag: str, attributes: str) -> bool:
@@ -95,6 +96,7 @@ def _drop_named_clutter(page: Page, named: list[int]) -> None:
             marked[k] = False
     for k in range(1, n):
         page.clutter[k] = page.clutter[k] or marked[k] or page.clutter[page.parents[k]]
+    page.clutter_pieces += [piece for piece in page.pieces if page.clutter[piece[0]]]
     page.pieces = [piece for piece in page.pieces if not page.clutter[piece[0]]]
 
 
@@ -109,8 +111,8 @@ def parse(html: str) -> Page:
         del open_[depth:]
 
     def text(piece: str) -> None:
-        if piece and not page.clutter[open_[-1]]:
-            page.pieces.append((open_[-1], block, piece))
+        if piece and page.tags[open_[-1]] not in RAW:
+            (page.clutter_pieces if page.clutter[open_[-1]] else page.pieces).append((open_[-1], block, piece))
 
     while match := MARKUP.search(html, at):
         text(html[at : match.start()])
@@ -151,18 +153,18 @@ def parse(html: str) -> Page:
     return page
 
 
-def densities(page: Page) -> list[float]:
-    """Composite text density of each element."""
+def densities(page: Page, with_clutter: bool = False) -> list[float]:
+    """Composite text density of each element, without the clutter in it or with it."""
     n = len(page.tags)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
     for k in range(1, n):
         in_link[k] = in_link[page.parents[k]] or page.tags[k] == "a"
-    for element, _, piece in page.pieces:
+    for element, _, piece in page.pieces + page.clutter_pieces * with_clutter:
         chars[element] += len(piece.strip())
         link_chars[element] += len(piece.strip()) * in_link[element]
     for k in range(n - 1, 0, -1):
-        if not page.clutter[k]:
+        if with_clutter or not page.clutter[k]:
             up = page.parents[k]
             chars[up] += chars[k]
             link_chars[up] += link_chars[k]
@@ -179,12 +181,16 @@ def densities(page: Page) -> list[float]:
     return out
 
 
-def main_element(page: Page) -> int:
-    """The element that holds the article.
+def article_pieces(page: Page) -> list[tuple[int, int, str]]:
+    """The pieces of text that belong to the article.
 
-    This is the one whose children's densities have the largest sum or, where
-    that is part of something larger, the outermost element around it that is
-    an article, or that is as dense as the least dense one on the way to the body.
+    The article is around the element whose children's densities have the
+    largest sum: the article or main element that this is in or else, as
+    articles may be spread over several blocks, the innermost block around it
+    and everything that is as dense as the least dense element on the way
+    from it to the body.  Clutter counts there, as text without it is all about
+    as dense; a page with neither clutter nor links is all article.  Lines
+    between the blocks stay unless they are mostly links.
     """
     density = densities(page)
     sums = [0.0] * len(density)
@@ -194,17 +200,37 @@ def main_element(page: Page) -> int:
     path = [best]
     while path[-1] > 0:
         path.append(page.parents[path[-1]])
+    chosen = [False] * len(density)
+
+    def choose(element: int) -> int:
+        end = max(page.ends[element], element + 1)
+        chosen[element:end] = [True] * (end - element)
+        return end
+
     articles = [k for k in path if page.tags[k] in ARTICLE]
     if articles:
-        return next((k for k in articles if page.tags[k] == "article"), articles[0])
-    inner = [k for k in path if page.tags[k] not in ("", "html", "body")]
-    if not inner:
-        return best
-    threshold = min(density[k] for k in path if page.tags[k] not in ("", "html"))
-    around = [k for k in inner if page.tags[k] in ("div", "section", "td") and density[k] >= threshold]
-    if around:
-        return around[0]
-    return page.parents[inner[-1]]
+        choose(next((k for k in articles if page.tags[k] == "article"), articles[0]))
+        return [piece for piece in page.pieces if chosen[piece[0]]]
+    block = next((k for k in path if page.tags[k] in ("div", "section", "td")), best)
+    threshold = 0.0
+    if page.clutter_pieces or "a" in page.tags:
+        whole = densities(page, with_clutter=True)
+        threshold = min(min(density[k], whole[k]) for k in path if page.tags[k] not in ("", "html") or k == best)
+    outer, k = set(path[path.index(block) + 1 :]), 0
+    while k < len(density):
+        if k in outer:
+            k += 1
+        elif k == block or density[k] >= threshold:
+            k = choose(k)
+        else:
+            k = max(page.ends[k], k + 1)
+    loose = [k in outer for k in range(len(density))]
+    for k in range(1, len(density)):
+        loose[k] |= loose[page.parents[k]] and page.tags[k] in INLINE and page.tags[k] != "a"
+    between: dict[int, int] = {}
+    for element, line, piece in page.pieces:
+        between[line] = between.get(line, 0) + len(piece.strip()) * (1 if loose[element] else -1)
+    return [piece for piece in page.pieces if chosen[piece[0]] or between[piece[1]] > 0]
 
 
 def main_text(html: str | None) -> str:
@@ -212,11 +238,9 @@ def main_text(html: str | None) -> str:
     page = parse(html or "")
     if not page.pieces:
         return ""
-    root = main_element(page)
     blocks: dict[int, list[str]] = {}
-    for element, block, piece in page.pieces:
-        if root <= element < page.ends[root]:
-            blocks.setdefault(block, []).append(piece)
+    for _, block, piece in article_pieces(page):
+        blocks.setdefault(block, []).append(piece)
     lines = (" ".join(unescape("".join(pieces)).split()) for pieces in blocks.values())
     return "\n".join(line for line in lines if line)
 
