@@ -91,6 +91,33 @@ def test_neighbours_recall_and_order(spark, monkeypatch):
     assert found.query_id.nunique() == 100 and hits >= 0.9 * 1000
 
 
+def test_parts_of_near_copies_are_cut_into_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 200)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20, raising=False)
+    whole, log = neighbours.whole_groups, str(tmp_path / "sizes")
+
+    def watched(batches, keys):
+        for table in whole(batches, keys):
+            if "asks" in table.column_names:
+                with open(log, "a") as file:
+                    file.writelines(f"{n}\n" for n in table.group_by(keys).aggregate([([], "count_all")])["count_all"].to_pylist())
+            yield table
+
+    monkeypatch.setattr(neighbours, "whole_groups", watched)
+    random = np.random.default_rng(2)
+    x = random.normal(size=(1500, 16))
+    x[:700] = x[0] + 1e-3 * random.normal(size=(700, 16))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 10 == 0, k=5).toPandas()
+    with open(log) as file:
+        assert max(map(int, file)) < 2 * (100 + 20)
+    for query, group in found[found.query_id < 700].groupby("query_id"):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        assert list(group.sort_values("rank").vec_id) == list(np.argsort(-scores)[:5])
+
+
 def test_neighbours_of_few_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()

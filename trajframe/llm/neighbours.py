@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trajframe.llm.storage import staged, whole_groups
+from trajframe.llm.storage import staged, summed, whole_groups
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 12_000
@@ -27,8 +27,8 @@ PART_ROWS, MOST_PARTS = 1_500, 256
 DEGREE = 10
 #: Share of true neighbours that queries of the sample must find, which sets how many parts are searched.
 WANTED_RECALL = 0.97
-#: Rows of a part that are ranked at a time.
-BLOCK_ROWS = 4_096
+#: Stored vectors and queries of a part that are compared at a time, about.
+BLOCK_ROWS, BLOCK_QUERIES = 4_096, 16_384
 
 
 def _nearest(vectors: np.ndarray, of: np.ndarray, k: int) -> np.ndarray:
@@ -166,11 +166,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     sample = distinct.orderBy(F.xxhash64("same")).limit(SAMPLE).select("vector").toArrow()
     router = train_router(_matrix(sample["vector"]) if n else np.zeros((0, 1)), parts, k)
     shared = vectors.sparkSession.sparkContext.broadcast((router.layers, router.probes))
-    return _search(distinct, rows.where("asks").select("id", "vector").dropDuplicates(["id"]), shared, max(1, round(n / parts / BLOCK_ROWS)), k, id_column)
+    queries = staged(rows.where("asks").select(F.array("id").alias("ids"), "vector").dropDuplicates(["ids"]), "queries")
+    return _search(distinct.select("ids", "vector"), queries, shared, parts, k, id_column)
 
 
-def _search(stored: DataFrame, queries: DataFrame, shared, blocks: int, k: int, id_column: str) -> DataFrame:
-    """Send stored vectors and queries to their parts, rank there, and merge the ranks."""
+def _search(stored: DataFrame, queries: DataFrame, shared, parts: int, k: int, id_column: str) -> DataFrame:
+    """Send stored vectors and queries to their parts, rank there, and merge the ranks.
+
+    Parts can be of any size, as near copies all go to the same one.  Each is
+    cut into blocks by its own numbers of vectors and queries, and each
+    block of vectors meets each block of queries.
+    """
+
+    def sizes(rows: DataFrame, asking: bool) -> np.ndarray:
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            if not batch.num_rows:
+                return np.zeros(parts, np.int64)
+            router = Router(*shared.value)
+            return np.bincount(router.parts(_matrix(batch.column(0)), router.probes if asking else 1).ravel(), minlength=parts)
+
+        return summed(rows.select("vector"), count, parts)
 
     def route(asking: bool):
         def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +199,9 @@ def _search(stored: DataFrame, queries: DataFrame, shared, blocks: int, k: int,
         return to_parts
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["part", "block"]):
-            keys = table["part"].to_numpy().astype(np.int64) << 32 | table["block"].to_numpy()
-            bounds = [*np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])), len(keys)]
+        for table in whole_groups(batches, cell):
+            keys = np.stack([table[c].to_numpy() for c in cell])
+            bounds = [0, *np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, table.num_rows]
             for start, end in zip(bounds[:-1], bounds[1:]):
                 group = table.slice(start, end - start)
                 asks = group["asks"].to_numpy()
@@ -219,10 +234,14 @@ def _search(stored: DataFrame, queries: DataFrame, shared, blocks: int, k: int,
 
     lists = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
     routed = T.StructType.fromDDL("part int, ids array<bigint>, vector array<double>")
-    stored = stored.select("ids", "vector").mapInArrow(route(False), routed)
-    stored = stored.withColumns({"block": F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"), "asks": F.lit(False)})
-    queries = queries.select(F.array("id").alias("ids"), "vector").mapInArrow(route(True), routed)
-    queries = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asks": F.lit(True)})
-    both = stored.unionByName(queries).repartition("part", "block").sortWithinPartitions("part", "block", "asks")
+    cell = ["part", "block", "query_block"]
+    blocks, query_blocks = (
+        F.get(F.array(*[F.lit(max(1, -(-int(n) // most))) for n in counts]), F.col("part"))
+        for counts, most in ((sizes(stored, False), BLOCK_ROWS), (sizes(queries, True), BLOCK_QUERIES))
+    )
+    own, other = F.xxhash64("ids"), lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    stored = stored.mapInArrow(route(False), routed).withColumns({"block": F.pmod(own, blocks).cast("int"), "query_block": other(query_blocks), "asks": F.lit(False)})
+    queries = queries.mapInArrow(route(True), routed).withColumns({"block": other(blocks), "query_block": F.pmod(own, query_blocks).cast("int"), "asks": F.lit(True)})
+    both = stored.unionByName(queries).repartition(*cell).sortWithinPartitions(*cell, "asks")
     found = both.mapInArrow(rank, "query_id long, ids array<long>, scores array<double>")
     return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, f"query_id long, rank int, `{id_column}` long, score double")
