@@ -118,6 +118,15 @@ def test_parts_of_near_copies_are_cut_into_blocks(spark, monkeypatch, tmp_path):
         assert list(group.sort_values("rank").vec_id) == list(np.argsort(-scores)[:5])
 
 
+def test_search_goes_on_where_parts_hold_too_few(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 10)
+    monkeypatch.setattr(neighbours, "WANTED_RECALL", 0.05)
+    x = np.random.default_rng(3).normal(size=(600, 8))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 10 == 0, k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 60
+
+
 def test_neighbours_of_few_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()

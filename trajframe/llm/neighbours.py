@@ -3,7 +3,8 @@
 A neighbour graph over a bounded sample of the vectors is cut into parts of equal
 size with few neighbours apart.  A small classifier learns which part a vector's
 neighbours are in.  Every vector is stored in its most probable part; a query
-goes to its most probable parts, whose vectors are then ranked exactly.
+goes to its most probable parts, and on to further ones while those hold too few
+vectors; all vectors there are then ranked exactly.
 """
 
 from __future__ import annotations
@@ -90,6 +91,13 @@ class Router:
     def parts(self, vectors: np.ndarray, n: int) -> np.ndarray:
         return np.argsort(-self.scores(vectors), axis=1, kind="stable")[:, :n]
 
+    def searched(self, vectors: np.ndarray, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, part) of the parts to search: ``probes`` or more, until they hold ``least`` vectors, given how many each holds."""
+        order = self.parts(vectors, len(held))
+        needed = 1 + (np.cumsum(held[order], axis=1) < least).sum(axis=1)
+        rows, places = np.nonzero(np.arange(len(held)) < np.maximum(needed, self.probes)[:, None])
+        return rows, order[rows, places]
+
     @classmethod
     def fit(cls, x: np.ndarray, wanted: np.ndarray, hidden: int = 128, epochs: int = 25) -> Router:
         """Learn the shares ``wanted`` of each part for the vectors ``x``, by Adam on the cross entropy."""
@@ -178,23 +186,22 @@ def _search(stored: DataFrame, queries: DataFrame, shared, parts: int, k: int, i
     block of vectors meets each block of queries.
     """
 
-    def sizes(rows: DataFrame, asking: bool) -> np.ndarray:
+    def places(vectors: pa.Array, held: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        router, matrix = Router(*shared.value), _matrix(vectors)
+        return (np.arange(len(matrix)), router.parts(matrix, 1)[:, 0]) if held is None else router.searched(matrix, held, k + 1)
+
+    def sizes(rows: DataFrame, held: np.ndarray | None = None) -> np.ndarray:
         def count(batch: pa.RecordBatch) -> np.ndarray:
-            if not batch.num_rows:
-                return np.zeros(parts, np.int64)
-            router = Router(*shared.value)
-            return np.bincount(router.parts(_matrix(batch.column(0)), router.probes if asking else 1).ravel(), minlength=parts)
+            return np.bincount(places(batch.column(0), held)[1], minlength=parts) if batch.num_rows else np.zeros(parts, np.int64)
 
         return summed(rows.select("vector"), count, parts)
 
-    def route(asking: bool):
+    def route(held: np.ndarray | None = None):
         def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router = Router(*shared.value)
             for batch in batches:
                 if batch.num_rows:
-                    found = router.parts(_matrix(batch.column(1)), router.probes if asking else 1)
-                    own = pa.array(np.repeat(np.arange(batch.num_rows), found.shape[1]))
-                    yield pa.RecordBatch.from_arrays([pa.array(found.ravel(), pa.int32()), *(c.take(own) for c in batch.columns)], ["part", *batch.schema.names])
+                    own, part = places(batch.column(1), held)
+                    yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(c.take(pa.array(own)) for c in batch.columns)], ["part", *batch.schema.names])
 
         return to_parts
 
@@ -235,13 +242,14 @@ def _search(stored: DataFrame, queries: DataFrame, shared, parts: int, k: int, i
     lists = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
     routed = T.StructType.fromDDL("part int, ids array<bigint>, vector array<double>")
     cell = ["part", "block", "query_block"]
+    held = sizes(stored)
     blocks, query_blocks = (
         F.get(F.array(*[F.lit(max(1, -(-int(n) // most))) for n in counts]), F.col("part"))
-        for counts, most in ((sizes(stored, False), BLOCK_ROWS), (sizes(queries, True), BLOCK_QUERIES))
+        for counts, most in ((held, BLOCK_ROWS), (sizes(queries, held), BLOCK_QUERIES))
     )
     own, other = F.xxhash64("ids"), lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    stored = stored.mapInArrow(route(False), routed).withColumns({"block": F.pmod(own, blocks).cast("int"), "query_block": other(query_blocks), "asks": F.lit(False)})
-    queries = queries.mapInArrow(route(True), routed).withColumns({"block": other(blocks), "query_block": F.pmod(own, query_blocks).cast("int"), "asks": F.lit(True)})
+    stored = stored.mapInArrow(route(), routed).withColumns({"block": F.pmod(own, blocks).cast("int"), "query_block": other(query_blocks), "asks": F.lit(False)})
+    queries = queries.mapInArrow(route(held), routed).withColumns({"block": other(blocks), "query_block": F.pmod(own, query_blocks).cast("int"), "asks": F.lit(True)})
     both = stored.unionByName(queries).repartition(*cell).sortWithinPartitions(*cell, "asks")
     found = both.mapInArrow(rank, "query_id long, ids array<long>, scores array<double>")
     return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, f"query_id long, rank int, `{id_column}` long, score double")
