@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajframe.llm.storage import staged
+from trajframe.llm.storage import discard, staged
 
 
 def _state(links: DataFrame) -> tuple:
@@ -35,7 +35,8 @@ def components(links: DataFrame) -> DataFrame:
         large = _nearest_to_least(turned, links.union(turned)).where("a != b").distinct()
         small = _nearest_to_least(large, large)
         kept = large.groupBy("a").agg(F.min("b").alias("b"))
-        links = staged(small.union(kept).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+        former, links = links, staged(small.union(kept).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+        discard(former)
         after = _state(links)
         if after == before:
             break

@@ -20,16 +20,20 @@ from trajframe.llm.storage import with_columns
 SAMPLES = 128
 #: Hex digits of a place: unequal draws look equal once in 4096.
 DIGITS = 3
-#: Bits of a draw's hash that choose the gamma-distributed step, its equally distributed age, and the shift.
-STEP_BITS, AGE_BITS, SHIFT_BITS = 16, 20, 28
-#: Words of a group of texts whose draws are in memory at a time.
-PORTION_WORDS = 1 << 13
-
-
-def _gamma_quantiles(bits: int) -> np.ndarray:
-    """Quantiles of the gamma distribution of shape 2, at the middles of 2**bits equal parts."""
+#: A draw's 64-bit hash chooses its step, its age and the shift of its levels by 16 bits each, and its code.
+QUANTILE_BITS, SHIFT_UNIT = 16, np.float32(2.0**-16)
+CODE_MASK = np.uint64((1 << 4 * DIGITS) - 1)
+#: Scatters the bits of a word's hash, and sets the codes of its levels apart.
+HASH_FACTOR, LEVEL_FACTOR = np.uint64(0x9FB21C651E98DF25), np.uint64(1597)
+#: Draws made at a time, few enough for a core's cache, and words whose draws are compared at a time.
+PORTION_DRAWS, PORTION_WORDS = 1 << 13, 1 << 9
+NONE = np.iinfo(np.int64).max
+
+
+def _gamma_quantiles() -> np.ndarray:
+    """Quantiles of the gamma distribution of shape 2, at the middles of equal parts."""
     at = np.concatenate([np.geomspace(1e-6, 1, 20_000), np.linspace(1, 60, 40_000)[1:]])
-    return np.interp((np.arange(1 << bits) + 0.5) / (1 << bits), -np.expm1(-at) - at * np.exp(-at), at)
+    return np.interp((np.arange(1 << QUANTILE_BITS) + 0.5) / (1 << QUANTILE_BITS), -np.expm1(-at) - at * np.exp(-at), at)
 
 
 def _weighted_words(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,47 +43,42 @@ def _weighted_words(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (keys >> np.uint64(W.TOKEN_BITS)).astype(np.int64), keys & W.TOKEN_MASK, times
 
 
-def _distinct(tokens: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of word and weight, and the place of each pair among them."""
-    order = np.lexsort((times, tokens))
-    tokens, times = tokens[order], times[order]
-    new = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (times[1:] != times[:-1])])
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    return tokens[new], times[new], which
-
-
 def _draws(tokens: np.ndarray, times: np.ndarray, steps: np.ndarray, log_ages: np.ndarray, samples: int) -> np.ndarray:
     """For each weighted word and sample, a number that sorts by age and ends with the draw's code."""
     out = np.empty((len(tokens), samples), np.int64)
-    weights = np.log(times)
-    for k in range(samples):
-        bits = W.mix(tokens, k + 1)
-        step = steps[bits >> np.uint64(64 - STEP_BITS)]
-        shift = (bits & np.uint64((1 << SHIFT_BITS) - 1)) * 2.0**-SHIFT_BITS
-        level = np.floor(weights / step + shift)
-        age = log_ages[bits >> np.uint64(SHIFT_BITS) & np.uint64((1 << AGE_BITS) - 1)] - step * (level - shift + 1)
-        code = W.mix(bits ^ level.astype(np.int64).view(np.uint64), 3) >> np.uint64(64 - 4 * DIGITS)
-        out[:, k] = (age * 2.0**36).astype(np.int64) << 4 * DIGITS | code.view(np.int64)
+    factors = W.mix(np.arange(samples, dtype=np.uint64), 11) | np.uint64(1)
+    tokens, weights = W.mix(tokens), np.log(times).astype(np.float32)[:, None]
+    for i in range(0, len(tokens), PORTION_DRAWS // samples):
+        own = slice(i, i + PORTION_DRAWS // samples)
+        bits = tokens[own, None] * factors
+        bits ^= bits >> np.uint64(29)
+        bits *= HASH_FACTOR
+        fields = bits.view(np.uint16).reshape(*bits.shape, 4)
+        step = steps.take(fields[..., 3])
+        rest = fields[..., 1] * SHIFT_UNIT
+        code = bits >> np.uint64(32) & CODE_MASK
+        if weights[own].any():
+            level = np.floor(weights[own] / step + rest)
+            rest -= level
+            code = code + level.astype(np.uint64) * LEVEL_FACTOR & CODE_MASK
+        age = log_ages.take(fields[..., 2] ^ fields[..., 0])
+        age += step * (rest - np.float32(1))
+        age *= np.float32(1 << 20)
+        np.left_shift(age.astype(np.int64), 4 * DIGITS, out=out[own])
+        out[own] |= code.view(np.int64)
     return out
 
 
-def _smallest(draws: np.ndarray, which: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and, for each, the least draw of every sample over its words; ``rows`` is sorted."""
-    starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, PORTION_WORDS))])
-    parts = []
-    for first, last in zip(cuts, [*cuts[1:], len(rows)], strict=True):
-        own = starts[(starts >= first) & (starts < last)]
-        least = np.full((len(own), draws.shape[1]), np.iinfo(np.int64).max)
-        for low in range(first, last, PORTION_WORDS):  # one text may have more words than a portion
-            high = min(low + PORTION_WORDS, last)
-            inside = np.searchsorted(own, low, "right") - 1
-            begins = np.concatenate([[low], own[(own > low) & (own < high)]])
-            found = np.minimum.reduceat(draws[which[low:high]], begins - low, axis=0)
-            least[inside : inside + len(begins)] = np.minimum(least[inside : inside + len(begins)], found)
-        parts.append(least)
-    return rows[starts], np.concatenate(parts)
+def _smallest(words: W.Words, steps: np.ndarray, log_ages: np.ndarray, samples: int) -> np.ndarray:
+    """The least draw of each text's words, for every sample; ``NONE`` where a text has no words."""
+    rows, tokens, times = _weighted_words(words)
+    least = np.full((len(words.counts), samples), NONE)
+    for i in range(0, len(rows), PORTION_WORDS):
+        own = rows[i : i + PORTION_WORDS]
+        draws = _draws(tokens[i : i + PORTION_WORDS], times[i : i + PORTION_WORDS], steps, log_ages, samples)
+        starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        least[own[starts]] = np.minimum(least[own[starts]], np.minimum.reduceat(draws, starts, axis=0))
+    return least
 
 
 def add_fingerprints(docs: DataFrame, text_column: str = "text", into: str = "fingerprint", samples: int = SAMPLES) -> DataFrame:
@@ -91,21 +90,17 @@ def add_fingerprints(docs: DataFrame, text_column: str = "text", into: str = "fi
     one without words have the empty fingerprint.  All other columns are kept,
     except one already named ``into``.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((_gamma_quantiles(STEP_BITS), np.log(_gamma_quantiles(AGE_BITS))))
+    quantiles = _gamma_quantiles()
+    tables = docs.sparkSession.sparkContext.broadcast((quantiles.astype(np.float32), np.log(quantiles).astype(np.float32)))
     digits = np.frombuffer(b"0123456789abcdef", np.uint8)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         out = [""] * batch.num_rows
         for words in W.split(batch.column(0), W.SPACED):
-            if not len(words.starts):
-                continue
-            rows, tokens, times = _weighted_words(words)
-            tokens, times, which = _distinct(tokens, times)
-            draws = _draws(tokens, times, *tables.value, samples)
-            at, least = _smallest(draws, which, rows)
-            codes = np.stack([digits[least >> 4 * d & 15] for d in range(DIGITS)], axis=2).reshape(len(at), -1)
-            for row, code in zip(at, codes, strict=True):
-                out[words.first + row] = code.tobytes().decode()
+            least = _smallest(words, *tables.value, samples)
+            codes = np.stack([digits[least >> 4 * d & 15] for d in range(DIGITS)], axis=2).reshape(len(least), -1)
+            for row in np.flatnonzero(least[:, 0] != NONE):
+                out[words.first + row] = codes[row].tobytes().decode()
         return [pa.array(out, pa.string())]
 
     return with_columns(docs, [text_column], f"`{into}` string", compute)

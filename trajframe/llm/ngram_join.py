@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trajframe.llm import words as W
 from trajframe.llm.components import components
-from trajframe.llm.storage import staged, summed, whole_groups
+from trajframe.llm.storage import discard, staged, summed, whole_groups
 
 #: Cells of the token counts: 2 MB in all, whatever the size of the corpus.
 CELLS = 1 << 19
@@ -165,7 +165,7 @@ def _blocks(df: DataFrame, members: str, size: int) -> DataFrame:
     count = F.ceil(F.col(members) / size).cast("int")
     df = df.withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), count).cast("int"))
     df = df.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-    return df.withColumn("cell", F.least("own", "other") * F.lit(1 << 20) + F.greatest("own", "other"))
+    return df.withColumn("cell", F.least("own", "other").cast("long") * (1 << 20) + F.greatest("own", "other"))
 
 
 def _crossing(table: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -329,13 +329,18 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.select("id", F.xxhash64("text").alias("text_id"), "text")
-    sets = staged(document_sets(texts, size, percent, token_levels(texts.select("text"), size)), "sets", PORTION_ROWS)
+    whole = staged(document_sets(texts, size, percent, token_levels(texts.select("text"), size)), "sets", PORTION_ROWS)
+    sets = staged(whole.select("id", "text_id", "n", "set_id"), "set-names")
     linked = sets.where("n > 0")
     first = F.min(F.struct(F.isnull("id"), "id", "text_id"))
     classes = staged(linked.groupBy("set_id").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n")), "classes")
-    distinct = linked.select(F.col("set_id").alias("id"), "n", "prefix", "marks").dropDuplicates(["id"])
-    families = components(candidate_links(distinct, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    chosen = staged(families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id"), "families")
+    distinct = whole.where("n > 0").select(F.col("set_id").alias("id"), "n", "prefix", "marks").dropDuplicates(["id"])
+    alike = components(candidate_links(distinct, percent))
+    discard(whole)
+    families = alike.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    stored = staged(families.join(classes, "set_id").select("set_id", "family", "copies", "n", F.col("first.id").alias("of"), "first.text_id"), "families")
+    discard(alike)
+    chosen = stored
     texts = _likely(texts, chosen.select("text_id"))
     members = chosen.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
     chosen = chosen.join(members, "family").withColumn("row", F.xxhash64("of", "text_id")).drop("of", "text_id")
@@ -343,6 +348,7 @@ def ngram_jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     chosen = chosen.join(texts.select(F.xxhash64("id", "text_id").alias("row"), "text"), "row").dropDuplicates(["row"])
     chosen = chosen.select(F.col("set_id").alias("id"), "family", "members", "copies", "n", "text")
     near = staged(verified_links(chosen, size, percent), "verified", PORTION_ROWS)
+    discard(stored)
     joined = components(near.select("a", "b")).select(F.col("node").alias("set_id"), "component")
     partners = near.groupBy(F.col("a").alias("set_id")).agg(F.sum("partners").alias("partners"))
     classes = classes.join(joined, "set_id", "left").join(partners, "set_id", "left")

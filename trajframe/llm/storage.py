@@ -14,6 +14,8 @@ from trajframe.session import shared_folder
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Tables that this process has stored, by the names of their folders.
+_stored: dict[str, str] = {}
 
 
 def staged(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
@@ -31,9 +33,19 @@ def staged(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame
         df.write.parquet(path)
     finally:
         settings.set(BATCH_ROWS, usual)
+    _stored[path.rsplit("/", 1)[1]] = path
+    # Spark deletes the shuffle files of finished jobs once the JVM has collected what refers to them.
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the tables from :func:`staged` that ``df`` reads; no later step may need them."""
+    for folder in {file.rsplit("/", 2)[1] for file in df.inputFiles()} & _stored.keys():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_stored.pop(folder))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no run of equal ``keys`` is cut in two."""
     kept: list[pa.RecordBatch] = []
