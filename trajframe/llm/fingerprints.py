@@ -22,12 +22,14 @@ SAMPLES = 128
 DIGITS = 3
 #: A draw's 64-bit hash chooses its step, its age and the shift of its levels by 16 bits each, and its code.
 QUANTILE_BITS, SHIFT_UNIT = 16, np.float32(2.0**-16)
-CODE_MASK = np.uint64((1 << 4 * DIGITS) - 1)
+CODE_MASK = np.uint16((1 << 4 * DIGITS) - 1)
+#: Logarithms of ages, from -60 to 5, are compared in steps of 1 / 8192.
+AGE_UNIT = np.float32(1 << 13)
 #: Scatters the bits of a word's hash, and sets the codes of its levels apart.
-HASH_FACTOR, LEVEL_FACTOR = np.uint64(0x9FB21C651E98DF25), np.uint64(1597)
+HASH_FACTOR, LEVEL_FACTOR = np.uint64(0x9FB21C651E98DF25), np.uint16(1597)
 #: Draws made at a time, few enough for a core's cache, and words whose draws are compared at a time.
-PORTION_DRAWS, PORTION_WORDS = 1 << 13, 1 << 9
-NONE = np.iinfo(np.int64).max
+PORTION_DRAWS, PORTION_WORDS = 1 << 14, 1 << 9
+NONE = np.iinfo(np.int32).max
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -45,7 +47,7 @@ def _weighted_words(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _draws(tokens: np.ndarray, times: np.ndarray, steps: np.ndarray, log_ages: np.ndarray, samples: int) -> np.ndarray:
     """For each weighted word and sample, a number that sorts by age and ends with the draw's code."""
-    out = np.empty((len(tokens), samples), np.int64)
+    out = np.empty((len(tokens), samples), np.int32)
     factors = W.mix(np.arange(samples, dtype=np.uint64), 11) | np.uint64(1)
     tokens, weights = W.mix(tokens), np.log(times).astype(np.float32)[:, None]
     for i in range(0, len(tokens), PORTION_DRAWS // samples):
@@ -56,23 +58,23 @@ def _draws(tokens: np.ndarray, times: np.ndarray, steps: np.ndarray, log_ages: n
         fields = bits.view(np.uint16).reshape(*bits.shape, 4)
         step = steps.take(fields[..., 3])
         rest = fields[..., 1] * SHIFT_UNIT
-        code = bits >> np.uint64(32) & CODE_MASK
+        code = fields[..., 2] & CODE_MASK
         if weights[own].any():
             level = np.floor(weights[own] / step + rest)
             rest -= level
-            code = code + level.astype(np.uint64) * LEVEL_FACTOR & CODE_MASK
+            code = code + level.astype(np.uint16) * LEVEL_FACTOR & CODE_MASK
         age = log_ages.take(fields[..., 2] ^ fields[..., 0])
         age += step * (rest - np.float32(1))
-        age *= np.float32(1 << 20)
-        np.left_shift(age.astype(np.int64), 4 * DIGITS, out=out[own])
-        out[own] |= code.view(np.int64)
+        age *= AGE_UNIT
+        np.left_shift(age.astype(np.int32), 4 * DIGITS, out=out[own])
+        out[own] |= code
     return out
 
 
 def _smallest(words: W.Words, steps: np.ndarray, log_ages: np.ndarray, samples: int) -> np.ndarray:
     """The least draw of each text's words, for every sample; ``NONE`` where a text has no words."""
     rows, tokens, times = _weighted_words(words)
-    least = np.full((len(words.counts), samples), NONE)
+    least = np.full((len(words.counts), samples), NONE, np.int32)
     for i in range(0, len(rows), PORTION_WORDS):
         own = rows[i : i + PORTION_WORDS]
         draws = _draws(tokens[i : i + PORTION_WORDS], times[i : i + PORTION_WORDS], steps, log_ages, samples)

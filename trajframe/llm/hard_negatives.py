@@ -25,7 +25,7 @@ from trajframe.llm.storage import staged
 #: Vectors of a block: as many as give every core work, within these bounds.
 LEAST_BLOCK, MOST_BLOCK = 1 << 12, 1 << 16
 #: How many vectors of each list are read first; then twice as many each time.
-FIRST_DEPTH = 32
+FIRST_DEPTH = 128
 
 HITS = "anchor_id long, window int, vec_id long, score long"
 
@@ -37,7 +37,8 @@ class SortedLists:
         order = np.argsort(ids, kind="stable")
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         self.order = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
-        self.sorted = np.sort(self.vectors, axis=0).T
+        self.sorted = np.sort(self.vectors, axis=0).T.copy()
+        self._taken = np.empty_like(self.vectors)  # reused, as fresh memory costs more than the products
 
     def search(self, anchor_id: int, label: int, anchor: np.ndarray, same_label: bool, windows: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """(window, row, score) of the first ``k`` rows of each window.
@@ -59,17 +60,18 @@ class SortedLists:
             now[self.order[used[rising], depth:last]] = True
             now[self.order[used[~rising], n - last : n - depth]] = True
             if last == n:
-                now[:] = True  # also what only lists of zeros would show
+                now[:] = True  # also where an anchor of zeros reads no list
             new = np.flatnonzero(now & ~met & right)
             met |= now
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ anchor])
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, np.take(self.vectors, new, axis=0, out=self._taken[: len(new)], mode="clip") @ anchor])
+            hundredfold = 100 * scores
             depth, step = last, 2 * step
             threshold = -np.inf
             if depth < n:
                 threshold = float(pull @ np.where(rising, self.sorted[used, depth], self.sorted[used, n - 1 - depth]))
             best, finished = [], True
             for low, high in windows:
-                inside = np.flatnonzero((100 * scores >= low) & (100 * scores <= high))
+                inside = np.flatnonzero((hundredfold >= low) & (hundredfold <= high))
                 if len(inside) > k:
                     kth = -np.partition(-scores[inside], k - 1)[k - 1]
                     inside = inside[scores[inside] >= kth]
@@ -77,7 +79,7 @@ class SortedLists:
                 best.append(inside)
                 needed = 100 * scores[inside].min() if len(inside) == k else low
                 finished &= 100 * threshold < needed
-            if finished or depth == n:
+            if finished or met.all():
                 break
         for window, inside in enumerate(best):
             for at in inside:

@@ -35,6 +35,8 @@ FAMILY_BITS = 4096
 BUCKET_BLOCK, FAMILY_BLOCK = 4096, 4096
 #: Texts whose sets are in memory at a time, apart from larger families, and tokens indexed at a time.
 PORTION_ROWS, PORTION_TOKENS = 500, 1 << 19
+#: Candidate pairs that are compared at a time.
+PORTION_PAIRS = 1 << 20
 LEVEL_BITS = 6
 
 
@@ -229,18 +231,25 @@ def verified_links(families: DataFrame, size: int, percent: int) -> DataFrame:
             marks = np.ascontiguousarray(np.concatenate(marks)).view(np.uint64)
             sizes = np.array([len(s) for s in sets], np.int64)
             partners, forest = np.zeros(len(sets), np.int64), _Forest(len(sets))
-            pairs = [np.zeros((2, 0), np.int32)]
+            pairs = [np.zeros((2, 0), np.int64)]
+
+            def settle() -> None:
+                a, b = np.concatenate(pairs, axis=1)
+                pairs[:] = pairs[:1]
+                shared = _shared_tokens(sets, groups, a, b)
+                alike = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+                a, b = a[alike], b[alike]
+                np.add.at(partners, a, copies[b])
+                np.add.at(partners, b, copies[a])
+                forest.join(a, b)
+
             for a, b in _near(groups, sizes, percent):
                 apart = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64)
                 own = _crossing(table, a, b) & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
-                pairs.append(np.stack([a[own], b[own]]).astype(np.int32))
-            a, b = np.concatenate(pairs, axis=1)
-            shared = _shared_tokens(sets, groups, a, b)
-            alike = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
-            a, b = a[alike], b[alike]
-            np.add.at(partners, a, copies[b])
-            np.add.at(partners, b, copies[a])
-            forest.join(a, b)
+                pairs.append(np.stack([a[own], b[own]]))
+                if sum(p.shape[1] for p in pairs) > PORTION_PAIRS:
+                    settle()
+            settle()
             ids, has = table["id"].to_numpy(), partners > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(ids[forest.root[has]]), pa.array(partners[has])], ["a", "b", "partners"])
 
