@@ -55,10 +55,10 @@ def build_atom_frames(
     (for example ``time_ps``) to carry along per frame without a later join.
     """
     extra = list(frame_columns or [])
-    return _labelled(valid_frame_rows(frames, runs, validation, extra), topology, extra)
+    return label_frames(valid_frame_rows(frames, runs, validation, extra), topology, extra)
 
 
-def _labelled(rows: DataFrame, topology: DataFrame, extra: list[str]) -> DataFrame:
+def label_frames(rows: DataFrame, topology: DataFrame, extra: list[str]) -> DataFrame:
     """Give the stored triples of frames their atoms' names; each atom's row is made last.
 
     Atoms travel as arrays of up to ``CHUNK_ATOMS``, and so do the triples they
@@ -96,7 +96,7 @@ def atom_frames_keep_unmatched(
         .filter(intrinsic_reason().isNull())
         .join(bounded_broadcast(valid_runs), "run_id")
     )
-    stored = _labelled(distinct_numbered(sound, frames), topology, [])
+    stored = label_frames(distinct_numbered(sound, frames), topology, [])
     largest = sound.groupBy("run_id").agg(F.max("n_atoms").alias("largest"))
     run_atoms = valid_runs.join(largest, "run_id", "left").join(topology, "system_id")
     missing = run_atoms.filter(F.col("largest").isNull() | (F.col("atom_id") > F.col("largest"))).select(

@@ -48,6 +48,11 @@ class Lab:
         """Topology rows of atoms named CA, for the jobs that read only those."""
         return self.topology.filter(F.col("atom_name") == "CA")
 
+    @cached_property
+    def molecules(self) -> DataFrame:
+        """The molecule of every atom, for systems whose molecules are known."""
+        return topo.atom_molecules(self.validation, self.sections)
+
     # -------------------------------------------------------------- frames
     @cached_property
     def frame_validation(self) -> DataFrame:

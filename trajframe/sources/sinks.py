@@ -66,6 +66,19 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def publish_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a marker file that readers see whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex[:12]}"
+    write_marker(spark, draft, text)
+    _move(spark, draft, path)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    p, fs = _hadoop(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"output already exists: {path}")

@@ -40,11 +40,24 @@ def read_topology_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
     raw = spark.read.text(list(paths), wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value")
     )
+    return _numbered_lines(raw, "path")
+
+
+def read_system_topologies(spark: SparkSession, root: str) -> DataFrame:
+    """Read the topology files under ``root``, one in each ``system_id=<id>`` folder, as ``system_id, line_no, line``."""
+    raw = spark.read.text(root, wholetext=True)
+    if "system_id" not in raw.columns:
+        raise ValueError(f"{root} has no system_id=<id> folders")
+    return _numbered_lines(raw.select(F.col("system_id").cast("long").alias("system_id"), "value"), "system_id")
+
+
+def _numbered_lines(raw: DataFrame, key: str) -> DataFrame:
+    """The lines of whole texts in ``value``, numbered from 0."""
     lines = raw.select(
-        "path",
+        key,
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line_no", "line"),
     )
-    return lines.select("path", F.col("line_no").cast("long"), "line")
+    return lines.select(key, F.col("line_no").cast("long"), "line")
 
 
 def topology_line_range(lines: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
