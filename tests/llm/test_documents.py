@@ -133,6 +133,12 @@ def test_shards_have_near_equal_sizes(spark, odd):
     sizes = placed.groupby("shard")["bytes"].sum()
     assert len(placed) == 4000 and list(sizes.index) == list(range(5)) and sizes.max() < 1.02 * sizes.min()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    assert placed.groupby("text").shard.nunique().max() == 1
+    # A text with more copies than a shard holds is cut into as few parts as fit.
+    hot = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, "hot").otherwise(F.col("text")))
+    placed = sharding.kd_tree_shards(hot, dimensions, F.col("bytes"), shards=5).toPandas()
+    sizes, spread = placed.groupby("shard")["bytes"].sum(), placed.groupby("text").shard.nunique()
+    assert sizes.max() < 1.1 * sizes.min() and spread.pop("hot") == 3 and spread.max() == 1
     assert sharding.kd_tree_shards(odd, {"n": F.length("text")}, F.lit(1), target_bytes=2).count() == len(ODD_DOCUMENTS)
     assert sharding.kd_tree_shards(odd.limit(0), {"n": F.length("text")}, F.lit(1), target_bytes=2).count() == 0
 
@@ -156,3 +162,10 @@ def test_plans_are_optimal_on_small_cases(capacity, lengths, fewest):
     plan = packing.plan_sequences(packing.Counter(lengths), capacity)
     assert sum(times for _, times in plan) == fewest
     assert sorted(size for filling, times in plan for size in filling * times) == sorted(lengths)
+
+
+def test_misspelt_notice_next_to_a_correct_one(spark):
+    text = "Made up. All right reserved, all rights reserved. " + "word " * 50 + "Released under teh MIT license"
+    [row] = licenses.find_licenses(spark.createDataFrame([(text,)], "text string")).collect()
+    assert sorted((n.label, n.first, n.last, n.edits) for n in row.notices) == [("all-rights-reserved", 2, 5, 1), ("all-rights-reserved", 5, 8, 0), ("mit-notice", 58, 63, 2)]
+    assert [(p.label, p.word) for p in row.phrases] == [("mit", 61)]

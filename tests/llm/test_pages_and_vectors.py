@@ -42,6 +42,14 @@ def test_wrappers_named_like_clutter(html):
     assert extract.main_text(html) == TOLD
 
 
+def test_names_of_headings_and_other_attributes_are_no_clutter():
+    html = (
+        "<body><header>Site</header><article><header class='article-header'><h1>Title</h1></header><h2 id='social-life'>Social life</h2>"
+        "<p data-id='share-7'>Shared.</p><h2 id='search'>Search for survivors</h2><p>Found.</p><div id='share'>Share this</div></article></body>"
+    )
+    assert extract.main_text(html) == "Title\nSocial life\nShared.\nSearch for survivors\nFound."
+
+
 @pytest.mark.parametrize("around", ["{}", "<nav><a href=x>menu</a> <a href=y>more</a></nav>{}<div><a href=z>About us</a></div><footer>f</footer>"])
 def test_article_in_several_blocks(around):
     html = around.format(f"<div><div>{STORY}</div>Then <b>the ferry</b> came, <a href=f>late</a>.<div>{STORY}<p>It came at ten.</div><section>{STORY * 2}</section></div>")

@@ -1,6 +1,7 @@
 """The stages of the document pipeline on small tables."""
 
 from corpus_rows import COLUMNS, ODD_DOCUMENTS
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -15,11 +16,13 @@ def test_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
     near = [(50, " ".join(f"v{k}" for k in range(100)), "en", "a"), (51, " ".join(f"v{k}" for k in range(99)), "en", "a")]
     passage = " ".join(f"b{k}" for k in range(20))
     write(spark, str(tmp_path), [*ODD_DOCUMENTS, *good, *near, (60, passage, "en", "b")], [(k, 1, 0) for k in range(10, 40)], [(1, passage)])
-    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    own = {"quality": "q", "toxicity": "t", "text_hash": "h", "n_words": "n"}
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumns({name: F.lit(value) for name, value in own.items()})
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, str(tmp_path))
         assert out.columns == docs.columns
+        assert {tuple(r) for r in out.select(*own).collect()} == {tuple(own.values())}
         kept[name] = {r.doc_id for r in out.collect()}
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
     assert {*range(10, 40), 50, 51, 60} <= kept["quality"]

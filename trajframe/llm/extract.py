@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from trajframe.llm.storage import with_columns
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr".split())
@@ -28,7 +28,7 @@ RAW = frozenset("iframe noembed noframes script style textarea title xmp".split(
 #: An element on the left ends where one on the right begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"}}
 
-#: Elements that never belong to an article's text.
+#: Elements that never belong to an article's text, but for an article's own header.
 CLUTTER = frozenset("aside audio button canvas dialog footer head header iframe menu nav noscript object script select style svg template textarea title video".split())
 #: Words in an element's class, id or role that say the same, unless the article is in it.
 CLUTTER_NAMES = frozenset(
@@ -37,6 +37,7 @@ CLUTTER_NAMES = frozenset(
     " replies responses search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE = frozenset(["article", "main"])
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 
 @dataclass
@@ -60,7 +61,10 @@ def _is_named_clutter(tag: str, attributes: str) -> bool:
         return True
     if tag in ("html", "body", *ARTICLE) and "comment" not in attributes:
         return False
-    return any(not CLUTTER_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
+    # The id of a heading or paragraph is the target of links to it and says what it is about.
+    telling = ("class", "role") if tag in PROSE else ("class", "id", "role")
+    names = " ".join("".join(value) for name, *value in ATTRIBUTE.findall(attributes) if name.lower() in telling)
+    return not CLUTTER_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
 
 def _drop_named_clutter(page: Page, named: list[int]) -> None:
@@ -135,8 +139,9 @@ def parse(html: str) -> Page:
                 break
         page.tags.append(tag)
         page.parents.append(open_[-1])
-        page.clutter.append(page.clutter[open_[-1]] or tag in CLUTTER)
-        if not page.clutter[-1] and _is_named_clutter(tag, attributes):
+        own_header = tag == "header" and any(page.tags[k] == "article" for k in open_)
+        page.clutter.append(page.clutter[open_[-1]] or tag in CLUTTER and not own_header)
+        if not page.clutter[-1] and not own_header and _is_named_clutter(tag, attributes):
             named.append(len(page.tags) - 1)
         page.ends.append(len(page.tags))
         if tag in RAW:

@@ -8,8 +8,10 @@ there does bounded-error matching check the whole notice and report its span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -51,28 +53,33 @@ class Notice:
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.pattern = regex.compile(rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (regex.escape(self.text), self.edits))
 
-    def windows(self, text: bytes) -> list[list[int]]:
-        """Where in the text a match may be."""
-        found = []
+    def places(self, text: bytes) -> list[int]:
+        """Where in the text the notice may begin, give or take its edits."""
+        found = set()
         for offset, piece in self.pieces:
             at = text.find(piece)
             while at >= 0:
-                found.append([max(0, at - offset - self.edits - 1), at - offset + len(self.text) + self.edits + 1])
+                found.add(at - offset)
                 at = text.find(piece, at + 1)
-        merged: list[list[int]] = []
-        for start, end in sorted(found):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(end, merged[-1][1])
-            else:
-                merged.append([start, end])
-        return merged
-
-    def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """(start, end, edits) of each match in a text of words with one space between each two."""
-        for start, end in self.windows(text):
-            for match in self.pattern.finditer(text, start, end):
-                if match.end() > match.start():
-                    yield match.start(), match.end(), sum(match.fuzzy_counts)
+        return sorted(found)
+
+    def find(self, text: bytes) -> list[tuple[int, int, int]]:
+        """(start, end, edits) of each match in a text of words with one space between each two.
+
+        Each place is checked by itself, so that a notice with edits is also found right
+        next to a better one.  Of matches that overlap, the one with the fewest edits stays.
+        """
+        room, found = self.edits + 1, set()
+        for place in self.places(text):
+            match = self.pattern.search(text, max(0, place - room), place + len(self.text) + room)
+            if match and match.end() > match.start():
+                found.add((sum(match.fuzzy_counts), match.start(), match.end()))
+        kept: list[tuple[int, int, int]] = []
+        for edits, start, end in sorted(found):
+            k = bisect_left(kept, (start,))
+            if (k == 0 or kept[k - 1][1] <= start) and (k == len(kept) or kept[k][0] >= end):
+                kept.insert(k, (start, end, edits))
+        return kept
 
 
 @cache
@@ -80,12 +87,13 @@ def _notices(notices: tuple[tuple[str, str], ...]) -> list[Notice]:
     return [Notice(*n) for n in notices]
 
 
-def _exact(text: bytes, phrases: dict[str, str]) -> Iterator[dict]:
+def _exact(text: bytes, phrases: dict[str, str]) -> Iterator[tuple[str, int]]:
+    """(label, start) of each phrase's words in a text with a space at either end."""
     for phrase, label in phrases.items():
         words = b" %s " % phrase.encode()
         at = text.find(words)
         while at >= 0:
-            yield {"label": label, "word": text.count(b" ", 0, at)}
+            yield label, at
             at = text.find(words, at + 1)
 
 
@@ -110,12 +118,13 @@ def find_licenses(docs: DataFrame, text_column: str = "text", phrases: dict[str,
         for value in batch.column(0):
             words = WORD.findall((value.as_py() or "").encode().lower())
             text = b" ".join(words)
-            exact = list(_exact(b" %s " % text, phrases))
+            # The n-th word starts where the words before it end, with one space each.
+            starts = [0, *accumulate(len(word) + 1 for word in words)]
+            exact = [{"label": label, "word": bisect_left(starts, start)} for label, start in _exact(b" %s " % text, phrases)]
             score, found = float(bool(exact)), []
             for notice in _notices(tuple(notices.items())):
                 for start, end, edits in notice.find(text):
-                    first = text.count(b" ", 0, start)
-                    found.append({"label": notice.label, "first": first, "last": first + text.count(b" ", start, end) + 1, "edits": edits})
+                    found.append({"label": notice.label, "first": bisect_right(starts, start) - 1, "last": bisect_left(starts, end), "edits": edits})
                     score = max(score, 1 - edits / len(notice.text))
             rows.append((len(words), exact, found, score))
         return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, types, strict=True)]

@@ -36,7 +36,7 @@ BUCKET_BLOCK, FAMILY_BLOCK = 4096, 4096
 #: Texts whose sets are in memory at a time, apart from larger families, and tokens indexed at a time.
 PORTION_ROWS, PORTION_TOKENS = 500, 1 << 19
 #: Candidate pairs that are compared at a time.
-PORTION_PAIRS = 1 << 20
+PORTION_PAIRS = 1 << 21
 LEVEL_BITS = 6
 
 
