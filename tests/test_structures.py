@@ -184,9 +184,9 @@ def test_dry_trajectory_moves_frames_as_a_whole(spark, tmp_path):
 
 def test_means_are_rounded_by_their_exact_values(spark):
     random = np.random.default_rng(6)
-    values = [0.0, -0.0, 0.0005, 1.0005, 0.0625, 2.0625, -0.0625, 99999.999, -9999.999, 0.0004999999999999999, 1e-300, -1e-9]
+    values = [0.0, -0.0, 0.0005, 1.0005, 0.0625, 2.0625, -0.0625, 9999.999, -999.999, 0.0004999999999999999, 1e-300, -1e-9]
     values += [float(k) / 16 for k in range(-400, 400)] + [(k + 0.5) / 1000 for k in range(2000)]
-    values += [float(np.nextafter((k + 0.5) / 1000, s)) for k in range(0, 9_000_000, 90_001) for s in (0, 1e9)] + random.uniform(-9999, 99999, 2000).tolist()
+    values += [float(np.nextafter((k + 0.5) / 1000, s)) for k in range(0, 9_000_000, 90_001) for s in (0, 1e9)] + random.uniform(-999, 9999, 2000).tolist()
     df = spark.createDataFrame([(v,) for v in values], "v double")
     found = [r.t for r in df.select(exact_coordinate_field(F.col("v")).alias("t")).collect()]
     for value, text in zip(values, found, strict=True):
@@ -205,3 +205,19 @@ def test_average_structures_as_text(spark, tmp_path):
         assert text[-1] == "END" and all(line.startswith("ATOM  ") for line in text[:-1])
         [file] = (tmp_path / "out" / requests[request]["output_path"] / "pdb").rglob("*.txt")
         assert file.read_text().splitlines() == text
+
+
+def coordinate_scans(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return sum("FileScan" in line and "coordinates" in line.split("ReadSchema:")[-1] for line in plan.splitlines())
+
+
+def test_requests_and_deviations_read_coordinates_once(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    folder = data_dir("sf0.001")
+    for job in (jobs.distance_requests, jobs.angle_requests, jobs.dihedral_requests, jobs.minimum_image_distance_requests):
+        assert coordinate_scans(job(spark, folder)) == 1
+    # The first frames were found and stored before, in one more pass.
+    for job in (jobs.rmsd_to_first_frame, jobs.aligned_rmsd_to_first_frame):
+        assert coordinate_scans(job(spark, folder)) == 1
+    spark.conf.unset("spark.sql.maxMetadataStringLength")

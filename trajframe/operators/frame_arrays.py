@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajframe.session import fits_broadcast
+from trajframe.session import ensure_checkpoint_dir, fits_broadcast
+
+#: Coordinates of all first frames that are sent to every executor at most.
+BROADCAST_COORDINATES = 1 << 24
 
 
 def beside_frames(rows: DataFrame, table: DataFrame, order: str, keep: list[str]) -> DataFrame:
@@ -28,6 +31,20 @@ def beside_frames(rows: DataFrame, table: DataFrame, order: str, keep: list[str]
     return rows.select(*keep, *[c for c in ("system_id", "coordinates") if c not in keep]).join(items, "system_id")
 
 
+def beside_first_frame(frames: DataFrame, column: str = "coordinates") -> DataFrame:
+    """``frames`` with the array ``onto``, ``column`` in the run's first frame, and ``is_first``.
+
+    The first frames are found in one pass and stored, so that they are read, not
+    looked for again, next to the frames.  They are sent to every task if they are few.
+    """
+    ensure_checkpoint_dir(frames.sparkSession)
+    first = frames.groupBy("run_id").agg(F.min_by(F.struct("frame_id", column), "frame_id").alias("first")).checkpoint()
+    first = first.select("run_id", F.col("first.frame_id").alias("first_id"), F.col(f"first.{column}").alias("onto"))
+    size = first.agg(F.sum(F.size("onto"))).first()[0] or 0
+    rows = frames.join(F.broadcast(first) if size <= BROADCAST_COORDINATES else first, "run_id")
+    return rows.withColumn("is_first", F.col("frame_id") == F.col("first_id")).drop("first_id")
+
+
 def position(atom: Column) -> Column:
     """The x, y and z of an atom, by its id, as a struct; nulls without an atom."""
     first = ((atom - 1) * 3).cast("int")

@@ -197,14 +197,6 @@ def reference_positions(atom_frames: DataFrame) -> DataFrame:
     )
 
 
-def rmsd_to_first_frame(atom_frames: DataFrame) -> DataFrame:
-    """RMS deviation of every valid frame from its run's first, without fitting."""
-    ref = bounded_broadcast(reference_positions(atom_frames))
-    j = atom_frames.join(ref, ["run_id", "atom_id"])
-    sq = sum((_d(c) - F.col(f"r{c}")) * (_d(c) - F.col(f"r{c}")) for c in "xyz")
-    return j.groupBy("run_id", "frame_id").agg(F.sqrt(F.avg(sq)).alias("rmsd"))
-
-
 def center_of_mass(atom_frames: DataFrame, run_masses: DataFrame) -> DataFrame:
     """Mass-weighted centre per frame; ``run_masses`` is ``run_id, atom_id, mass``."""
     j = atom_frames.join(bounded_broadcast(run_masses), ["run_id", "atom_id"])

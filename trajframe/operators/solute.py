@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajframe.operators.frame_arrays import beside_frames, close_pairs, lists, points
+from trajframe.operators.alignment import superposed
+from trajframe.operators.frame_arrays import beside_first_frame, beside_frames, close_pairs, lists, points
 from trajframe.session import ensure_checkpoint_dir
 
 #: Residues of water and ions.
@@ -18,8 +19,6 @@ SOLVENT = ("WAT", "Na+", "Cl-", "K+")
 RADII, OTHER_RADIUS, PROBE = {"H": 1.2, "C": 1.7, "N": 1.55, "O": 1.52}, 1.8, 1.4
 #: Points on each sphere, of which the exposed ones are counted.
 SPHERE_POINTS = 1000
-#: Coordinates of all reference frames that are sent to every executor at most.
-BROADCAST_COORDINATES = 1 << 24
 
 
 def solute_atoms(topology: DataFrame) -> DataFrame:
@@ -79,14 +78,6 @@ def accessible_area(frames: DataFrame, topology: DataFrame) -> DataFrame:
     return rows.mapInArrow(measure, "run_id long, frame_id long, n_atoms long, area double")
 
 
-def superposed(moving: np.ndarray, onto: np.ndarray) -> np.ndarray:
-    """``moving`` after the proper rotation and the shift that bring it closest to ``onto``."""
-    middle, goal = moving.mean(axis=0), onto.mean(axis=0)
-    u, _, vt = np.linalg.svd((moving - middle).T @ (onto - goal))
-    u[:, 2] *= np.sign(np.linalg.det(u @ vt))
-    return (moving - middle) @ (u @ vt) + goal
-
-
 def dry_topology(topology: DataFrame) -> DataFrame:
     """The solute's atoms, numbered anew from 1, with their old number as ``source_atom_id``."""
     number = F.row_number().over(Window.partitionBy("system_id").orderBy("atom_id")).cast("long")
@@ -99,7 +90,6 @@ def dry_frames(frames: DataFrame, topology: DataFrame) -> DataFrame:
     ``topology`` comes from :func:`dry_topology`.  Frames are moved as whole
     arrays, each by its own task; only each run's first frame is sent around.
     """
-    ensure_checkpoint_dir(frames.sparkSession)
     rows = beside_frames(frames, topology.select("system_id", "source_atom_id"), "source_atom_id", ["run_id", "frame_id", "system_id"])
     rows = rows.select("run_id", "frame_id", "system_id", "coordinates", "items.source_atom_id")
 
@@ -108,11 +98,9 @@ def dry_frames(frames: DataFrame, topology: DataFrame) -> DataFrame:
             kept = [points(c, ids).ravel() for c, ids in zip(lists(batch.column(3)), lists(batch.column(4)), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(kept, pa.list_(pa.float32()))], ["run_id", "frame_id", "system_id", "xyz"])
 
+    ensure_checkpoint_dir(frames.sparkSession)
     small = rows.mapInArrow(reduce, "run_id long, frame_id long, system_id long, xyz array<float>").checkpoint()
-    first = small.groupBy("run_id").agg(F.min("frame_id").alias("frame_id"), F.max(F.size("xyz")).alias("size"))
-    size = first.agg(F.sum("size")).first()[0] or 0
-    onto = small.join(first.drop("size"), ["run_id", "frame_id"]).select("run_id", F.col("frame_id").alias("first"), F.col("xyz").alias("onto"))
-    pairs = small.join(F.broadcast(onto) if size <= BROADCAST_COORDINATES else onto, "run_id")
+    pairs = beside_first_frame(small, "xyz").select("run_id", "frame_id", "system_id", "is_first", "xyz", "onto")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +110,6 @@ def dry_frames(frames: DataFrame, topology: DataFrame) -> DataFrame:
                 moved.append((xyz if is_first else superposed(xyz, onto)).ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(moved, pa.list_(pa.float64()))], ["run_id", "frame_id", "system_id", "xyz"])
 
-    pairs = pairs.select("run_id", "frame_id", "system_id", (F.col("frame_id") == F.col("first")).alias("is_first"), "xyz", "onto")
     return pairs.mapInArrow(fit, "run_id long, frame_id long, system_id long, xyz array<double>")
 
 

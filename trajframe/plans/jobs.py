@@ -215,32 +215,25 @@ def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between the two points of each accepted Distance request per frame."""
     lab = open_lab(spark, base_dir)
-    points = rq.requested_topology(lab.checked_requests, lab.topology, "Distance")
-    return rq.distance_requests(lab.atom_frames(["time_ps"], topology=points), lab.checked_requests)
+    return rq.distance_requests(lab.valid_frames(["time_ps"]), lab.topology, lab.checked_requests)
 
 
 def angle_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Angle at the middle point of each accepted Angle request per frame."""
     lab = open_lab(spark, base_dir)
-    points = rq.requested_topology(lab.checked_requests, lab.topology, "Angle")
-    return rq.angle_requests(lab.atom_frames(topology=points), lab.checked_requests)
+    return rq.angle_requests(lab.valid_frames(), lab.topology, lab.checked_requests)
 
 
 def dihedral_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed torsion of each accepted Dihedral request per frame."""
     lab = open_lab(spark, base_dir)
-    points = rq.requested_topology(lab.checked_requests, lab.topology, "Dihedral")
-    return rq.dihedral_requests(lab.atom_frames(topology=points), lab.checked_requests)
+    return rq.dihedral_requests(lab.valid_frames(), lab.topology, lab.checked_requests)
 
 
 def minimum_image_distance_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance requests under the minimum-image rule on boxed frames."""
     lab = open_lab(spark, base_dir)
-    points = rq.requested_topology(lab.checked_requests, lab.topology, "Distance")
-    af_box = lab.atom_frames(["cell_lengths"], topology=points).withColumns(
-        {f"box_{e}": F.get("cell_lengths", i) for i, e in enumerate("abc")}
-    )
-    return rq.minimum_image_distance_requests(af_box, lab.checked_requests)
+    return rq.minimum_image_distance_requests(lab.valid_frames(["cell_lengths"]), lab.topology, lab.checked_requests)
 
 
 def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,8 +244,7 @@ def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def mask_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matching atom-frame rows of each accepted Mask request."""
     lab = open_lab(spark, base_dir)
-    selected = rq.masked_topology(lab.checked_requests, lab.topology, "Mask")
-    return rq.mask_requests(lab.atom_frames(topology=selected), lab.checked_requests, lab.topology)
+    return dispatch.mode_results(lab, "Mask", lab.checked_requests)
 
 
 def mask_atom_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,7 +289,7 @@ def per_residue_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rmsd_to_first_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMS deviation from each run's first valid frame, without fitting."""
-    return geo.rmsd_to_first_frame(open_lab(spark, base_dir).atom_frames())
+    return aln.rmsd_to_first_frame(open_lab(spark, base_dir).valid_frames(), fitted=False)
 
 
 def radius_of_gyration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -452,10 +444,7 @@ def export_pdb(spark: SparkSession, base_dir: str, out_path: str) -> None:
 def generate_pdb_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coordinate-file text of each accepted GeneratePDB request per frame."""
     lab = open_lab(spark, base_dir)
-    selected = rq.masked_topology(lab.checked_requests, lab.topology, "GeneratePDB", empty_means_all=True)
-    return rq.generate_pdb_requests(
-        lab.atom_frames(topology=selected), lab.frame_validation, lab.checked_requests, lab.topology
-    )
+    return dispatch.mode_results(lab, "GeneratePDB", lab.checked_requests)
 
 
 def average_structure_pdb(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -490,7 +479,7 @@ def dispatch_requests(spark: SparkSession, base_dir: str, root: str | None = Non
 # ----------------------------------------------------------------- alignment
 def aligned_rmsd_to_first_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMSD from each run's first valid frame after best rigid superposition."""
-    return aln.aligned_rmsd_to_first_frame(open_lab(spark, base_dir).atom_frames())
+    return aln.rmsd_to_first_frame(open_lab(spark, base_dir).valid_frames(), fitted=True)
 
 
 def iterative_aligned_rmsf(spark: SparkSession, base_dir: str) -> DataFrame:

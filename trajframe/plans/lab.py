@@ -63,9 +63,9 @@ class Lab:
         """``run_id, frame_id`` of every delivered frame, from the key columns alone."""
         return fr.frame_ids(self.tables.frames).select("run_id", "frame_id")
 
-    def valid_frames(self) -> DataFrame:
-        """Distinct usable frames with their arrays, one row each."""
-        return fr.valid_frame_rows(self.tables.frames, self.tables.runs, self.validation)
+    def valid_frames(self, frame_columns: list[str] | None = None) -> DataFrame:
+        """Distinct usable frames with their arrays and ``frame_columns``, one row each."""
+        return fr.valid_frame_rows(self.tables.frames, self.tables.runs, self.validation, frame_columns)
 
     def coords(self) -> DataFrame:
         return fr.ingest_trajectory(self.tables.frames, self.tables.runs, self.validation)

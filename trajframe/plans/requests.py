@@ -5,12 +5,10 @@ Dihedral) name 2, 3 or 4 points, each an atom (target ``a``) or the unweighted
 centroid of a residue (target ``m``); AverageStructure averages positions
 over a frame range; Mask and GeneratePDB select atoms with a mask.
 
-Point gathering serves any number of geometry requests with one scan: the
-requested points are exploded to ``(request, slot, id)`` rows (a table the
-size of the request queue, broadcast behind a size check), joined to the
-atom frames on ``(run, atom)`` or ``(run, residue)``, and one aggregation
-keyed by ``(request, frame)`` averages each slot's coordinates.  The shuffle
-carries one small row per atom hit, never whole frames.
+All geometry requests of a run are answered in one pass: each frame's row gets
+the list of its run's requests, with the atoms of their points, and the
+points are taken straight from its coordinates.  Frames are neither cut into
+atoms nor shuffled, and runs without requests are dropped first.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from trajframe.functions.columns import (
 )
 from trajframe.functions.masks import mask_atom_names, mask_matches, mask_residue_names
 from trajframe.operators.geometry import frame_range_averages
-from trajframe.session import bounded_broadcast
+from trajframe.session import bounded_broadcast, fits_broadcast
 
 # The request modes in their canonical spelling.
 MODES = ["Distance", "Angle", "Dihedral", "AverageStructure", "GeneratePDB", "Mask"]
@@ -114,103 +112,92 @@ def in_range(frame_column: str = "frame_id") -> Column:
 
 
 # ------------------------------------------------------------------ geometry
-def requested_topology(checked: DataFrame, topology: DataFrame, mode: str) -> DataFrame:
-    """Topology rows that accepted requests of ``mode`` name as points.
+def requested_points(requests: DataFrame, topology: DataFrame) -> DataFrame:
+    """Per run, its geometry ``requests`` with the atoms of each of their points.
 
-    An atom point names its atom, a residue point every atom of the residue.
-    Building the atom frames over these rows alone cuts only the named atoms
-    from each frame instead of every atom.  Each row appears once, so a
-    residue's centroid is not skewed by an atom that is also named directly.
+    An atom point has one atom, a residue point every atom of the residue.
     """
-    points = bounded_broadcast(
-        accepted(checked, mode).select("system_id", "target_norm", F.explode("id_list").alias("point_id")).distinct()
-    )
-    by_atom = topology.join(
-        points.filter(F.col("target_norm") == "a").select("system_id", F.col("point_id").alias("atom_id")),
-        ["system_id", "atom_id"],
-        "left_semi",
-    )
-    by_residue = topology.join(
-        points.filter(F.col("target_norm") == "m").select("system_id", F.col("point_id").alias("residue_id")),
-        ["system_id", "residue_id"],
-        "left_semi",
+    points = requests.select(
+        "request_id", "run_id", "system_id", "target_norm", "frame_from", "frame_to", F.posexplode("id_list").alias("slot", "point_id")
     )
-    return by_atom.unionByName(by_residue).distinct()
+    atoms = points.filter(F.col("target_norm") == "a").withColumn("atoms", F.array("point_id"))
+    residues = points.filter(F.col("target_norm") == "m").withColumnRenamed("point_id", "residue_id").join(topology, ["system_id", "residue_id"])
+    keys = ["request_id", "run_id", "frame_from", "frame_to"]
+    residues = residues.groupBy(*keys, "slot").agg(F.array_sort(F.collect_list("atom_id")).alias("atoms"))
+    both = atoms.select(*keys, "slot", "atoms").unionByName(residues.select(*keys, "slot", "atoms"))
+    asked = both.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("slot", "atoms"))).alias("points"))
+    return asked.groupBy("run_id").agg(F.collect_list(F.struct("request_id", "frame_from", "frame_to", "points")).alias("asked"))
 
 
 def gather_points(
-    atom_frames: DataFrame,
+    frames: DataFrame,
     requests: DataFrame,
+    topology: DataFrame,
     n_points: int,
     keep: list[str],
     frame_key: list[str] | None = None,
     apply_range: bool = True,
 ) -> DataFrame:
-    """Positions of each request's points in every valid frame of its run.
+    """Positions of each request's points in every frame of its run.
 
-    ``requests`` are accepted geometry requests of one mode.  Returns
-    ``request_id, run_id, frame_id, *keep`` and ``p1x .. p<n>z`` in double
-    precision; a residue point is the plain mean of its atoms.
+    ``frames`` has a row per frame with its ``coordinates``; ``requests`` are
+    accepted geometry requests of one mode.  Returns ``request_id, run_id,
+    frame_id, *keep`` and ``p1x .. p<n>z`` in double precision; a residue point
+    is the plain mean of its atoms.  All requests of a run are answered where its
+    frames are read, and frames of other runs are left out first.
     """
-    points = requests.select(
-        "request_id",
-        "run_id",
-        "target_norm",
-        "frame_from",
-        "frame_to",
-        F.posexplode("id_list").alias("slot", "point_id"),
-    )
-    points = bounded_broadcast(points)
     frame_key = frame_key or ["frame_id"]
-    af = atom_frames.select("run_id", *frame_key, "atom_id", "residue_id", "x", "y", "z", *keep)
-    by_atom = af.join(
-        points.filter(F.col("target_norm") == "a").withColumnRenamed("point_id", "atom_id"), ["run_id", "atom_id"]
-    )
-    by_residue = af.join(
-        points.filter(F.col("target_norm") == "m").withColumnRenamed("point_id", "residue_id"),
-        ["run_id", "residue_id"],
-    )
-    hits = by_atom.unionByName(by_residue)
-    if apply_range:
-        hits = hits.filter(in_range())
-    aggs = []
-    for k in range(n_points):
-        for c in "xyz":
-            aggs.append(F.avg(F.when(F.col("slot") == k, F.col(c).cast("double"))).alias(f"p{k + 1}{c}"))
-    aggs += [F.first(c).alias(c) for c in keep]
-    return hits.groupBy("request_id", "run_id", *frame_key).agg(*aggs)
+    asked = requested_points(requests, topology)
+    asked = F.broadcast(asked) if fits_broadcast(requests) else asked
+
+    def mean(atoms: Column, axis: int) -> Column:
+        total = F.aggregate(atoms, F.lit(0.0), lambda so_far, atom: so_far + F.get("coordinates", ((atom - 1) * 3 + axis).cast("int")).cast("double"))
+        return total / F.size(atoms)
+
+    def answer(request: Column) -> Column:
+        at = [mean(request["points"][k]["atoms"], axis).alias(f"p{k + 1}{c}") for k in range(n_points) for axis, c in enumerate("xyz")]
+        return F.struct(request["request_id"].alias("request_id"), *at)
+
+    def wanted(request: Column) -> Column:
+        after = request["frame_from"].isNull() | (F.col("frame_id") >= request["frame_from"])
+        return after & (request["frame_to"].isNull() | (F.col("frame_id") <= request["frame_to"]))
+
+    rows = frames.select("run_id", *frame_key, "coordinates", *keep).join(asked, "run_id")
+    chosen = F.filter("asked", wanted) if apply_range else F.col("asked")
+    return rows.select("run_id", *frame_key, *keep, F.inline(F.transform(chosen, answer)))
 
 
 def _p(k: int) -> tuple:
     return tuple(F.col(f"p{k}{c}") for c in "xyz")
 
 
-def distance_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
+def distance_requests(frames: DataFrame, topology: DataFrame, checked: DataFrame) -> DataFrame:
     """Distance between the two points of every accepted Distance request."""
-    g = gather_points(atom_frames, accepted(checked, "Distance"), 2, ["time_ps"])
+    g = gather_points(frames, accepted(checked, "Distance"), topology, 2, ["time_ps"])
     return g.select("request_id", "run_id", "frame_id", "time_ps", distance_expr(_p(1), _p(2)).alias("distance"))
 
 
-def angle_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
+def angle_requests(frames: DataFrame, topology: DataFrame, checked: DataFrame) -> DataFrame:
     """Angle at the middle point of every accepted Angle request, in degrees."""
-    g = gather_points(atom_frames, accepted(checked, "Angle"), 3, [])
+    g = gather_points(frames, accepted(checked, "Angle"), topology, 3, [])
     return g.select("request_id", "run_id", "frame_id", angle_deg_expr(_p(1), _p(2), _p(3)).alias("angle_deg"))
 
 
-def dihedral_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
+def dihedral_requests(frames: DataFrame, topology: DataFrame, checked: DataFrame) -> DataFrame:
     """Signed torsion of the four points of every accepted Dihedral request."""
-    g = gather_points(atom_frames, accepted(checked, "Dihedral"), 4, [])
+    g = gather_points(frames, accepted(checked, "Dihedral"), topology, 4, [])
     return g.select(
         "request_id", "run_id", "frame_id", dihedral_deg_expr(_p(1), _p(2), _p(3), _p(4)).alias("dihedral_deg")
     )
 
 
-def minimum_image_distance_requests(atom_frames: DataFrame, checked: DataFrame) -> DataFrame:
+def minimum_image_distance_requests(frames: DataFrame, topology: DataFrame, checked: DataFrame) -> DataFrame:
     """Distance requests under the periodic minimum-image rule, boxed frames only.
 
-    ``atom_frames`` must carry ``box_a, box_b, box_c``.
+    ``frames`` must carry ``cell_lengths``.
     """
-    g = gather_points(atom_frames, accepted(checked, "Distance"), 2, ["box_a", "box_b", "box_c"])
+    g = gather_points(frames, accepted(checked, "Distance"), topology, 2, ["cell_lengths"])
+    g = g.withColumns({f"box_{e}": F.get("cell_lengths", i) for i, e in enumerate("abc")})
     g = g.filter(F.col("box_a").isNotNull() & F.col("box_b").isNotNull() & F.col("box_c").isNotNull())
     d = tuple(
         min_image(F.col(f"p2{c}") - F.col(f"p1{c}"), F.col(f"box_{e}")) for c, e in zip("xyz", "abc")

@@ -85,7 +85,7 @@ class StoredLab(Lab):
     def frame_keys(self) -> DataFrame:
         return self.frame_validation.select("run_id", "frame_id")
 
-    def valid_frames(self) -> DataFrame:
+    def valid_frames(self, frame_columns: list[str] | None = None) -> DataFrame:
         return self.store.read("frames")
 
     def coords(self) -> DataFrame:
