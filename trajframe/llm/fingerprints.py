@@ -28,8 +28,9 @@ AGE_UNIT = np.float32(1 << 13)
 #: Scatters the bits of a word's hash, and sets the codes of its levels apart.
 HASH_FACTOR, LEVEL_FACTOR = np.uint64(0x9FB21C651E98DF25), np.uint16(1597)
 #: Draws made at a time, few enough for a core's cache, and words whose draws are compared at a time.
-PORTION_DRAWS, PORTION_WORDS = 1 << 14, 1 << 9
+PORTION_DRAWS, PORTION_WORDS = 1 << 13, 1 << 9
 NONE = np.iinfo(np.int32).max
+_room: dict[str, np.ndarray] = {}
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -45,9 +46,26 @@ def _weighted_words(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (keys >> np.uint64(W.TOKEN_BITS)).astype(np.int64), keys & W.TOKEN_MASK, times
 
 
+def _reused(name: str, rows: int, samples: int) -> np.ndarray:
+    """Room for ``rows`` of draws, kept from call to call, as fresh memory costs more than the draws."""
+    if name not in _room or _room[name].shape[0] < rows or _room[name].shape[1] != samples:
+        _room[name] = np.empty((rows + rows // 4, samples), np.int32)
+    return _room[name][:rows]
+
+
+def _distinct(tokens: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of word and weight, by weight, and the place of each pair among them."""
+    order = np.lexsort((tokens, times))
+    tokens, times = tokens[order], times[order]
+    new = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (times[1:] != times[:-1])])
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return tokens[new], times[new], which
+
+
 def _draws(tokens: np.ndarray, times: np.ndarray, steps: np.ndarray, log_ages: np.ndarray, samples: int) -> np.ndarray:
     """For each weighted word and sample, a number that sorts by age and ends with the draw's code."""
-    out = np.empty((len(tokens), samples), np.int32)
+    out = _reused("draws", len(tokens), samples)
     factors = W.mix(np.arange(samples, dtype=np.uint64), 11) | np.uint64(1)
     tokens, weights = W.mix(tokens), np.log(times).astype(np.float32)[:, None]
     for i in range(0, len(tokens), PORTION_DRAWS // samples):
@@ -75,11 +93,14 @@ def _smallest(words: W.Words, steps: np.ndarray, log_ages: np.ndarray, samples:
     """The least draw of each text's words, for every sample; ``NONE`` where a text has no words."""
     rows, tokens, times = _weighted_words(words)
     least = np.full((len(words.counts), samples), NONE, np.int32)
+    if len(rows):
+        tokens, times, which = _distinct(tokens, times)
+        draws = _draws(tokens, times, steps, log_ages, samples)
     for i in range(0, len(rows), PORTION_WORDS):
         own = rows[i : i + PORTION_WORDS]
-        draws = _draws(tokens[i : i + PORTION_WORDS], times[i : i + PORTION_WORDS], steps, log_ages, samples)
+        taken = np.take(draws, which[i : i + PORTION_WORDS], axis=0, out=_reused("taken", len(own), samples), mode="clip")
         starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-        least[own[starts]] = np.minimum(least[own[starts]], np.minimum.reduceat(draws, starts, axis=0))
+        least[own[starts]] = np.minimum(least[own[starts]], np.minimum.reduceat(taken, starts, axis=0))
     return least
 
 
