@@ -16,6 +16,8 @@ def similarity(a, b):
 def test_equal_places_estimate_the_similarity_of_weighted_words(spark):
     texts = [text for _, text in random_documents(400, seed=5, words=60, longest=200)]
     pairs = [(a, b) for a, b in zip(texts, texts[1:], strict=False)] + [(a, a + " " + a) for a in texts[:50]]
+    # Each pair has words of its own, so that the errors of pairs are independent.
+    pairs = [tuple(text.replace("w", f"w{k}x") for text in pair) for k, pair in enumerate(pairs)]
     df = spark.createDataFrame(pairs, "a string, b string")
     df = add_likeness(add_fingerprints(add_fingerprints(df, "a", into="fa"), "b", into="fb"), "fa", "fb", into="near")
     rows = df.collect()
