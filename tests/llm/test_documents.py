@@ -124,6 +124,29 @@ def test_sites_lend_their_sections_evidence(spark):
     assert judged[900].quality > judged[901].quality
 
 
+def test_sections_are_shrunk_towards_their_own_site(spark):
+    docs, labels = labelled(spark, 900)
+    model = quality.train(docs, labels)
+    texts = {good: [r.text for r in docs.join(labels, "doc_id").where(f"quality = {good}").orderBy("doc_id").collect()] for good in (0, 1)}
+    random = np.random.default_rng(8)
+
+    def judged(chance):
+        """Two sites with 10 sections of 20 documents each, of which a section has good ones by ``chance``."""
+        rows = []
+        for site in range(2):
+            for section in range(10):
+                good = (random.random(20) < chance(site, section)).astype(int)
+                rows += [(len(rows) + k, texts[g][(len(rows) + k) % 200], f"part {section}", f"site {site}") for k, g in enumerate(good)]
+        found = quality.judge_quality(spark.createDataFrame(rows, COLUMNS), model, "source", "lang").collect()
+        return np.array([(r.site_quality, r.section_quality, r.source == "site 1") for r in found])
+
+    alike = judged(lambda site, section: (0.2, 0.8)[site])
+    assert alike[alike[:, 2] == 1, 0].min() > 0.6 and alike[alike[:, 2] == 0, 0].max() < 0.4
+    assert np.abs(alike[:, 0] - alike[:, 1]).max() < 0.1
+    differ = judged(lambda site, section: (0.1, 0.9)[section % 2])
+    assert np.abs(differ[:, 0] - differ[:, 1]).mean() > 0.3
+
+
 def test_shards_have_near_equal_sizes(spark, odd):
     random = np.random.default_rng(6)
     rows = [(k, f"copy{k % 7}" if k % 3 == 0 else f"own{k}", int(random.integers(1, 50)), f"s{k % 5}") for k in range(4000)]

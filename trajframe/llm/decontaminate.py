@@ -9,7 +9,6 @@ word by word.  Many places of many documents are searched at a time.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,37 +22,38 @@ from trajframe.llm.storage import staged, with_columns
 
 WINDOW = 13
 #: Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes.
-PASS_BYTES = 16 << 20
+PASS_BYTES = 8 << 20
 #: Places that one lane of the search goes through.
 LANE = 256
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPANS = "array<struct<first:int,last:int>>"
 
 
 class PatternTable:
-    """Shift table and buckets of all patterns of one length."""
-
-    def __init__(self, patterns: list[bytes]) -> None:
-        """``patterns``: each the same number of lower-case words, with one space between each two."""
-        words = next(W.split(pa.array([b" ".join(patterns).decode()]), W.ALPHANUMERIC))
-        self.length = patterns[0].count(b" ") + 1
-        hashes = words.hashes().reshape(-1, self.length)
-        self.block = min(2, self.length)
-        ends = _blocks(hashes.ravel(), self.block).reshape(hashes.shape)[:, self.block - 1 :]
-        self.bits = max(12, int(np.ceil(np.log2(16 * ends.size))))
-        self.shifts = np.full(1 << self.bits, self.length - self.block + 1, np.int16)
-        for k in range(ends.shape[1]):
-            np.minimum.at(self.shifts, self.cells(ends[:, k]), ends.shape[1] - 1 - k)
-        order = np.argsort(ends[:, -1], kind="stable")
-        self.suffixes, self.hashes = ends[order, -1], hashes[order]
-        self.patterns = [patterns[i] for i in order]
+    """Shift table and buckets of all patterns of one length, each a place in the benchmark's words."""
+
+    def __init__(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> None:
+        """``hashes`` of all words of the benchmark, and where the patterns start, which all differ."""
+        self.length, self.block = length, min(2, length)
+        blocks = _blocks(hashes, self.block)
+        places = length - self.block + 1
+        covered = np.zeros(len(hashes), bool)
+        for k in range(places):
+            covered[starts + k + self.block - 1] = True
+        self.bits = max(12, int(np.ceil(np.log2(16 * np.count_nonzero(covered)))))
+        self.shifts = np.full(1 << self.bits, places, np.min_scalar_type(places))
+        # Later places allow smaller shifts, so what is written last is the smallest.
+        for k in range(places):
+            self.shifts[self.cells(blocks[starts + k + self.block - 1])] = places - 1 - k
+        suffixes = blocks[starts + length - 1]
+        self.order = np.argsort(suffixes, kind="stable").astype(np.int32)
+        self.suffixes, self.starts = suffixes[self.order], starts[self.order]
 
     def cells(self, blocks: np.ndarray) -> np.ndarray:
         return (blocks >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def find(self, words: W.Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(last word, pattern) of each occurrence."""
+    def find(self, words: W.Words, hashes: np.ndarray, benchmark: W.Words, benchmark_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(last word, pattern) of each occurrence; patterns are numbered as they were given."""
         blocks = _blocks(hashes, self.block)
         first, stop = words.bounds[:-1] + self.length - 1, words.bounds[1:]
         lanes = np.maximum(-(-(stop - first) // LANE), 0)
@@ -71,11 +71,12 @@ class PatternTable:
         at, low, n = np.repeat(at, high - low), np.repeat(low, high - low), high - low
         pattern = low + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
         for back in range(self.length):
-            same = hashes[at - back] == self.hashes[pattern, -1 - back]
+            same = hashes[at - back] == benchmark_hashes[self.starts[pattern] + self.length - 1 - back]
             at, pattern = at[same], pattern[same]
-        same = [words.text(a - self.length + 1, a + 1) == self.patterns[p] for a, p in zip(at, pattern, strict=True)]
+        starts = self.starts[pattern]
+        same = [words.text(a - self.length + 1, a + 1) == benchmark.text(p, p + self.length) for a, p in zip(at, starts, strict=True)]
         same = np.array(same, bool)
-        return at[same], pattern[same]
+        return at[same], self.order[pattern[same]]
 
 
 def _blocks(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -86,38 +87,76 @@ def _blocks(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _codes(words: W.Words) -> np.ndarray:
+    """A number of each word; equal words, and no others, have equal numbers."""
+    lengths = words.ends - words.starts
+    ends = np.cumsum(lengths)
+    letters = words.data[np.repeat(words.starts - ends + lengths, lengths) + np.arange(lengths.sum())]
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    column = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return column.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A number of each run of ``size`` codes, by its start; equal runs, and no others, have equal numbers."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        codes = np.unique(codes[:-step] * (codes.max() + 1) + codes[step:], return_inverse=True)[1]
+        length += step
+    return codes
+
+
 class BenchmarkIndex:
-    """The patterns of benchmark items, by length, with the items that each belongs to."""
-
-    def __init__(self, items: list[tuple[str, str | None]], window: int = WINDOW) -> None:
-        found: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-            size = min(window, len(words))
-            for k in range(len(words) - size + 1 if words else 0):
-                found[size][" ".join(words[k : k + size]).encode()].add(item)
-        self.tables = [PatternTable(list(patterns)) for patterns in found.values()]
-        self.items = [[sorted(patterns[p]) for p in table.patterns] for table, patterns in zip(self.tables, found.values(), strict=True)]
+    """The patterns of benchmark items, by length, with the items that each belongs to.
+
+    All words are kept once, and patterns as places among them.
+    """
+
+    def __init__(self, items: pa.Table, window: int = WINDOW) -> None:
+        """``items`` has the string columns ``item`` and ``text``, without nulls."""
+        names = items["item"].combine_chunks().dictionary_encode()
+        self.names, item_of = names.dictionary.to_pylist(), names.indices.to_numpy()
+        parts, hashes, size = [], [np.zeros(0, np.uint64)], 0
+        for part in W.split(items["text"].combine_chunks(), W.ALPHANUMERIC):
+            hashes.append(part.hashes())
+            parts.append((part.data, part.starts + size, part.ends + size, part.counts))
+            size += len(part.data)
+        self.hashes = np.concatenate(hashes)
+        data, starts, ends, counts = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.uint8), *[np.zeros(0, np.int64)] * 3)
+        self.words = W.Words(0, data, starts, ends, np.concatenate([[0], np.cumsum(counts)]))
+        codes, lengths = _codes(self.words), np.minimum(counts, window)
+        self.tables, self.owners = [], []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            texts = np.flatnonzero(lengths == length)
+            n = counts[texts] - length + 1
+            at = np.repeat(self.words.bounds[texts] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            _, first, pattern = np.unique(_runs(codes, length)[at], return_index=True, return_inverse=True)
+            self.tables.append(PatternTable(self.hashes, at[first], length))
+            pairs = np.unique(pattern * len(self.names) + np.repeat(item_of[texts], n))
+            bounds = np.searchsorted(pairs, np.arange(len(first) + 1) * len(self.names))
+            self.owners.append((bounds, (pairs % len(self.names)).astype(np.int32)))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
         """(number of words, spans inside an occurrence, items that occur) of each text."""
         for words in W.split(texts, W.ALPHANUMERIC):
             hashes = words.hashes()
             inside = np.zeros(len(hashes) + 1, np.int64)
-            items: dict[int, set[str]] = defaultdict(set)
-            for table, owners in zip(self.tables, self.items, strict=True):
-                last, pattern = table.find(words, hashes)
+            items: dict[int, set[int]] = defaultdict(set)
+            for table, (bounds, owners) in zip(self.tables, self.owners, strict=True):
+                last, pattern = table.find(words, hashes, self.words, self.hashes)
                 np.add.at(inside, last - table.length + 1, 1)
                 np.add.at(inside, last + 1, -1)
-                for row, p in zip(np.searchsorted(words.bounds, last, "right") - 1, pattern, strict=True):
-                    items[int(row)].update(owners[p])
+                rows = np.searchsorted(words.bounds, last, "right") - 1
+                for row, p in np.unique(np.stack([rows, pattern]), axis=1).T.tolist():
+                    items[row].update(owners[bounds[p] : bounds[p + 1]].tolist())
             hit = np.concatenate([[False], np.cumsum(inside)[:-1] > 0, [False]])
             for row, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
                 spans = []
                 if row in items:
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[first + 1 : last + 1], [False]])))
                     spans = [(int(a), int(b)) for a, b in edges.reshape(-1, 2)]
-                yield int(last - first), spans, sorted(items[row]) if spans else []
+                yield int(last - first), spans, sorted(self.names[i] for i in items[row]) if spans else []
 
 
 def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -149,7 +188,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "te
     parts = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in own.collect()], window))
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(own.toArrow(), window))
 
         def search(batch: pa.RecordBatch, index=index) -> list[pa.Array]:
             counts, spans, found = zip(*index.value.search(batch.column(0)), strict=True) if batch.num_rows else ((), (), ())

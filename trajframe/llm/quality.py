@@ -95,20 +95,37 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _strength(rates: DataFrame, n: str, good: str, overall: float) -> float:
+def _strength(within: float, between: float, size: float) -> float:
     """How many documents the prior counts for: few if places differ more than chance makes them."""
-    spread = F.sum(F.col(n) * F.pow(F.col(good) / F.col(n) - overall, 2))
-    total, places, squares = rates.agg(F.sum(n), F.count(F.lit(1)), spread).first()
-    chance = overall * (1 - overall)
-    between = (squares - chance * places) / total
-    return min(max(chance / between - 1, 1.0), 1e6) if between > 0 else 1e6
+    return min(max(within * size / between, 1.0), 1e6) if between > 0 and size > 0 else 1e6
+
+
+def _priors(places: DataFrame, sites: DataFrame, overall: float) -> tuple[float, float]:
+    """How many documents a site's and a section's prior count for.
+
+    The spread of the scores is split into that inside sections, that of sections
+    around their own site, and that of sites around all documents.
+    """
+    rate, site_rate = F.col("good") / F.col("n"), F.col("site_good") / F.col("site_n")
+    n, sections, inside, around_site, squares = places.agg(
+        F.sum("n"), F.count(F.lit(1)), F.sum(F.col("squares") - F.col("good") * rate), F.sum(F.col("n") * F.pow(rate - site_rate, 2)), F.sum(F.pow("n", F.lit(2)))
+    ).first()
+    count, around_all, site_squares, shared = sites.agg(
+        F.count(F.lit(1)), F.sum(F.col("site_n") * F.pow(site_rate - overall, 2)), F.sum(F.pow("site_n", F.lit(2))), F.sum(F.col("section_squares") / F.col("site_n"))
+    ).first()
+    within = inside / (n - sections) if n > sections else overall * (1 - overall)
+    of_sections, of_sites = around_site - (sections - count) * within, around_all - (count - 1) * within
+    if of_sections > 0 and n > shared:
+        of_sites -= (shared - squares / n) * of_sections / (n - shared)
+    return _strength(within, of_sites, n - site_squares / n), _strength(within, of_sections, n - shared)
 
 
 def judge_quality(docs: DataFrame, model: ShapeClassifier, site_column: str, section_column: str, text_column: str = "text") -> DataFrame:
     """Add ``document_quality``, ``site_quality``, ``section_quality`` and ``quality``, each from 0 to 1.
 
     ``quality`` is the classifier's probability, moved by how much more or less
-    often documents of the same section are good than documents at large.
+    often the other documents of the same section are good than documents at
+    large.  A document says nothing about its own site and section.
 
     Null and empty texts are judged like any other by their shape.  Rows
     without a site, or without a section, form a site or section of their own.
@@ -120,20 +137,23 @@ def judge_quality(docs: DataFrame, model: ShapeClassifier, site_column: str, sec
 
     slim = docs.select(F.col(site_column).alias("site"), F.col(section_column).alias("section"), F.col(text_column).alias("text"))
     scored = with_columns(slim, ["text"], "good double", score)
-    sections = staged(scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")), "sections")
-    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
+    sections = scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"), F.sum(F.col("good") * F.col("good")).alias("squares"))
+    sections = staged(sections, "sections")
+    sites = sections.groupBy(F.col("site").alias("of site")).agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"), F.sum(F.pow("n", F.lit(2))).alias("section_squares"))
+    places = staged(sections.join(sites, F.col("site").eqNullSafe(F.col("of site"))), "places")
     n, good = sections.agg(F.sum("n"), F.sum("good")).first()
-    overall = min(max((good or 0) / n, 1e-6), 1 - 1e-6) if n else 0.5
-    for_site = _strength(sites, "site_n", "site_good", overall) if n else 1.0
-    for_section = _strength(sections, "n", "good", overall) if n else 1.0
-    sites = sites.select(F.col("site").alias("of site"), ((F.col("site_good") + for_site * overall) / (F.col("site_n") + for_site)).alias("site_quality"))
-    places = sections.join(sites, F.col("site").eqNullSafe(F.col("of site"))).select(
-        "of site",
-        F.col("section").alias("of section"),
-        "site_quality",
-        ((F.col("good") + for_section * F.col("site_quality")) / (F.col("n") + for_section)).alias("section_quality"),
-    )
+    overall = good / n if n else 0.5
+    for_site, for_section = _priors(places, sites, overall) if n else (1.0, 1.0)
+
     judged = with_columns(docs.drop("site_quality", "section_quality"), [text_column], "document_quality double", score)
-    judged = judged.join(staged(places, "places"), F.col(site_column).eqNullSafe(F.col("of site")) & F.col(section_column).eqNullSafe(F.col("of section")), "left")
+    places = places.select("of site", F.col("section").alias("of section"), *[F.col(c).alias(f"of {c}") for c in ("n", "good", "site_n", "site_good")])
+    judged = judged.join(places, F.col(site_column).eqNullSafe(F.col("of site")) & F.col(section_column).eqNullSafe(F.col("of section")), "left")
+
+    def others(good: str, n: str, strength: float, prior: Column) -> Column:
+        rate = (F.col(good) - F.col("document_quality") + strength * prior) / (F.col(n) - 1 + strength)
+        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
+
+    judged = judged.withColumn("site_quality", others("of site_good", "of site_n", for_site, F.lit(overall)))
+    judged = judged.withColumn("section_quality", others("of good", "of n", for_section, F.col("site_quality")))
     odds = _odds(F.col("document_quality")) + _odds(F.col("section_quality")) - _odds(F.lit(overall))
-    return judged.drop("of site", "of section").withColumn("quality", 1 / (1 + F.exp(-odds)))
+    return judged.drop(*places.columns).withColumn("quality", 1 / (1 + F.exp(-odds)))
