@@ -8,6 +8,7 @@ import brute
 import pytest
 from conftest import data_dir
 
+from trajframe.operators import displacement
 from trajframe.plans import jobs
 
 FOLDER = "sf0.01"
@@ -271,6 +272,47 @@ def test_msd(spark, af):
         assert close(got[k][0], s / n) and got[k][1] == len(fs)
 
 
+def moved_since(frames):
+    """Each atom's distance from the frame before, which may be many ids away."""
+    out = {}
+    for run, f in frames:
+        before = max((g for r, g in frames if r == run and g < f), default=None)
+        if before is not None:
+            for a, r in frames[run, f].items():
+                out[run, f, a] = (before, math.dist(map(float, r[6:9]), map(float, frames[run, before][a][6:9])))
+    return out
+
+
+def test_displacement(spark, af):
+    got = {(r.run_id, r.frame_id, r.atom_id): (r.prev_frame_id, r.displacement) for r in jobs.displacement_per_frame(spark, data_dir(FOLDER)).collect()}
+    expected = moved_since(af[1])
+    assert set(got) == set(expected)
+    assert all(got[k][0] == before and close(got[k][1], d) for k, (before, d) in expected.items())
+
+
+@pytest.mark.parametrize("ids", [range(12), [1, 2, 9, 10, 11, 40], [5]])
+def test_displacement_across_blocks(spark, monkeypatch, ids):
+    monkeypatch.setattr(displacement, "BLOCK_FRAMES", 3)
+    monkeypatch.setattr(displacement, "CHUNK_ATOMS", 2)
+
+    def place(f, a):
+        return [float((f * f * a + k * f) % 17) for k in range(3)]
+
+    rows = [("r", f, [x for a in range(1, 6) for x in place(f, a)]) for f in ids]
+    table = spark.createDataFrame(rows, "run_id string, frame_id long, coordinates array<float>")
+    frames = {("r", f): {a: [0] * 6 + place(f, a) for a in range(1, 6)} for f in ids}
+    got = {(r.run_id, r.frame_id, r.atom_id): (r.prev_frame_id, r.displacement) for r in displacement.displacement_per_frame(table).collect()}
+    expected = moved_since(frames)
+    assert got.keys() == expected.keys() and all(got[k] == pytest.approx(expected[k]) for k in got)
+    squares = {}
+    for lag in range(1, 8):
+        pairs = [(f, f - lag) for f in ids if f - lag in ids]
+        if pairs:
+            squares[lag] = (sum(math.dist(place(f, a), place(g, a)) ** 2 for f, g in pairs for a in range(1, 6)) / len(pairs) / 5, len(pairs))
+    got = {r.lag: (r.msd, r.n_pairs) for r in displacement.mean_squared_displacement(table, max_lag=7).collect()}
+    assert got.keys() == squares.keys() and all(got[k] == pytest.approx(squares[k]) for k in got)
+
+
 def _min_image(delta, box):
     return [dl - b * round(dl / b) for dl, b in zip(delta, box)]
 

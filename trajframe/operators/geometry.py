@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from trajframe.session import bounded_broadcast
 
-# Frame lags of the mean squared displacement.
-MSD_MAX_LAG = 10
-
 
 def _d(c: str) -> Column:
     return F.col(c).cast("double")
@@ -206,52 +203,6 @@ def center_of_mass(atom_frames: DataFrame, run_masses: DataFrame) -> DataFrame:
     return m.select("run_id", "frame_id", *[(F.col(f"w{c}") / F.col("total")).alias(c) for c in "xyz"])
 
 
-def displacement_per_frame(atom_frames: DataFrame) -> DataFrame:
-    """Distance each atom moved since its run's previous valid frame."""
-    w = Window.partitionBy("run_id", "atom_id").orderBy("frame_id")
-    prev = {f"p{c}": F.lag(_d(c)).over(w) for c in "xyz"}
-    j = atom_frames.withColumns({"prev_frame_id": F.lag("frame_id").over(w), **prev})
-    disp = F.sqrt(sum((_d(c) - F.col(f"p{c}")) * (_d(c) - F.col(f"p{c}")) for c in "xyz"))
-    return j.filter(F.col("prev_frame_id").isNotNull()).select(
-        "run_id", "frame_id", "atom_id", "prev_frame_id", disp.alias("displacement")
-    )
-
-
-def mean_squared_displacement(atom_frames: DataFrame, max_lag: int = MSD_MAX_LAG) -> DataFrame:
-    """Mean squared displacement per run and frame lag 1..``max_lag``.
-
-    Frame ids of one atom strictly increase, so every frame within
-    ``max_lag`` ids before a frame is among its ``max_lag`` preceding rows: a
-    bounded sliding window collects them, and no self-join multiplies the
-    table.
-    """
-    w = Window.partitionBy("run_id", "atom_id").orderBy("frame_id").rowsBetween(-max_lag, -1)
-    earlier = F.collect_list(F.struct("frame_id", *[_d(c).alias(c) for c in "xyz"])).over(w)
-    j = atom_frames.select("run_id", "atom_id", "frame_id", *[_d(c).alias(c) for c in "xyz"]).withColumn(
-        "earlier", earlier
-    )
-    pairs = j.select(
-        "run_id",
-        "frame_id",
-        F.inline(
-            F.transform(
-                "earlier",
-                lambda e: F.struct(
-                    (F.col("frame_id") - e["frame_id"]).alias("lag"),
-                    (
-                        (F.col("x") - e["x"]) * (F.col("x") - e["x"])
-                        + (F.col("y") - e["y"]) * (F.col("y") - e["y"])
-                        + (F.col("z") - e["z"]) * (F.col("z") - e["z"])
-                    ).alias("sq"),
-                ),
-            )
-        ),
-    ).filter(F.col("lag") <= max_lag)
-    return pairs.groupBy("run_id", "lag").agg(
-        F.avg("sq").alias("msd"), F.countDistinct("frame_id").alias("n_pairs")
-    ).select("run_id", F.col("lag").cast("long"), "msd", F.col("n_pairs").cast("long"))
-
-
 def wrap_into_box(atom_frames: DataFrame) -> DataFrame:
     """Shift every atom into its frame's primary box [0, edge).
 

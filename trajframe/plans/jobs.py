@@ -18,6 +18,7 @@ from trajframe.operators import atom_frames as af
 from trajframe.operators import backbone as bb
 from trajframe.operators import catalog as cat
 from trajframe.operators import contacts as con
+from trajframe.operators import displacement as dis
 from trajframe.operators import geometry as geo
 from trajframe.operators import motions as mot
 from trajframe.operators import pdb
@@ -307,12 +308,12 @@ def center_of_mass_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def displacement_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance each atom moved since the previous valid frame."""
-    return geo.displacement_per_frame(open_lab(spark, base_dir).atom_frames())
+    return dis.displacement_per_frame(open_lab(spark, base_dir).valid_frames())
 
 
 def mean_squared_displacement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared displacement per run and frame lag 1 to 10."""
-    return geo.mean_squared_displacement(open_lab(spark, base_dir).atom_frames())
+    return dis.mean_squared_displacement(open_lab(spark, base_dir).valid_frames())
 
 
 def wrap_into_box(spark: SparkSession, base_dir: str) -> DataFrame:
