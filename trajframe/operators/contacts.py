@@ -17,10 +17,15 @@ without a box use plain cells and straight-line distances.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trajframe.operators.frame_arrays import beside_frames, close_pairs, lists, points
 from trajframe.session import bounded_broadcast
 
 CONTACT_CUTOFF = 8.0
@@ -174,29 +179,46 @@ def native_contact_fraction(atom_frames: DataFrame, cutoff: float = CONTACT_CUTO
     )
 
 
-def residue_contact_frequency(atom_frames: DataFrame, cutoff: float = RESIDUE_CONTACT_CUTOFF) -> DataFrame:
+def _count_pairs(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], names: tuple[str, str]) -> DataFrame:
+    """``run_id``, two ids and ``n_frames``: in how many frames ``find`` gives that pair of ids.
+
+    ``rows`` has a ``run_id`` and lists, which ``find`` gets for each frame.  Pairs are
+    counted where their frames are, so only counts are shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = defaultdict(list)
+            for run, *frame in zip(batch.column(0).to_pylist(), *map(lists, batch.columns[1:]), strict=True):
+                first, second = find(*frame)
+                found[run].append(np.unique((first << 32) | second))
+            for run, pairs in found.items():
+                pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+                columns = [np.full(len(pair), run), pair >> 32, pair & 0xFFFFFFFF, n]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["run_id", *names, "n_frames"])
+
+    counts = rows.mapInArrow(count, f"run_id long, {names[0]} long, {names[1]} long, n_frames long")
+    return counts.groupBy("run_id", *names).agg(F.sum("n_frames").alias("n_frames"))
+
+
+def _with_share(counts: DataFrame, frames: DataFrame, count: str, share: str) -> DataFrame:
+    """``counts`` with their number of frames named ``count``, and its ``share`` of the run's frames."""
+    totals = frames.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"))
+    rows = counts.withColumnRenamed("n_frames", count).join(F.broadcast(totals), "run_id")
+    return rows.withColumn(share, F.col(count) / F.col("total")).drop("total")
+
+
+def residue_contact_frequency(frames: DataFrame, topology: DataFrame, cutoff: float = RESIDUE_CONTACT_CUTOFF) -> DataFrame:
     """Share of a run's valid frames in which each pair of non-water residues touch."""
-    heavy = atom_frames.filter(F.col("residue_name") != WATER_RESIDUE).select(
-        "run_id", "frame_id", "atom_id", "residue_id", "x", "y", "z"
-    )
-    pairs = neighbour_pairs(heavy, heavy, cutoff, ["run_id", "frame_id"], same_set=True).filter(
-        F.col("residue_id_a") != F.col("residue_id_b")
-    )
-    touching = pairs.select(
-        "run_id",
-        "frame_id",
-        F.least("residue_id_a", "residue_id_b").alias("residue_a"),
-        F.greatest("residue_id_a", "residue_id_b").alias("residue_b"),
-    ).distinct()
-    counts = touching.groupBy("run_id", "residue_a", "residue_b").agg(F.count(F.lit(1)).alias("frames_in_contact"))
-    n_frames = atom_frames.groupBy("run_id").agg(F.countDistinct("frame_id").alias("n_frames"))
-    return counts.join(F.broadcast(n_frames), "run_id").select(
-        "run_id",
-        "residue_a",
-        "residue_b",
-        "frames_in_contact",
-        (F.col("frames_in_contact") / F.col("n_frames")).alias("fraction"),
-    )
+    atoms = topology.filter(F.col("residue_name") != WATER_RESIDUE).select("system_id", "atom_id", "residue_id")
+    rows = beside_frames(frames, atoms, "atom_id", ["run_id"]).select("run_id", "coordinates", "items.atom_id", "items.residue_id")
+
+    def touching(coordinates: np.ndarray, atom: np.ndarray, residue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        i, j = close_pairs(points(coordinates, atom), cutoff)
+        once = residue[i] < residue[j]
+        return residue[i[once]], residue[j[once]]
+
+    return _with_share(_count_pairs(rows, touching, ("residue_a", "residue_b")), frames, "frames_in_contact", "fraction")
 
 
 def _boxed(atom_frames: DataFrame) -> DataFrame:
