@@ -39,3 +39,21 @@ def test_residue_contacts(spark):
     out = con.residue_contact_frequency(rows, topology)
     assert not makes_atom_rows(out)
     assert {tuple(r) for r in out.collect()} == {(*pair, n, n / 40) for pair, n in want.items()}
+
+
+def test_hydrogen_bonds(spark):
+    frames, rows, topology = made_up_lab(spark, 2)
+    want = Counter()
+    for run, _, system, xyz in frames:
+        bonds = set()
+        for donor, hydrogen in [(1, 2), (1, 3), (6, 7)] if system == 1 else []:
+            for acceptor in {1, 4, 6, 8} - {donor}:
+                d, h, a = at(xyz, donor), at(xyz, hydrogen), at(xyz, acceptor)
+                u, v = [p - q for p, q in zip(d, h)], [p - q for p, q in zip(a, h)]
+                size = math.hypot(*u) * math.hypot(*v)
+                if math.dist(d, a) <= 3.5 and size and sum(p * q for p, q in zip(u, v)) / size < math.cos(math.radians(135)):
+                    bonds.add((run, donor, acceptor))
+        want.update(bonds)
+    out = con.hydrogen_bond_occupancy(rows, topology)
+    assert want and not makes_atom_rows(out)
+    assert {tuple(r) for r in out.collect()} == {(*pair, n, n / 40) for pair, n in want.items()}

@@ -303,59 +303,57 @@ HBOND_MIN_ANGLE = 135.0
 POLAR_ELEMENTS = ["N", "O"]
 
 
-def hydrogen_owners(run_topology: DataFrame) -> DataFrame:
+def hydrogen_owners(topology: DataFrame) -> DataFrame:
     """Each hydrogen's heavy atom: the nearest preceding non-H atom of its residue.
 
     Topologies list a heavy atom's hydrogens right after it, so the owner is
     found per residue on the topology (small), never on frames.
     """
-    t = run_topology.withColumn("is_h", F.col("atom_name").startswith("H"))
+    t = topology.withColumn("is_h", F.col("atom_name").startswith("H"))
     w = (
-        Window.partitionBy("run_id", "residue_id")
+        Window.partitionBy("system_id", "residue_id")
         .orderBy("atom_id")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     t = t.withColumn("owner", F.max(F.when(~F.col("is_h"), F.col("atom_id"))).over(w))
     return t.filter(F.col("is_h") & F.col("owner").isNotNull()).select(
-        "run_id", F.col("atom_id").alias("hydrogen"), F.col("owner").alias("donor")
+        "system_id", "atom_id", "residue_id", F.col("owner").alias("donor")
     )
 
 
-def hydrogen_bond_occupancy(atom_frames: DataFrame, run_topology: DataFrame) -> DataFrame:
+def hydrogen_bond_occupancy(frames: DataFrame, topology: DataFrame) -> DataFrame:
     """Share of valid frames in which each donor-acceptor pair is hydrogen bonded.
 
     Donors are N or O atoms carrying a hydrogen; acceptors are N or O atoms of
     another residue.  A pair is bonded in a frame when the donor and acceptor
     are within ``HBOND_DISTANCE`` and, for at least one of the donor's
     hydrogens, the donor-H...acceptor angle is at least ``HBOND_MIN_ANGLE``.
-    Candidate pairs come from the cell-list search; hydrogens are joined by
-    ``(run, frame, hydrogen)``.  Returns ``run_id, donor, acceptor,
-    frames_bonded, occupancy``.
+    Returns ``run_id, donor, acceptor, frames_bonded, occupancy``.
     """
-    owners = bounded_broadcast(hydrogen_owners(run_topology))
-    polar = atom_frames.filter(F.substring("atom_name", 1, 1).isin(POLAR_ELEMENTS)).select(
-        "run_id", "frame_id", "atom_id", "residue_id", "x", "y", "z"
-    )
-    donors = polar.join(owners.select("run_id", F.col("donor").alias("atom_id")).distinct(), ["run_id", "atom_id"])
-    pairs = neighbour_pairs(donors, polar, HBOND_DISTANCE, ["run_id", "frame_id"]).filter(
-        (F.col("atom_id_a") != F.col("atom_id_b")) & (F.col("residue_id_a") != F.col("residue_id_b"))
-    )
-    hyd = atom_frames.select(
-        "run_id", "frame_id", F.col("atom_id").alias("hydrogen"), *[_d(c).alias(f"h{c}") for c in "xyz"]
-    ).join(owners, ["run_id", "hydrogen"])
-    with_h = pairs.join(hyd, (pairs.run_id == hyd.run_id) & (pairs.frame_id == hyd.frame_id) & (pairs.atom_id_a == hyd.donor)).drop(
-        hyd.run_id, hyd.frame_id
-    )
-    u = [_d(f"{c}_a") - F.col(f"h{c}") for c in "xyz"]
-    v = [_d(f"{c}_b") - F.col(f"h{c}") for c in "xyz"]
-    dot = u[0] * v[0] + u[1] * v[1] + u[2] * v[2]
-    cross = [u[1] * v[2] - u[2] * v[1], u[2] * v[0] - u[0] * v[2], u[0] * v[1] - u[1] * v[0]]
-    angle = F.degrees(F.atan2(F.sqrt(sum(c * c for c in cross)), dot))
-    bonded = with_h.filter(angle >= F.lit(HBOND_MIN_ANGLE)).select(
-        "run_id", "frame_id", F.col("atom_id_a").alias("donor"), F.col("atom_id_b").alias("acceptor")
-    ).distinct()
-    n_frames = atom_frames.groupBy("run_id").agg(F.countDistinct("frame_id").alias("n_frames"))
-    counts = bonded.groupBy("run_id", "donor", "acceptor").agg(F.count(F.lit(1)).alias("frames_bonded"))
-    return counts.join(F.broadcast(n_frames), "run_id").select(
-        "run_id", "donor", "acceptor", "frames_bonded", (F.col("frames_bonded") / F.col("n_frames")).alias("occupancy")
-    )
+    polar = topology.filter(F.substring("atom_name", 1, 1).isin(POLAR_ELEMENTS))
+    # An N or O atom has donor 0, a hydrogen the atom that carries it.
+    atoms = polar.select("system_id", "atom_id", "residue_id", F.lit(0).cast("long").alias("donor")).unionByName(hydrogen_owners(topology))
+    rows = beside_frames(frames, atoms, "atom_id", ["run_id"])
+    rows = rows.select("run_id", "coordinates", "items.atom_id", "items.residue_id", "items.donor")
+
+    def bonded(coordinates: np.ndarray, atom: np.ndarray, residue: np.ndarray, donor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        heavy, residue = atom[donor == 0], residue[donor == 0]
+        hydrogen, owner = atom[donor > 0], donor[donor > 0]
+        if not len(heavy) or not len(hydrogen):
+            return heavy[:0], heavy[:0]
+        order = np.argsort(owner, kind="stable")
+        hydrogen, owner = hydrogen[order], owner[order]
+        at = points(coordinates, heavy)
+        i, j = close_pairs(at, HBOND_DISTANCE)
+        other = residue[i] != residue[j]
+        i, j = i[other], j[other]
+        first = np.searchsorted(owner, heavy[i], "left")
+        n = np.searchsorted(owner, heavy[i], "right") - first
+        own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        i, j, h = np.repeat(i, n), np.repeat(j, n), points(coordinates, hydrogen[own])
+        u, v = at[i] - h, at[j] - h
+        angle = np.degrees(np.arctan2(np.linalg.norm(np.cross(u, v), axis=1), (u * v).sum(axis=1)))
+        straight = angle >= HBOND_MIN_ANGLE
+        return heavy[i[straight]], heavy[j[straight]]
+
+    return _with_share(_count_pairs(rows, bonded, ("donor", "acceptor")), frames, "frames_bonded", "occupancy")
