@@ -95,3 +95,21 @@ def test_crash_detection_and_arrivals(spark, lab):
         hour = r.arrived_at.replace(minute=0, second=0, microsecond=0)
         expected[(r.run_id, hour)] = expected.get((r.run_id, hour), 0) + 1
     assert {(r.run_id, r.window_start): r.n_frames for r in counts.collect()} == expected
+
+
+@pytest.fixture(scope="module")
+def lab_in_parts(lab):
+    """The same lab, with its frames in a folder of files instead of one file."""
+    landing, paths = landing_files(lab.base_dir, 2)
+    os.mkdir(f"{landing}/trajectory_frames.parquet")
+    for path, part in paths:
+        pq.write_table(part, f"{landing}/trajectory_frames.parquet/{os.path.basename(path)}")
+    for table in ("md_systems", "topology_lines", "md_runs", "analysis_requests"):
+        os.symlink(f"{lab.base_dir}/{table}.parquet", f"{landing}/{table}.parquet")
+    return landing
+
+
+def test_ingest_of_frames_in_parts(spark, lab, lab_in_parts):
+    cols = ["run_id", "frame_id", "atom_id", "x", "y", "z"]
+    got = jobs.incremental_frame_ingest(spark, lab_in_parts)
+    assert rows(got, cols) == rows(jobs.ingest_trajectory(spark, lab.base_dir), cols)
