@@ -113,3 +113,8 @@ def test_ingest_of_frames_in_parts(spark, lab, lab_in_parts):
     cols = ["run_id", "frame_id", "atom_id", "x", "y", "z"]
     got = jobs.incremental_frame_ingest(spark, lab_in_parts)
     assert rows(got, cols) == rows(jobs.ingest_trajectory(spark, lab.base_dir), cols)
+
+
+def test_arrivals_of_frames_in_parts(spark, lab, lab_in_parts):
+    cols = ["run_id", "window_start", "n_frames"]
+    assert rows(jobs.stream_arrival_counts(spark, lab_in_parts), cols) == rows(jobs.stream_arrival_counts(spark, lab.base_dir), cols)
