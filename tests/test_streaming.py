@@ -118,3 +118,8 @@ def test_ingest_of_frames_in_parts(spark, lab, lab_in_parts):
 def test_arrivals_of_frames_in_parts(spark, lab, lab_in_parts):
     cols = ["run_id", "window_start", "n_frames"]
     assert rows(jobs.stream_arrival_counts(spark, lab_in_parts), cols) == rows(jobs.stream_arrival_counts(spark, lab.base_dir), cols)
+
+
+def test_crashes_of_frames_in_parts(spark, lab, lab_in_parts):
+    cols = ["run_id", "first_broken_frame", "reason", "detected_at"]
+    assert rows(jobs.stream_crash_detection(spark, lab_in_parts), cols) == rows(jobs.stream_crash_detection(spark, lab.base_dir), cols)
