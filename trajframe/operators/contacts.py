@@ -1,6 +1,9 @@
 """Neighbour searches: contacts, coordination shells and radial distributions.
 
-All pair searches use a cell list expressed as an equi-join.  Space is cut
+Residue contacts and hydrogen bonds are found on whole frames, each where it is
+read, and only counts of pairs are shuffled.
+
+The other searches use a cell list expressed as an equi-join.  Space is cut
 into cubic cells at least one cutoff wide; each atom of the left side is
 copied into its own and the 26 neighbouring cells, each atom of the right
 side stays in its own, and the two sides are joined on ``(run, frame,
