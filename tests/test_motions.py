@@ -6,6 +6,7 @@ import brute
 import numpy as np
 from conftest import data_dir
 
+from trajframe.operators import motions
 from trajframe.plans import jobs
 
 
@@ -56,3 +57,18 @@ def test_kmeans_is_a_fixed_point(spark):
         for i in range(len(fs)):
             dist = {c: ((x[i] - m) ** 2).sum() for c, m in centres.items()}
             assert dist[labels[i]] <= min(dist.values()) + 1e-6
+
+
+def test_components_of_few_and_many_atoms_agree_with_numpy(spark, monkeypatch):
+    """Random positions: the run with more atoms is iterated, the other summed over blocks of frames."""
+    monkeypatch.setattr(motions, "DENSE_ATOMS", 2)
+    monkeypatch.setattr(motions, "DENSE_FRAMES", 7)
+    at = {run: np.random.default_rng(run).normal(50, [1, 2, 3], (20, run, 3)) for run in (2, 3)}
+    rows = [(run, f, a + 1, "CA", *map(float, xyz)) for run, frames in at.items() for f, frame in enumerate(frames) for a, xyz in enumerate(frame)]
+    found = motions.pca_ca_motions(spark.createDataFrame(rows, "run_id long, frame_id long, atom_id long, atom_name string, x double, y double, z double"))
+    found = {(r.run_id, r.component): (r.variance, r.fraction) for r in found.collect()}
+    assert len(found) == 6
+    for run, frames in at.items():
+        values = np.linalg.eigvalsh(np.cov(frames.reshape(20, -1).T, bias=True))[::-1]
+        for k in range(3):
+            assert np.allclose(found[run, k + 1], (values[k], values[k] / values.sum()), rtol=1e-6)

@@ -1,11 +1,11 @@
 """Collective motions of CA atoms: principal components and conformational clusters.
 
 A run's trajectory is a matrix with one row per valid frame and one column per
-CA coordinate.  Neither the covariance matrix (columns x columns) nor the
-frame Gram matrix (frames x frames) is ever formed: that would pair every
-coordinate, or every frame, with every other.  Instead:
+CA coordinate.
 
-* **PCA** uses block subspace iteration.  Each round multiplies the centred
+* **PCA** of up to ``DENSE_ATOMS`` atoms sums the covariance matrix (columns x columns)
+  over blocks of frames, in one pass.  For larger runs, where that
+  would pair too many coordinates, it uses block subspace iteration.  Each round multiplies the centred
   data by a thin block ``Q`` (a broadcast-sized table, one row per CA
   coordinate) and back again — two joins and two aggregations over the CA
   rows — and a pandas step per run orthonormalises the thin result and reads
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ BLOCK = 12
 MAX_ROUNDS = 200
 TOLERANCE = 1e-10
 KMEANS_K = 3
+#: CA atoms up to which a run's covariance matrix is formed, and the frames that one task sums.
+DENSE_ATOMS, DENSE_FRAMES = 256, 2048
 
 
 def ca_coordinates(atom_frames: DataFrame) -> DataFrame:
@@ -94,8 +97,51 @@ def _block_times(xc: DataFrame, q: DataFrame) -> DataFrame:
     )
 
 
+def _block_covariance(rows: pa.Table) -> pa.Table:
+    """Number, mean and summed outer products about that mean of a block of frames."""
+    frame, atom = rows["frame_id"].to_numpy(), rows["atom_id"].to_numpy()
+    at = np.stack([rows[a].to_numpy() for a in AXES], axis=1)[np.lexsort((atom, frame))]
+    n = len(np.unique(frame))
+    at = at.reshape(n, -1).astype(float)
+    mean = at.mean(axis=0)
+    return pa.table({"run_id": rows["run_id"][:1], "n": [n], "mean": [mean], "products": [((at - mean).T @ (at - mean)).ravel()]})
+
+
+def _dense_components(atom_frames: DataFrame, n_components: int) -> DataFrame:
+    """Leading components from each run's covariance matrix, for runs of few atoms."""
+
+    def components(blocks: pa.Table) -> pa.Table:
+        n = blocks["n"].to_numpy()
+        means = np.stack(blocks["mean"].to_numpy())
+        away = means - n @ means / n.sum()
+        products = (away * n[:, None]).T @ away
+        for block in blocks["products"]:
+            products += block.values.to_numpy().reshape(products.shape)
+        covariance = products / n.sum()
+        values = np.linalg.eigvalsh(covariance)[::-1][: n_components if n.sum() > 1 else 0]
+        trace = np.trace(covariance)
+        columns = [np.full(len(values), blocks["run_id"][0].as_py()), np.arange(1, len(values) + 1, dtype=np.int32), values]
+        return pa.table([*columns, values / trace if trace > 0 else np.zeros(len(values))], names=["run_id", "component", "variance", "fraction"])
+
+    block = F.floor(F.col("frame_id") / DENSE_FRAMES)
+    sums = atom_frames.groupBy("run_id", block.alias("block")).applyInArrow(
+        _block_covariance, "run_id long, n long, mean array<double>, products array<double>"
+    )
+    return sums.groupBy("run_id").applyInArrow(components, "run_id long, component int, variance double, fraction double")
+
+
 def pca_ca_motions(atom_frames: DataFrame, n_components: int = N_COMPONENTS) -> DataFrame:
     """Variance along the leading principal components of CA motion per run."""
+    ca = atom_frames.filter(F.col("atom_name") == "CA").select("run_id", "frame_id", "atom_id", "atom_name", *AXES).persist()
+    large = ca.groupBy("run_id").agg(F.count_distinct("atom_id").alias("n")).filter(F.col("n") > DENSE_ATOMS).select("run_id")
+    if large.isEmpty():
+        return _dense_components(ca, n_components)
+    few = _dense_components(ca.join(large, "run_id", "left_anti"), n_components)
+    return few.unionByName(_iterated_components(ca.join(large, "run_id", "left_semi"), n_components))
+
+
+def _iterated_components(atom_frames: DataFrame, n_components: int) -> DataFrame:
+    """Leading components by block subspace iteration, which forms no covariance matrix."""
     spark = atom_frames.sparkSession
     ensure_checkpoint_dir(spark)
     xc, _ = _centred(ca_coordinates(atom_frames))
