@@ -171,6 +171,7 @@ def test_pdb_requests_over_selected_atoms(spark):
     got = sorted(map(tuple, narrow.collect()))
     assert len({r[0] for r in got}) >= 3
     assert got == sorted(map(tuple, full.collect()))
+    assert got == sorted(map(tuple, rq.generate_pdb_from_frames(lab.valid_frames(), checked, lab.topology).collect()))
 
 
 def test_minimum_image_distances(spark, af, boxes):
