@@ -34,3 +34,22 @@ def test_request_in_many_partitions_gets_one_file(spark):
     for name in "ab":
         assert len([f for f in os.listdir(f"{root}/out/{name}/parquet") if f.endswith(".parquet")]) == 1
         assert spark.read.parquet(f"{root}/out/{name}/parquet").count() == 20
+
+
+def test_frames_are_written_without_a_process_for_each_file(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="frames-"), "text")
+    rows = [(run, frame, n, None if n == 1 else f"é {run} {frame} {n}") for run in (1, None) for frame in range(3) for n in range(7)]
+    lines = spark.createDataFrame(rows, "run_id long, frame_id long, line_no long, line string").orderBy(F.desc("line_no"))
+    records = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        sinks.write_text_per_frame(lines, out, ["run_id", "frame_id"])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", records)
+    for run in (1, None):
+        for frame in range(3):
+            folder = f"{out}/run_id={run or '__HIVE_DEFAULT_PARTITION__'}/frame_id={frame}"
+            # Hadoop, which starts a process for every file, would leave a checksum beside each.
+            assert os.listdir(folder) == ["part-00000.txt"]
+            with open(f"{folder}/part-00000.txt", encoding="utf-8") as file:
+                assert file.read() == "".join("\n" if n == 1 else f"é {run} {frame} {n}\n" for n in range(7))
