@@ -1,7 +1,7 @@
 """Neighbour searches: contacts, coordination shells and radial distributions.
 
-Residue contacts and hydrogen bonds are found on whole frames, each where it is
-read, and only counts of pairs are shuffled.
+Residue contacts, hydrogen bonds and radial distributions are found on whole frames,
+each where it is read, and only counts of pairs are shuffled.
 
 The other searches use a cell list expressed as an equi-join.  Space is cut
 into cubic cells at least one cutoff wide; each atom of the left side is
@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ RESIDUE_CONTACT_CUTOFF = 4.0
 ION_SHELL_CUTOFF = 3.5
 RDF_BIN_WIDTH = 0.1
 RDF_BINS = 100
+# Pairs of points, about, whose distances are taken together.
+PORTION_PAIRS = 1 << 20
 # Atom names of monatomic ions.
 ION_NAMES = ["Na+", "Cl-", "K+"]
 WATER_RESIDUE = "WAT"
@@ -250,51 +253,71 @@ def ion_water_coordination(atom_frames: DataFrame, cutoff: float = ION_SHELL_CUT
     )
 
 
-def radial_distribution_water(
-    atom_frames: DataFrame, bin_width: float = RDF_BIN_WIDTH, n_bins: int = RDF_BINS
-) -> DataFrame:
+def periodic_distances(at: np.ndarray, box: np.ndarray, reach: float) -> Iterator[np.ndarray]:
+    """Minimum-image distances below ``reach`` of all pairs of points in a periodic box, in portions.
+
+    The box is cut into cells of at least ``reach``, and points only meet those of cells next to their own.
+    """
+    cells = np.maximum(1, np.floor(box / reach)).astype(np.int64)
+    cell = np.minimum(((at - box * np.floor(at / box)) / (box / cells)).astype(np.int64), cells - 1)
+    if cells.max() <= 2:  # All cells touch.
+        cell, cells = cell * 0, np.ones(3, np.int64)
+    key = np.ravel_multi_index(cell.T, cells)
+    order = np.argsort(key, kind="stable")
+    at, cell, key = at[order], cell[order], key[order]
+    for step in product(*[sorted({-1 % n, 0, 1 % n}) for n in cells.tolist()]):
+        other = np.ravel_multi_index(((cell + step) % cells).T, cells)
+        # Each pair once: a point meets only those that come after it.
+        first = np.maximum(np.searchsorted(key, other, "left"), np.arange(1, len(at) + 1))
+        n = np.maximum(np.searchsorted(key, other, "right") - first, 0)
+        ends = np.cumsum(n)
+        for rows in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // PORTION_PAIRS)) + 1):
+            i = np.repeat(rows, n[rows])
+            j = np.arange(len(i)) + np.repeat(first[rows] - np.cumsum(n[rows]) + n[rows], n[rows])
+            away = at[j] - at[i]
+            away -= box * np.rint(away / box)
+            distance = np.sqrt((away * away).sum(axis=1))
+            yield distance[distance < reach]
+
+
+def radial_distribution_water(frames: DataFrame, topology: DataFrame, bin_width: float = RDF_BIN_WIDTH, n_bins: int = RDF_BINS) -> DataFrame:
     """Radial distribution of water-oxygen pairs per run under minimum image.
 
     ``g`` for bin ``k`` is the mean over the run's boxed valid frames of
     ``count_k / (N (N - 1) / 2 * shell_k / V)``; frames where a bin is empty
     contribute zero, so the mean is a sum over pairs divided by the frame count.
+    ``frames`` has a row per valid frame with its ``cell_lengths``.  Pairs are
+    counted where their frame is read, and only a run's sums are shuffled.
     """
-    r_max = bin_width * n_bins
-    af = _boxed(atom_frames).filter(
-        F.col("box_a").isNotNull() & F.col("box_b").isNotNull() & F.col("box_c").isNotNull()
-    )
-    waters = af.filter(is_water_oxygen())
-    cols = ["run_id", "frame_id", "atom_id", "x", "y", "z", "box_a", "box_b", "box_c"]
-    per_frame = waters.groupBy("run_id", "frame_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(F.col("box_a") * F.col("box_b") * F.col("box_c")).alias("volume"),
-    )
-    runs = per_frame.groupBy("run_id").agg(F.max("n").alias("n_water"), F.count(F.lit(1)).alias("n_frames")).filter(
-        F.col("n_water") >= 2
-    )
-    w = waters.select(*cols)
-    pairs = neighbour_pairs(w, w, r_max, ["run_id", "frame_id"], periodic=True, same_set=True, strict=True)
-    binned = pairs.select(
-        "run_id", "frame_id", F.floor(F.col("distance") / F.lit(bin_width)).cast("int").alias("bin")
-    ).filter(F.col("bin") < n_bins)
-    weighted = (
-        binned.groupBy("run_id", "frame_id", "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .join(per_frame.select("run_id", "frame_id", "volume"), ["run_id", "frame_id"])
-        .groupBy("run_id", "bin")
-        .agg(F.sum(F.col("count") * F.col("volume")).alias("count_volume"))
-    )
-    grid = runs.select("run_id", "n_water", "n_frames", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
-    shell = F.lit(4.0 / 3.0 * math.pi * bin_width**3) * (
-        F.pow(F.col("bin") + 1, 3) - F.pow(F.col("bin").cast("double"), 3)
-    )
+    edges = [F.get("cell_lengths", i) for i in range(3)]
+    boxed = frames.filter(edges[0].isNotNull() & edges[1].isNotNull() & edges[2].isNotNull())
+    oxygens = topology.filter(is_water_oxygen()).select("system_id", "atom_id")
+    rows = beside_frames(boxed, oxygens, "atom_id", ["run_id", "cell_lengths"]).filter(F.size("items") >= 2)
+    rows = rows.select("run_id", "coordinates", "items.atom_id", F.slice("cell_lengths", 1, 3).alias("box"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = {}
+            for run, coordinates, atoms, box in zip(batch.column(0).to_pylist(), *map(lists, batch.columns[1:]), strict=True):
+                counts = np.zeros(n_bins)
+                for distances in periodic_distances(points(coordinates, atoms), box, bin_width * n_bins):
+                    counts += np.bincount((distances / bin_width).astype(np.int64), minlength=n_bins + 1)[:n_bins]
+                n_frames, total = sums.get((run, len(atoms)), (0, 0.0))
+                sums[run, len(atoms)] = n_frames + 1, total + counts * box.prod()
+            columns = [[run for run, _ in sums], [n for _, n in sums], [n for n, _ in sums.values()]]
+            totals = pa.array([total for _, total in sums.values()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], totals], ["run_id", "n_water", "n_frames", "sums"])
+
+    counted = rows.mapInArrow(count, "run_id long, n_water long, n_frames long, sums array<double>")
+    counted = counted.select("run_id", "n_water", "n_frames", F.posexplode("sums").alias("bin", "count_volume"))
+    totals = counted.groupBy("run_id", "bin").agg(*[f(c).alias(c) for f, c in ((F.max, "n_water"), (F.sum, "n_frames"), (F.sum, "count_volume"))])
+    shell = F.lit(4.0 / 3.0 * math.pi * bin_width**3) * (F.pow(F.col("bin") + 1, 3) - F.pow(F.col("bin").cast("double"), 3))
     pairs_total = F.col("n_water") * (F.col("n_water") - 1) / 2.0
-    g = F.coalesce(F.col("count_volume"), F.lit(0.0)) / (F.col("n_frames") * pairs_total * shell)
-    return grid.join(weighted, ["run_id", "bin"], "left").select(
+    return totals.select(
         "run_id",
-        F.col("bin").cast("int"),
+        "bin",
         (F.col("bin") * F.lit(bin_width) + F.lit(bin_width / 2)).alias("r_mid"),
-        g.alias("g"),
+        (F.col("count_volume") / (F.col("n_frames") * pairs_total * shell)).alias("g"),
     )
 
 
