@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from trajframe.operators import contacts
+from trajframe.operators import contacts, motions
 
 
 @pytest.mark.parametrize("box", [(12.0, 25.0, 19.0), (41.0, 35.0, 52.0), (70.0, 9.0, 30.0)])
@@ -16,3 +16,19 @@ def test_periodic_distances_equal_those_of_all_pairs(box, monkeypatch):
     expected = np.linalg.norm(away - box * np.rint(away / box), axis=1)
     found = np.concatenate(list(contacts.periodic_distances(at, box, 10.0)))
     assert np.allclose(np.sort(found), np.sort(expected[expected < 10]))
+
+
+def test_clusters_of_a_run_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(motions, "DENSE_FRAMES", 4)
+    places = np.random.default_rng(5).normal(size=(30, 6)) + np.repeat([0, 9, 30], 10)[:, None]
+    rows = [(1, frame, 7, at.tolist()) for frame, at in enumerate(places)] + [(2, 5, 7, [0.0] * 6)]
+    frames = spark.createDataFrame(rows, "run_id long, frame_id long, system_id long, coordinates array<double>")
+    atoms = spark.createDataFrame([(7, 1), (7, 2)], "system_id long, atom_id long")
+    got = {(r.run_id, r.frame_id): (r.cluster, r.distance) for r in motions.kmeans_conformations(frames, atoms).collect()}
+    assert got.pop((2, 5)) == (0, 0.0)
+    for frame, at in enumerate(places):
+        group = places[frame // 10 * 10 :][:10]
+        cluster, distance = got.pop((1, frame))
+        assert cluster == frame // 10
+        assert distance == pytest.approx(np.sqrt(((at - group.mean(axis=0)) ** 2).sum() / 2))
+    assert not got

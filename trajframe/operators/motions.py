@@ -11,8 +11,8 @@ CA coordinate.
   rows — and a pandas step per run orthonormalises the thin result and reads
   the Rayleigh-Ritz values.  Rounds stop when the leading values settle.
 * **k-means** (Lloyd) assigns each frame to the nearest of ``k`` centroid
-  structures with one join on ``(run, atom)`` and one aggregation per frame,
-  then recomputes the centroids with one aggregation per atom.
+  structures in blocks of a run's frames, which stay where they are, then
+  recomputes the centroids from the blocks' sums.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trajframe.operators.frame_arrays import beside_frames, position
 from trajframe.session import bounded_broadcast, ensure_checkpoint_dir
 
 AXES = "xyz"
@@ -34,6 +36,14 @@ TOLERANCE = 1e-10
 KMEANS_K = 3
 #: CA atoms up to which a run's covariance matrix is formed, and the frames that one task sums.
 DENSE_ATOMS, DENSE_FRAMES = 256, 2048
+#: Columns of a block's frames, summed by their nearest centroid.
+CENTRE_SUMS = [
+    ("run_id", pa.int64()),
+    ("centres", pa.list_(pa.float64())),
+    ("sums", pa.list_(pa.float64())),
+    ("sizes", pa.list_(pa.int64())),
+    ("changed", pa.int64()),
+]
 
 
 def ca_coordinates(atom_frames: DataFrame) -> DataFrame:
@@ -211,7 +221,49 @@ def _iterated_components(atom_frames: DataFrame, n_components: int) -> DataFrame
     )
 
 
-def kmeans_conformations(atom_frames: DataFrame, k: int = KMEANS_K) -> DataFrame:
+def _nearest(at: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each row, and the squared distance; a centre without frames holds NaN."""
+    squares = np.stack([((at - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
+    squares[np.isnan(squares)] = np.inf
+    return squares.argmin(axis=1), squares.min(axis=1)
+
+
+def _matrix(rows: pa.Table, column: str, width: int) -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy().reshape(-1, width)
+
+
+def _move_centres(frames: pa.Table, centres: pa.Table) -> pa.Table:
+    """A block's frames summed by their nearest centre, and how many of them had another one before."""
+    if not frames.num_rows or not centres.num_rows:
+        return pa.table([[]] * 5, pa.schema(CENTRE_SUMS))
+    at = _matrix(frames, "xyz", len(frames["xyz"][0]))
+    now, before = (_matrix(centres, c, at.shape[1]) for c in ("centres", "before"))
+    cluster, _ = _nearest(at, now)
+    changed = int((cluster != _nearest(at, before)[0]).sum()) if len(before) else len(at)
+    sums = [at[cluster == k].sum(axis=0) for k in range(len(now))]
+    columns = [centres["run_id"][:1], centres["centres"][:1], [np.concatenate(sums)], [np.bincount(cluster, minlength=len(now))], [changed]]
+    return pa.table([pa.array(c) if isinstance(c, list) else c for c in columns], pa.schema(CENTRE_SUMS))
+
+
+def _mean_centres(blocks: pa.Table) -> pa.Table:
+    """A run's new centres from its blocks' sums."""
+    sizes = np.stack(blocks["sizes"].to_numpy()).sum(axis=0)
+    sums = np.stack(blocks["sums"].to_numpy()).sum(axis=0).reshape(len(sizes), -1)
+    means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], np.nan)
+    return pa.table({"run_id": blocks["run_id"][:1], "centres": [means.ravel()], "before": blocks["centres"][:1], "changed": [pc.sum(blocks["changed"]).as_py()]})
+
+
+def _assigned(frames: pa.Table, centres: pa.Table) -> pa.Table:
+    """Each frame's cluster, and its distance from the centre."""
+    names = ["run_id", "frame_id", "cluster", "distance"]
+    if not frames.num_rows or not centres.num_rows:
+        return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.float64())], names)
+    at = _matrix(frames, "xyz", len(frames["xyz"][0]))
+    cluster, squares = _nearest(at, _matrix(centres, "before", at.shape[1]))
+    return pa.table([frames["run_id"], frames["frame_id"], cluster.astype(np.int32), np.sqrt(squares / (at.shape[1] / 3))], names)
+
+
+def kmeans_conformations(frames: DataFrame, ca_topology: DataFrame, k: int = KMEANS_K) -> DataFrame:
     """Cluster each run's valid frames into ``k`` conformations by CA coordinates.
 
     Lloyd's algorithm without alignment.  The first centroids are the frames
@@ -220,43 +272,38 @@ def kmeans_conformations(atom_frames: DataFrame, k: int = KMEANS_K) -> DataFrame
     moves each centroid to the mean of its frames.  Returns
     ``run_id, frame_id, cluster, distance`` with the distance to the assigned
     centroid in angstroms RMS over CA atoms.
+
+    ``frames`` has a row per valid frame with its ``coordinates``.  They are dealt out once,
+    in blocks of a run's frames; in each round only centroids and sums travel, between tasks.
     """
-    spark = atom_frames.sparkSession
-    ensure_checkpoint_dir(spark)
-    ca = ca_coordinates(atom_frames).persist()
-    frames = ca.select("run_id", "frame_id").distinct()
+    ensure_checkpoint_dir(frames.sparkSession)
+    block = F.floor(F.col("frame_id") / DENSE_FRAMES)
+    rows = beside_frames(frames, ca_topology.select("system_id", "atom_id"), "atom_id", ["run_id", "frame_id"])
+    xyz = F.flatten(F.transform("items.atom_id", lambda atom: F.array(*[position(atom)[a] for a in AXES])))
+    at = rows.select("run_id", "frame_id", block.alias("block"), xyz.alias("xyz")).repartition("run_id", "block").persist()
+
+    ids = at.select("run_id", "frame_id")
     rank = F.row_number().over(Window.partitionBy("run_id").orderBy("frame_id")) - 1
-    counts = frames.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = frames.withColumn("r", rank).join(counts, "run_id")
+    counts = ids.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.max("frame_id").alias("last"))
     kk = F.least(F.col("n"), F.lit(k))
-    seeds = ranked.withColumn("cluster", F.floor(F.col("r") * kk / F.col("n")).cast("int")).filter(
-        F.col("r") == F.ceil(F.col("cluster") * F.col("n") / kk)
-    )
-    centroids = ca.join(seeds.select("run_id", "frame_id", "cluster"), ["run_id", "frame_id"]).select(
-        "run_id", "cluster", "atom_id", "axis", F.col("v").alias("c")
-    ).checkpoint()
-    assignment = None
+    seeds = ids.withColumn("r", rank).join(counts, "run_id").withColumn("cluster", F.floor(F.col("r") * kk / F.col("n")).cast("int"))
+    seeds = seeds.filter(F.col("r") == F.ceil(F.col("cluster") * F.col("n") / kk)).join(at.select("run_id", "frame_id", "xyz"), ["run_id", "frame_id"])
+    first = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("cluster", "xyz"))), lambda seed: seed["xyz"]))
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor(F.max("last") / DENSE_FRAMES))
+    start = seeds.groupBy("run_id").agg(first.alias("centres"), blocks.alias("blocks")).checkpoint()
+    # As columns of their own, so that Spark can tell them from those of the frames.
+    blocks = start.select(F.col("run_id").alias("run_id"), F.explode("blocks").alias("block"))
+
+    def beside_blocks(centres: DataFrame) -> GroupedData:
+        return blocks.join(centres.hint("shuffle_hash"), "run_id").groupBy("run_id", "block")
+
+    dealt = at.groupBy("run_id", "block")
+    centres = start.select("run_id", "centres", F.array().cast("array<double>").alias("before"))
     while True:
-        d2 = (
-            ca.join(bounded_broadcast(centroids), ["run_id", "atom_id", "axis"])
-            .groupBy("run_id", "frame_id", "cluster")
-            .agg(F.sum((F.col("v") - F.col("c")) ** 2).alias("d2"), F.count(F.lit(1)).alias("m"))
+        sums = dealt.cogroup(beside_blocks(centres)).applyInArrow(
+            _move_centres, "run_id long, centres array<double>, sums array<double>, sizes array<long>, changed long"
         )
-        best = d2.groupBy("run_id", "frame_id").agg(F.min(F.struct("d2", "cluster", "m")).alias("b")).select(
-            "run_id", "frame_id", F.col("b.cluster").alias("cluster"), F.sqrt(F.col("b.d2") / (F.col("b.m") / 3)).alias("distance")
-        ).checkpoint()
-        if assignment is not None:
-            changed = best.join(assignment.withColumnRenamed("cluster", "old").drop("distance"), ["run_id", "frame_id"]).filter(
-                F.col("cluster") != F.col("old")
-            ).limit(1).count()
-            if changed == 0:
-                assignment = best
-                break
-        assignment = best
-        centroids = (
-            ca.join(best.select("run_id", "frame_id", "cluster"), ["run_id", "frame_id"])
-            .groupBy("run_id", "cluster", "atom_id", "axis")
-            .agg(F.avg("v").alias("c"))
-            .checkpoint()
-        )
-    return assignment
+        centres = sums.groupBy("run_id").applyInArrow(_mean_centres, "run_id long, centres array<double>, before array<double>, changed long").checkpoint()
+        if not centres.agg(F.sum("changed")).first()[0]:
+            break
+    return dealt.cogroup(beside_blocks(centres)).applyInArrow(_assigned, "run_id long, frame_id long, cluster int, distance double")
