@@ -1,9 +1,11 @@
 """Operators on whole frames: distances in a box, clusters in blocks, evenly dealt answers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trajframe.operators import contacts, motions
+from trajframe.operators.frame_arrays import PORTION_FRAMES, portions
 
 
 @pytest.mark.parametrize("box", [(12.0, 25.0, 19.0), (41.0, 35.0, 52.0), (70.0, 9.0, 30.0)])
@@ -32,3 +34,10 @@ def test_clusters_of_a_run_in_many_blocks(spark, monkeypatch):
         assert cluster == frame // 10
         assert distance == pytest.approx(np.sqrt(((at - group.mean(axis=0)) ** 2).sum() / 2))
     assert not got
+
+
+def test_portions_hold_every_row_once():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2 * PORTION_FRAMES + 1))], ["n"])
+    parts = list(portions(iter([batch, batch[:0]])))
+    assert [p.num_rows for p in parts] == [PORTION_FRAMES, PORTION_FRAMES, 1]
+    assert [n for p in parts for n in p.column(0).to_pylist()] == list(range(2 * PORTION_FRAMES + 1))

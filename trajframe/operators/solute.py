@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajframe.operators.alignment import superposed
-from trajframe.operators.frame_arrays import beside_first_frame, beside_frames, close_pairs, lists, points
+from trajframe.operators.frame_arrays import beside_first_frame, beside_frames, close_pairs, lists, points, portions
 from trajframe.session import ensure_checkpoint_dir
 
 #: Residues of water and ions.
@@ -94,7 +94,7 @@ def dry_frames(frames: DataFrame, topology: DataFrame) -> DataFrame:
     rows = rows.select("run_id", "frame_id", "system_id", "coordinates", "items.source_atom_id")
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             kept = [points(c, ids).ravel() for c, ids in zip(lists(batch.column(3)), lists(batch.column(4)), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(kept, pa.list_(pa.float32()))], ["run_id", "frame_id", "system_id", "xyz"])
 
@@ -103,7 +103,7 @@ def dry_frames(frames: DataFrame, topology: DataFrame) -> DataFrame:
     pairs = beside_first_frame(small, "xyz").select("run_id", "frame_id", "system_id", "is_first", "xyz", "onto")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             moved = []
             for is_first, xyz, onto in zip(batch.column(3).to_pylist(), lists(batch.column(4)), lists(batch.column(5)), strict=True):
                 xyz, onto = xyz.reshape(-1, 3).astype(float), onto.reshape(-1, 3).astype(float)
