@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from trajframe.operators import contacts, motions
 from trajframe.operators.frame_arrays import PORTION_FRAMES, portions
+from trajframe.plans import requests
 
 
 @pytest.mark.parametrize("box", [(12.0, 25.0, 19.0), (41.0, 35.0, 52.0), (70.0, 9.0, 30.0)])
@@ -41,3 +43,17 @@ def test_portions_hold_every_row_once():
     parts = list(portions(iter([batch, batch[:0]])))
     assert [p.num_rows for p in parts] == [PORTION_FRAMES, PORTION_FRAMES, 1]
     assert [n for p in parts for n in p.column(0).to_pylist()] == list(range(2 * PORTION_FRAMES + 1))
+
+
+def test_frames_with_requests_are_dealt_over_tasks(spark):
+    at = F.array(*[F.lit(float(v)) for v in (0, 0, 0, 3, 4, 0)])
+    frames = spark.range(64).coalesce(1).select(F.lit(1).cast("long").alias("run_id"), F.col("id").alias("frame_id"), at.alias("coordinates"))
+    asked = spark.createDataFrame([(9, 1, 7, "a", None, None, [1, 2])], "request_id long, run_id long, system_id long, target_norm string, frame_from long, frame_to long, id_list array<long>")
+    topology = spark.createDataFrame([], "system_id long, residue_id long, atom_id long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = requests.gather_points(frames, asked, topology, 2, []).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.frame_id, r.p2x, r.p2y) for r in rows} == {(k, 3.0, 4.0) for k in range(64)}
+    assert len({r.task for r in rows}) > 1
