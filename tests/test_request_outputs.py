@@ -2,12 +2,15 @@
 
 import os
 import tempfile
+import threading
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from trajframe.functions.pdb import atom_line
 from trajframe.operators.pdb import filled_layouts, line_layout
+from trajframe.plans import dispatch
 from trajframe.sources import sinks
 
 ATOMS = [(1, "C%d", 1, "ALA", 1.0625, -0.0001, 3.0), (2, "HH11", 1, "ALA", -999.999, 9999.5, 0.0005)]
@@ -53,3 +56,18 @@ def test_frames_are_written_without_a_process_for_each_file(spark):
             assert os.listdir(folder) == ["part-00000.txt"]
             with open(f"{folder}/part-00000.txt", encoding="utf-8") as file:
                 assert file.read() == "".join("\n" if n == 1 else f"é {run} {frame} {n}\n" for n in range(7))
+
+
+def test_modes_are_stored_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def store(spark, lab, mode, checked, todo, root):
+        both.wait()
+        return dict.fromkeys(todo, len(mode))
+
+    monkeypatch.setattr(dispatch, "_store", store)
+    rows = [(1, "Mask", "a", True), (2, "Angle", "b", True), (3, "Angle", "c", False)]
+    checked = spark.createDataFrame(rows, "request_id long, mode_norm string, output_path string, accepted boolean")
+    lab = SimpleNamespace(checked_requests=checked, topology=None)
+    stored = dispatch.store_requests(spark, lab, tempfile.mkdtemp(prefix="modes-"), ["Mask", "Angle"])
+    assert sorted(map(tuple, stored.collect())) == [(1, "a", 4), (2, "b", 5)]
