@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import brute
 import numpy as np
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.plans import jobs
 

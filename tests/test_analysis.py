@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import brute
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.operators import displacement
 from trajframe.plans import jobs

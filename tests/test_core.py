@@ -4,7 +4,7 @@ import math
 
 import brute
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from folders import data_dir
 from pyspark.sql import functions as F
 
 from trajframe.functions.pdb import atom_line

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.plans import jobs
 from trajframe.plans.lab import Lab

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.operators import catalog, topology
 from trajframe.plans import jobs

@@ -2,7 +2,7 @@
 
 import brute
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.plans import jobs, store
 

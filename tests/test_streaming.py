@@ -11,7 +11,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from trajframe.plans import jobs
 from trajframe.plans.lab import Lab

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import brute
 import numpy as np
-from conftest import data_dir
+from folders import data_dir
 from pyspark.sql import functions as F
 
 from trajframe.functions.pdb import exact_coordinate_field
