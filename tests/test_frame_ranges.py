@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from trajframe.operators.geometry import frame_range_averages
+from trajframe.operators.geometry import frame_range_averages, frame_range_structures
 
 AF_SCHEMA = (
     "run_id long, frame_id long, atom_id long, atom_name string, residue_id long, residue_name string, "
@@ -110,3 +110,30 @@ def test_random_overlapping_ranges(spark):
         if not ranges:
             continue
         run_case(spark, rows, ranges)
+
+
+def test_whole_frames_give_the_same_averages(spark):
+    rng = random.Random(11)
+    topology = [(s, a, f"N{a}", 1 + a // 2, "RES") for s in (1, 2) for a in range(1, 4 + s)]
+    rows, frames, ranges = [], [], []
+    for run in range(1, 5):
+        atoms = [t[1:] for t in topology if t[0] == 1 + run % 2]
+        for f in rng.sample(range(30), 12):
+            at = [[rng.uniform(-50, 50) for _ in "xyz"] for _ in atoms]
+            rows += [(run, f, *atom, *xyz) for atom, xyz in zip(atoms, at, strict=True)]
+            frames.append((run, f, [v for xyz in at for v in xyz]))
+        for lo, hi in [(None, None), (5, 20), (5, 20), (7, 7), (40, 50), (20, 5), (None, 9), (12, None)]:
+            ranges.append((len(ranges) + 1, run, 1 + run % 2, lo, hi))
+    whole = spark.createDataFrame(frames, "run_id long, frame_id long, coordinates array<float>").repartition(3)
+    asked = spark.createDataFrame(ranges, "request_id long, run_id long, system_id long, frame_from long, frame_to long")
+    table = spark.createDataFrame(topology, "system_id long, atom_id long, atom_name string, residue_id long, residue_name string")
+    # Small blocks, so that structures are put together from several.
+    found = frame_range_structures(whole, asked, table, whole.select("run_id", "frame_id"), block_atoms=2)
+    assert not any(word in found._jdf.queryExecution().optimizedPlan().toString() for word in ("Generate", "Window [sum(x"))
+    got = {(r.request_id, r.atom_id): r for r in found.collect()}
+    expected = brute(rows, [(request, run, lo, hi) for request, run, _, lo, hi in ranges])
+    assert got.keys() == expected.keys()
+    for key, (*names, x, y, z, n) in expected.items():
+        r = got[key]
+        assert [r.atom_name, r.residue_id, r.residue_name, r.n_frames] == [*names, n]
+        assert max(abs(r.x - x), abs(r.y - y), abs(r.z - z)) < 1e-5
