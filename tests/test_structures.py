@@ -153,6 +153,21 @@ def test_exposed_area_of_spheres():
     assert abs(area(at, radii) / expected - 1) < 0.02
 
 
+def test_exposed_area_of_crowded_spheres():
+    # Made-up atoms, packed so tightly that many have more neighbours than are tried first.
+    random = np.random.default_rng(3)
+    at, radii = random.uniform(0, 12, (150, 3)), random.choice([2.6, 2.95, 3.1], 150)
+    ways, expected, n_neighbours = solute.sphere(solute.SPHERE_POINTS), 0, []
+    for k in range(len(at)):
+        others = np.arange(len(at)) != k
+        on = at[k] + radii[k] * ways
+        free = (((on[:, None] - at[others]) ** 2).sum(axis=2) >= radii[others] ** 2).all(axis=1)
+        expected += 4 * math.pi * radii[k] ** 2 * free.mean()
+        n_neighbours.append((np.linalg.norm(at[others] - at[k], axis=1) < radii[k] + radii[others]).sum())
+    assert max(n_neighbours) > 2 * solute.FIRST_NEIGHBOURS
+    assert abs(solute.exposed_area(at, radii, ways) / expected - 1) < 1e-9
+
+
 def test_dry_trajectory_moves_frames_as_a_whole(spark, tmp_path):
     folder = data_dir("sf0.001")
     dry = jobs.dry_trajectory(spark, folder, str(tmp_path / "dry")).collect()

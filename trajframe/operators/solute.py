@@ -19,6 +19,8 @@ SOLVENT = ("WAT", "Na+", "Cl-", "K+")
 RADII, OTHER_RADIUS, PROBE = {"H": 1.2, "C": 1.7, "N": 1.55, "O": 1.52}, 1.8, 1.4
 #: Points on each sphere, of which the exposed ones are counted.
 SPHERE_POINTS = 1000
+#: Neighbours of an atom that are tried first, and atoms that are looked at together.
+FIRST_NEIGHBOURS, PORTION_ATOMS = 12, 64
 
 
 def solute_atoms(topology: DataFrame) -> DataFrame:
@@ -35,24 +37,37 @@ def sphere(n: int) -> np.ndarray:
 
 
 def exposed_area(at: np.ndarray, radii: np.ndarray, directions: np.ndarray) -> float:
-    """The surface of spheres that lies in no other sphere."""
+    """The surface of spheres that lies in no other sphere.
+
+    A sphere's most covering neighbours are tried first, for many spheres at once and in
+    single precision; directions that they may leave open are tried against all, in double.
+    """
     i, j = close_pairs(at, 2 * float(radii.max())) if len(at) > 1 else (np.zeros(0, int), np.zeros(0, int))
-    order = np.argsort(i, kind="stable")
-    i, j = i[order], j[order]
     away = at[j] - at[i]
+    far = np.sqrt(np.einsum("ij,ij->i", away, away))
     # A direction from i enters sphere j if it points towards j by more than this.
-    limits = (radii[i] ** 2 + (away**2).sum(axis=1) - radii[j] ** 2) / (2 * radii[i])
+    limits = (radii[i] ** 2 + far**2 - radii[j] ** 2) / (2 * radii[i])
+    order = np.flatnonzero(limits < far)
+    order = order[np.lexsort((limits[order] / np.maximum(far[order], 1e-300), i[order]))]
+    i, planes = i[order], np.column_stack([away, limits])[order]
     starts = np.searchsorted(i, np.arange(len(at) + 1))
-    total = 0.0
-    for k, (first, last) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-        open_points = directions
-        # The most covering neighbours come first, so that few points are left for the rest.
-        for own in np.array_split(first + np.argsort(limits[first:last]), max(1, (last - first) // 8)):
-            open_points = open_points[(open_points @ away[own].T <= limits[own]).all(axis=1)]
-            if not len(open_points):
-                break
-        total += 4 * np.pi * radii[k] ** 2 * len(open_points) / len(directions)
-    return total
+    place = np.arange(len(i)) - starts[i]
+    # Places without a neighbour hold a plane that covers nothing.
+    first = np.zeros((FIRST_NEIGHBOURS, len(at), 4), np.float32)
+    first[:, :, 3] = 1
+    early = place < FIRST_NEIGHBOURS
+    first[place[early], i[early]] = planes[early]
+    sides = np.vstack([directions.T, np.full(len(directions), -1.0)])
+    single, counts = sides.astype(np.float32), np.zeros(len(at), int)
+    for begin in range(0, len(at), PORTION_ATOMS):
+        deepest = np.full((1, 1), -np.inf, np.float32)
+        for part in first[:, begin : begin + PORTION_ATOMS]:
+            deepest = np.maximum(deepest, part @ single)
+        for k, maybe_open in enumerate(deepest <= 1e-4, begin):
+            tried, own = np.flatnonzero(maybe_open), planes[starts[k] : starts[k + 1]]
+            if len(tried):
+                counts[k] = np.count_nonzero((own @ sides.take(tried, axis=1)).max(axis=0) <= 0) if len(own) else len(tried)
+    return float((4 * np.pi * radii**2 * counts).sum() / len(directions))
 
 
 def accessible_area(frames: DataFrame, topology: DataFrame) -> DataFrame:
